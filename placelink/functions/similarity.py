@@ -13,11 +13,18 @@ LCS of Hyyrö (2004), one big-integer step per character of the second string.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's row helpers to Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence of code points."""

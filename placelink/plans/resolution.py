@@ -62,9 +62,11 @@ def filter_listings(canonical: DataFrame, rules: DataFrame, fold_case: bool) ->
 class Resolution:
     """Lazily built frames of one resolution run over one set of tables."""
 
-    def __init__(self, tables: Tables, cfg: MatchConfig = DEFAULT):
+    def __init__(self, tables: Tables, cfg: MatchConfig = DEFAULT, filtered: DataFrame | None = None):
+        """``filtered`` may pass already-filtered (for example written) listings."""
         self.t = tables
         self.cfg = cfg
+        self._filtered = filtered
 
     # ---- listings -------------------------------------------------------
     @cached_property
@@ -77,6 +79,8 @@ class Resolution:
 
     @cached_property
     def filtered(self) -> DataFrame:
+        if self._filtered is not None:
+            return self._filtered
         return filter_listings(self.canonical, self.t.type_rules, self.cfg.fold_type_case)
 
     @cached_property
