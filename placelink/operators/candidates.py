@@ -33,14 +33,16 @@ def is_active(status: str = "statusEn"):
 
 
 def active_registry(registry: DataFrame) -> DataFrame:
-    """Active registry rows with the normalized corporate name."""
-    return (registry.where(is_active())
-            .withColumn("norm_corp", text.normalize_name(F.col("corpName"))))
+    """Active registry rows: entity_key, corpName and its normalized form."""
+    return registry.where(is_active()).select(
+        "entity_key", "corpName", "registrationIndex", "businessEntityId",
+        text.normalize_name(F.col("corpName")).alias("norm_corp"))
 
 
 def registry_tokens(active: DataFrame) -> DataFrame:
-    """(entity_key, token) for each distinct token of each active row."""
-    return active.select("entity_key", F.explode(text.name_tokens(F.col("norm_corp"))).alias("token"))
+    """(entity_key, corpName, token) for each distinct token of each active row."""
+    return active.select("entity_key", "corpName",
+                         F.explode(text.name_tokens(F.col("norm_corp"))).alias("token"))
 
 
 def token_document_frequency(registry: DataFrame, cfg: MatchConfig) -> DataFrame:
@@ -50,24 +52,29 @@ def token_document_frequency(registry: DataFrame, cfg: MatchConfig) -> DataFrame
     return df.withColumn("discarded", F.col("rows") > cfg.max_token_df)
 
 
-def name_candidates(names: DataFrame, registry: DataFrame, cfg: MatchConfig) -> DataFrame:
-    """Candidate pairs (norm_name, entity_key, shared_tokens), uncapped.
+def name_candidates(names: DataFrame, active: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """Candidate pairs (norm_name, entity_key, shared_tokens, corpName), uncapped.
 
-    ``names`` holds distinct non-empty ``norm_name`` values.
+    ``names`` holds distinct non-empty ``norm_name`` values and ``active``
+    the rows of ``active_registry``. The registry name rides along with each
+    pair so that the shortlist needs no join back to the registry.
     """
-    active = active_registry(registry)
     reg_tokens = registry_tokens(active)
+    # Token counts aggregate partially before their shuffle; the semi join
+    # then streams each token's rows (adaptive execution splits a hot token).
     kept = (reg_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
             .where(F.col("df") <= cfg.max_token_df).select("token"))
     reg_kept = reg_tokens.join(kept, "token", "left_semi")
     name_tok = names.select("norm_name", F.explode(text.name_tokens(F.col("norm_name"))).alias("token"))
     token_pairs = (name_tok.join(reg_kept, "token")
                    .groupBy("norm_name", "entity_key")
-                   .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens")))
+                   .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens"),
+                        F.any_value("corpName").alias("corpName")))
 
     # Exact sorted-token name equality; at most same_name_limit rows per name,
     # smallest entity_key first (a partial group limit runs before the shuffle).
-    reg_sorted = (active.select("entity_key", text.sort_tokens(F.col("norm_corp")).alias("sorted_name"))
+    reg_sorted = (active.select("entity_key", "corpName",
+                                text.sort_tokens(F.col("norm_corp")).alias("sorted_name"))
                   .where(F.col("sorted_name") != ""))
     w = Window.partitionBy("sorted_name").orderBy("entity_key")
     reg_capped = (reg_sorted.withColumn("_rn", F.row_number().over(w))
@@ -75,10 +82,10 @@ def name_candidates(names: DataFrame, registry: DataFrame, cfg: MatchConfig) ->
     name_sorted = names.select("norm_name", text.sort_tokens(F.col("norm_name")).alias("sorted_name"),
                                F.size(text.name_tokens(F.col("norm_name"))).cast("int").alias("n_tokens"))
     exact_pairs = (name_sorted.join(reg_capped, "sorted_name")
-                   .select("norm_name", "entity_key", F.col("n_tokens").alias("shared_tokens")))
+                   .select("norm_name", "entity_key", F.col("n_tokens").alias("shared_tokens"), "corpName"))
     return (token_pairs.unionByName(exact_pairs)
             .groupBy("norm_name", "entity_key")
-            .agg(F.max("shared_tokens").alias("shared_tokens")))
+            .agg(F.max("shared_tokens").alias("shared_tokens"), F.any_value("corpName").alias("corpName")))
 
 
 def cap_candidates(pairs: DataFrame, cfg: MatchConfig, group: str = "norm_name") -> DataFrame:
@@ -110,12 +117,6 @@ def shortlist(cands: DataFrame, group: list[str], listing_norm: str, cfg: MatchC
             .where(F.col("fuzzy_rank") <= cfg.shortlist_size))
 
 
-def name_shortlist(names: DataFrame, registry: DataFrame, cfg: MatchConfig) -> DataFrame:
-    """Shortlist per normalized listing name, with registry search records."""
-    capped = cap_candidates(name_candidates(names, registry, cfg), cfg)
-    return shortlist(with_registry_record(capped, registry), ["norm_name"], "norm_name", cfg)
-
-
 def rerank_requests(short: DataFrame, group: list[str]) -> DataFrame:
     """Distinct normalized shortlist names per group, in first-seen order.
 

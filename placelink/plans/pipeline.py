@@ -99,7 +99,7 @@ def run(spark: SparkSession, tables: Tables, run_id: str, base: str | None = Non
     filtered = filter_and_snapshot(spark, canonical, tables.type_rules, out, cfg)
     if filtered.isEmpty():
         return spark.createDataFrame([], Resolution(tables, cfg).best.schema)
-    res = Resolution(tables, cfg, filtered=filtered)
+    res = Resolution(tables, cfg, filtered=filtered, stage_dir=f"{out}/_stages")
     results = storage.cut_lineage(spark, res.reranked if tables.rerank_replies is not None else res.resolved,
                                   f"{out}/_results")
     stats = rp.run_stats(results, filtered, cfg).first()

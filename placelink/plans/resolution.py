@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from placelink.operators import entities as ent
 from placelink.operators import rerank as rr
 from placelink.operators import scoring as sc
 from placelink.operators.skew import SALT, hot_keys, salted_fanout_join
+from placelink.plans import storage
 from placelink.sources import listings as lst
 from placelink.sources import responses as resp
 from placelink.sources import type_rules as tr
@@ -59,14 +61,36 @@ def filter_listings(canonical: DataFrame, rules: DataFrame, fold_case: bool) ->
     return flagged.where(F.col("_kept") & ~F.col("is_closed")).drop("_kept")
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a frame that several branches of a plan read.
+
+    Blocks spill to local disk when memory is short; a lost block is rebuilt
+    from lineage. Equal plans share one cache entry across jobs.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Resolution:
     """Lazily built frames of one resolution run over one set of tables."""
 
-    def __init__(self, tables: Tables, cfg: MatchConfig = DEFAULT, filtered: DataFrame | None = None):
-        """``filtered`` may pass already-filtered (for example written) listings."""
+    def __init__(self, tables: Tables, cfg: MatchConfig = DEFAULT, filtered: DataFrame | None = None,
+                 stage_dir: str | None = None):
+        """``filtered`` may pass already-filtered (for example written) listings.
+
+        Frames that later steps read several times are staged: persisted by
+        default, or, given a ``stage_dir`` in a shared folder, written there
+        and read back, which also cuts their lineage (long runs).
+        """
         self.t = tables
         self.cfg = cfg
         self._filtered = filtered
+        self.stage_dir = stage_dir
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialize a frame once: written and read back, or persisted."""
+        if self.stage_dir is None:
+            return keep(df)
+        return storage.cut_lineage(df.sparkSession, df, f"{self.stage_dir}/{name}")
 
     # ---- listings -------------------------------------------------------
     @cached_property
@@ -86,13 +110,13 @@ class Resolution:
     @cached_property
     def keys(self) -> DataFrame:
         """listing_id, norm_name, postal_code, city of every filtered listing."""
-        return self.filtered.select("listing_id", text.normalize_name(F.col("name")).alias("norm_name"),
-                                    "postal_code", "city")
+        return self.stage("keys", self.filtered.select(
+            "listing_id", text.normalize_name(F.col("name")).alias("norm_name"), "postal_code", "city"))
 
     @cached_property
     def names(self) -> DataFrame:
         """Distinct normalized names of filtered listings with their listing count."""
-        return self.keys.groupBy("norm_name").agg(F.count(F.lit(1)).alias("listings"))
+        return keep(self.keys.groupBy("norm_name").agg(F.count(F.lit(1)).alias("listings")))
 
     @cached_property
     def hot_names(self) -> DataFrame:
@@ -108,10 +132,14 @@ class Resolution:
     def detail_entities(self) -> DataFrame:
         return ent.entity_from_detail(self.t.registry_details)
 
+    @cached_property
+    def active(self) -> DataFrame:
+        return keep(cand.active_registry(self.t.registry))
+
     @cached_property
     def pairs(self) -> DataFrame:
         named = self.names.where(F.col("norm_name") != "").select("norm_name")
-        return cand.name_candidates(named, self.t.registry, self.cfg)
+        return cand.name_candidates(named, self.active, self.cfg)
 
     @cached_property
     def capped(self) -> DataFrame:
@@ -119,14 +147,15 @@ class Resolution:
 
     @cached_property
     def shortlist(self) -> DataFrame:
-        return cand.shortlist(cand.with_registry_record(self.capped, self.t.registry),
-                              ["norm_name"], "norm_name", self.cfg)
+        return self.stage("shortlist", cand.shortlist(self.capped, ["norm_name"], "norm_name", self.cfg))
 
     @cached_property
     def finalists(self) -> DataFrame:
-        """Shortlist rows that are finalists without a reranker."""
-        return (self.shortlist.where(F.col("fuzzy_rank") <= self.cfg.finalist_count)
-                .withColumn("pick_rank", F.col("fuzzy_rank")))
+        """Shortlist rows that are finalists without a reranker, with their
+        full registry search record."""
+        top = (self.shortlist.where(F.col("fuzzy_rank") <= self.cfg.finalist_count)
+               .withColumn("pick_rank", F.col("fuzzy_rank")).drop("corpName"))
+        return cand.with_registry_record(top, self.t.registry)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -137,7 +166,7 @@ class Resolution:
         return sc.with_entity_location(sc.with_name_score(rows.where(F.col("source") != "dropped")))
 
     @cached_property
-    def name_results(self) -> DataFrame:
+    def name_results_uncached(self) -> DataFrame:
         """Per name: its surviving finalists, or one placeholder row."""
         survivors = self._scored_entities(self.enriched)
         surv = survivors.select("norm_name", "pick_rank", "entity_key", *ent.ENTITY_FIELDS,
@@ -157,6 +186,10 @@ class Resolution:
                           reason.alias("placeholder"))
         return surv.unionByName(ph)
 
+    @cached_property
+    def name_results(self) -> DataFrame:
+        return self.stage("name_results", self.name_results_uncached)
+
     # ---- listing level --------------------------------------------------
     def _finish(self, rows: DataFrame, partition: list[str]) -> DataFrame:
         """Score and rank joined rows; placeholder rows pass through at rank 1."""
@@ -192,7 +225,8 @@ class Resolution:
     @cached_property
     def picks(self) -> DataFrame:
         """Reply picks of filtered listings: listing_id, pick_rank, entity_key."""
-        return rr.resolve(self.parsed_replies, self.keys.select("listing_id", "norm_name"), self.requests)
+        return self.stage("picks", rr.resolve(self.parsed_replies, self.keys.select("listing_id", "norm_name"),
+                                              self.requests))
 
     @cached_property
     def reranked(self) -> DataFrame:

@@ -42,21 +42,26 @@ class EmptyTypeListError(ValueError):
 def type_lists(rules: DataFrame, fold_case: bool, max_literal_types: int = 20_000):
     """Cleaned (include, exclude) lists on the driver, or None when too large.
 
-    Only the row count per rule reaches the driver first; the lists follow
-    only when their total is within ``max_literal_types``.
+    At most ``max_literal_types + 1`` rows reach the driver; beyond that
+    the lists stay distributed and the filter joins against them.
     """
     clean = scan_type_rules(rules)
     if fold_case:
         clean = clean.select("rule", F.lower("business_type").alias("business_type")).distinct()
-    sizes = {r["rule"]: r["count"] for r in clean.groupBy("rule").count().collect()}
-    if sizes.get(INCLUDE, 0) == 0 or sizes.get(EXCLUDE, 0) == 0:
-        raise EmptyTypeListError(f"type lists must both be non-empty, got {sizes}")
-    if sizes[INCLUDE] + sizes[EXCLUDE] > max_literal_types:
+    rows = clean.limit(max_literal_types + 1).collect()
+    if len(rows) > max_literal_types:
+        counts = {r["rule"]: r["count"] for r in clean.groupBy("rule").count().collect()}
+        if counts.get(INCLUDE, 0) == 0 or counts.get(EXCLUDE, 0) == 0:
+            raise EmptyTypeListError(f"type lists must both be non-empty, got {counts}")
         return clean, None
     lists = {INCLUDE: [], EXCLUDE: []}
-    for r in clean.collect():
+    for r in rows:
         if r["rule"] in lists:
             lists[r["rule"]].append(r["business_type"])
+    if not lists[INCLUDE] or not lists[EXCLUDE]:
+        raise EmptyTypeListError(
+            f"type lists must both be non-empty, got {len(lists[INCLUDE])} include "
+            f"and {len(lists[EXCLUDE])} exclude entries")
     return clean, (sorted(lists[INCLUDE]), sorted(lists[EXCLUDE]))
 
 
