@@ -8,6 +8,8 @@ given another ``base``, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from placelink.functions.similarity import token_sort_ratio
 from placelink.operators import candidates as cand
 from placelink.operators import entities as ent
 from placelink.operators import scoring as sc
+from placelink.operators import clusters, lsh
+from placelink.operators import pair_model as pm
+from placelink.plans import analytics as an
+from placelink.plans import incremental as inc
 from placelink.plans import pipeline as pl
 from placelink.plans import reports as rp
 from placelink.plans import storage
@@ -24,6 +30,7 @@ from placelink.plans.resolution import Resolution, read_tables
 from placelink.sources import listings as lst
 from placelink.sources import responses as resp
 from placelink.sources import type_rules as tr
+from placelink.streaming import streams
 
 
 def _res(spark: SparkSession, folder: str, cfg: MatchConfig = DEFAULT) -> Resolution:
@@ -407,3 +414,174 @@ def registry_detail_ingest(spark, folder, run_id="registry_detail_ingest", base=
 
 def response_error_summary(spark, folder):
     return resp.error_summary(_table(spark, folder, "responses"))
+
+
+# ---- monitoring summaries -------------------------------------------------
+
+def entity_listing_counts(spark, folder):
+    return an.entity_listing_counts(_res(spark, folder))
+
+
+def match_tier_by_city(spark, folder):
+    return an.match_tier_by_city(_res(spark, folder))
+
+
+def unmatched_reasons(spark, folder):
+    return an.unmatched_reasons(_res(spark, folder))
+
+
+def rerank_agreement(spark, folder):
+    return an.rerank_agreement(_res(spark, folder))
+
+
+def name_group_consistency(spark, folder):
+    return an.name_group_consistency(_res(spark, folder))
+
+
+def location_rescues(spark, folder):
+    return an.location_rescues(_res(spark, folder))
+
+
+def score_quantiles_approx(spark, folder):
+    return an.score_quantiles_approx(_res(spark, folder))
+
+
+def distinct_places_per_city_approx(spark, folder):
+    return an.distinct_places_per_city_approx(_res(spark, folder))
+
+
+def token_document_frequency_approx(spark, folder):
+    return an.token_document_frequency_approx(_table(spark, folder, "registry"), DEFAULT.max_token_df)
+
+
+def approx_name_candidates(spark, folder):
+    """Listing and registry names with character 3-gram Jaccard of 0.6 or more."""
+    res = _res(spark, folder)
+    left = res.names.where(F.col("norm_name") != "").select("norm_name")
+    right = (res.active.where(F.col("norm_corp") != "").select(F.col("norm_corp").alias("norm_name"))
+             .distinct())
+    pairs = lsh.similar_pairs(left, right, "norm_name")
+    return pairs.select(F.col("left_name").alias("listing_name"), F.col("right_name").alias("registry_name"),
+                        "jaccard")
+
+
+# ---- duplicate clusters ---------------------------------------------------
+
+def listing_duplicate_clusters(spark, folder, base=None):
+    """Listings linked by shared Google ID, or shared normalized name and phone."""
+    scanned = _res(spark, folder).scanned
+    norm = text.normalize_name(F.col("name"))
+    keys = [F.when(F.col("google_id") != "", F.col("google_id")),
+            F.when((norm != "") & (F.col("phone") != ""), F.concat_ws("\u0000", norm, F.col("phone")))]
+    edges = clusters.star_edges(scanned, "listing_id", keys)
+    work = base or f"{storage.shared_dir(spark)}/placelink-work"
+    return clusters.connected_components(scanned, "listing_id", edges, work)
+
+
+def registry_duplicate_clusters(spark, folder, base=None):
+    """Registry rows linked by a non-zero entity id or a registration index."""
+    reg = _table(spark, folder, "registry")
+    eid = F.col("businessEntityId")
+    keys = [F.when(eid.isNotNull() & (eid != 0), eid.cast("string")), F.col("registrationIndex")]
+    edges = clusters.star_edges(reg, "entity_key", keys)
+    work = base or f"{storage.shared_dir(spark)}/placelink-work"
+    return clusters.connected_components(reg, "entity_key", edges, work)
+
+
+# ---- learned pair score ---------------------------------------------------
+
+HOLDOUT_MODULUS = 5
+
+
+def _pair_model(res: Resolution):
+    labels = pm.labelled_pairs(res.t.review_labels)
+    canonical = res.canonical
+    feats = pm.pair_features(labels, canonical, res.t.registry, res.detail_entities, res.cfg)
+    train = feats.join(labels, ["listing_id", "entity_key"]).where(
+        F.col("listing_id") % HOLDOUT_MODULUS != 0)
+    return pm.fit(train), labels
+
+
+def pair_match_model(spark, folder):
+    """Probability of a match for every shortlist pair and labelled pair."""
+    res = _res(spark, folder)
+    model, labels = _pair_model(res)
+    short = _listing_level(res, res.shortlist).select("listing_id", "entity_key")
+    pairs = short.unionByName(labels.select("listing_id", "entity_key")).distinct()
+    feats = pm.pair_features(pairs, res.canonical, res.t.registry, res.detail_entities, res.cfg)
+    return pm.score(model, feats)
+
+
+def learned_rerank_finalists(spark, folder):
+    """Resolution whose finalists are the three shortlist entries with the
+    highest learned match probability (ties by shortlist position)."""
+    res = _res(spark, folder)
+    model, _ = _pair_model(res)
+    short = _listing_level(res, res.shortlist).select("listing_id", "norm_name", "entity_key", "fuzzy_rank")
+    feats = pm.pair_features(short.select("listing_id", "entity_key"), res.canonical, res.t.registry,
+                             res.detail_entities, res.cfg)
+    probs = pm.score(model, feats)
+    w = Window.partitionBy("listing_id").orderBy(F.desc("probability"), F.asc("fuzzy_rank"))
+    picks = (short.join(probs, ["listing_id", "entity_key"])
+             .withColumn("pick_rank", F.row_number().over(w))
+             .where(F.col("pick_rank") <= res.cfg.finalist_count)
+             .select("listing_id", "pick_rank", "entity_key", "norm_name"))
+    return res.results_with_picks(picks)
+
+
+# ---- keyed upserts and restartable runs --------------------------------------
+
+def _work(spark, base, name):
+    return f"{base or storage.shared_dir(spark) + '/placelink-work'}/{name}-{uuid.uuid4().hex}"
+
+
+def match_results_upsert(spark, folder, base=None):
+    """Two merges of best matches into a standing table keyed by listing_id:
+    listings scraped before April 2026 first, then all of them."""
+    res = _res(spark, folder)
+    table = storage.VersionedTable(spark, _work(spark, base, "match_results"))
+    best = res.best
+    scraped = res.t.listings_raw.select("listing_id", "scraped_at")
+    early = best.join(scraped.where(F.col("scraped_at") < F.lit("2026-04-01 00:00:00").cast("timestamp")),
+                      "listing_id", "left_semi")
+    inc.upsert_best_matches(table, early)
+    return inc.upsert_best_matches(table, best)
+
+
+def registry_upsert(spark, folder, base=None):
+    reg = _table(spark, folder, "registry")
+    table = storage.VersionedTable(spark, _work(spark, base, "registry"))
+    table.commit(inc.registry_start(reg))
+    hits = inc.search_hits_with_time(_table(spark, folder, "responses"))
+    return inc.merge_hits(table, hits)
+
+
+def resolution_resume(spark, folder, base=None, parts=16):
+    return inc.resume_resolution(spark, read_tables(spark, folder), _work(spark, base, "resume"), parts)
+
+
+# ---- streams --------------------------------------------------------------
+
+def responses_stream_ingest(spark, folder, base=None):
+    out = _work(spark, base, "search_stream")
+    streams.search_ingest_stream(spark, folder, out)
+    return streams.hits_result(spark, out)
+
+
+def response_errors_hourly_stream(spark, folder, base=None):
+    out = _work(spark, base, "hourly_stream")
+    streams.reply_errors_hourly_stream(spark, folder, out)
+    return storage.VersionedTable(spark, f"{out}/hourly").current()
+
+
+def listing_landing_dedup_stream(spark, folder, base=None):
+    out = _work(spark, base, "landing_stream")
+    streams.landing_dedup_stream(spark, folder, out)
+    return streams.landing_dedup_result(spark, out)
+
+
+def listings_stream_resolution(spark, folder, base=None):
+    out = _work(spark, base, "resolution_stream")
+    tables = read_tables(spark, folder)
+    streams.resolution_stream(spark, folder, tables, out)
+    return streams.resolution_result(spark, out, _res(spark, folder).best)

@@ -86,6 +86,11 @@ class Resolution:
         self._filtered = filtered
         self.stage_dir = stage_dir
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use an already computed frame (for example one read back from a
+        restartable job) in place of one of the lazily built frames."""
+        self.__dict__[name] = df
+
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialize a frame once: written and read back, or persisted."""
         if self.stage_dir is None:
@@ -228,10 +233,10 @@ class Resolution:
         return self.stage("picks", rr.resolve(self.parsed_replies, self.keys.select("listing_id", "norm_name"),
                                               self.requests))
 
-    @cached_property
-    def reranked(self) -> DataFrame:
-        """Ranked results where replies choose the finalists when they can."""
-        picks = self.picks
+    def results_with_picks(self, picks: DataFrame) -> DataFrame:
+        """Ranked results where ``picks`` (listing_id, pick_rank, entity_key,
+        norm_name) choose the finalists of the listings they cover; every
+        other listing keeps the plain top finalists."""
         pick_ids = picks.select("listing_id").distinct()
         pairs = picks.select("norm_name", "entity_key").distinct()
         pair_rows = self._scored_entities(ent.enrich(
@@ -250,6 +255,11 @@ class Resolution:
         rest = self.plain_results(self.keys.join(pick_ids, "listing_id", "left_anti"))
         return picked.unionByName(rest)
 
+    @cached_property
+    def reranked(self) -> DataFrame:
+        """Ranked results where replies choose the finalists when they can."""
+        return self.results_with_picks(self.picks)
+
     @cached_property
     def best_reranked(self) -> DataFrame:
         return self.reranked.where(F.col("match_rank") == 1).select(*sc.BEST_COLUMNS)

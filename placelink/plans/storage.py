@@ -46,8 +46,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` (creating dst's parent), one atomic step on
+    file systems with atomic rename."""
     fs, p = _fs(spark, src)
-    return fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst))
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(target.getParent())
+    return fs.rename(p, target)
 
 
 def write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
