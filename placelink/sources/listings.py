@@ -89,6 +89,7 @@ def scan_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("multiLine", multi_line).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("encoding", encoding).csv(path))
     header_to_name = {v.lower(): k for k, v in CSV_HEADERS.items()}
     renamed = raw.select(*[F.col(f"`{c}`").alias(header_to_name.get(c.lower(), c))
