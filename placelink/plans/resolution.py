@@ -46,9 +46,28 @@ class Tables:
     review_labels: DataFrame | None = None
 
 
+class FolderTables(Tables):
+    """Tables of one folder, each read on first use (``{folder}/{name}.parquet``)."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
+
+    def __getattribute__(self, name: str):
+        if name in TABLES:
+            cache = object.__getattribute__(self, "_read")
+            if name not in cache:
+                spark = object.__getattribute__(self, "_spark")
+                folder = object.__getattribute__(self, "_folder")
+                cache[name] = spark.read.parquet(f"{folder}/{name}.parquet")
+            return cache[name]
+        return object.__getattribute__(self, name)
+
+
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    """Lazily read the Parquet tables ``{folder}/{name}.parquet``."""
-    return Tables(**{t: spark.read.parquet(f"{folder}/{t}.parquet") for t in TABLES})
+    """The Parquet tables ``{folder}/{name}.parquet``, each read when first used."""
+    return FolderTables(spark, folder)
 
 
 def scan(tables: Tables) -> DataFrame:
@@ -121,7 +140,7 @@ class Resolution:
     @cached_property
     def names(self) -> DataFrame:
         """Distinct normalized names of filtered listings with their listing count."""
-        return keep(self.keys.groupBy("norm_name").agg(F.count(F.lit(1)).alias("listings")))
+        return self.keys.groupBy("norm_name").agg(F.count(F.lit(1)).alias("listings"))
 
     @cached_property
     def hot_names(self) -> DataFrame:
@@ -139,7 +158,7 @@ class Resolution:
 
     @cached_property
     def active(self) -> DataFrame:
-        return keep(cand.active_registry(self.t.registry))
+        return cand.active_registry(self.t.registry)
 
     @cached_property
     def pairs(self) -> DataFrame:
