@@ -116,3 +116,67 @@ def _search_field(name: str) -> Column:
         "status": F.coalesce(F.col("statusEn"), F.lit("")),
     }
     return exprs.get(name, F.lit(None).cast("string"))
+
+
+# Reference SQL (DuckDB dialect) for entity records from search rows, document
+# links, and the flattening of detail documents over ``registry`` and
+# ``registry_details``; the tests compare the jobs above with it.
+ENTITY_FROM_SEARCH_SQL = """
+SELECT entity_key, coalesce(corpName, '') AS legal_name,
+  CASE WHEN registrationNumber IS NULL OR registrationNumber = 0 THEN ''
+       ELSE CAST(registrationNumber AS VARCHAR) END AS registration_number,
+  coalesce(registrationIndex, '') AS registration_index, coalesce(statusEn, '') AS status,
+  CAST(NULL AS VARCHAR) AS business_address, CAST(NULL AS VARCHAR) AS resident_agent_name,
+  CAST(NULL AS VARCHAR) AS resident_agent_address
+FROM registry
+"""
+
+DOCUMENT_LINK_SQL = """
+SELECT entity_key,
+  CASE WHEN registrationIndex IS NULL OR registrationIndex = '' THEN ''
+       ELSE 'https://rcp.estado.pr.gov/en/entity-information?c=' || registrationIndex END AS link
+FROM registry
+"""
+
+_DOC_COLUMNS_SQL = r"""
+  CASE WHEN mainLocation IS NULL OR mainLocation.streetAddress IS NULL THEN ''
+       ELSE concat_ws(', ', nullif(mainLocation.streetAddress.address1, ''),
+                      nullif(mainLocation.streetAddress.address2, ''),
+                      nullif(mainLocation.streetAddress.city, ''),
+                      nullif(mainLocation.streetAddress.zip, '')) END AS business_address,
+  CASE WHEN residentAgent IS NULL THEN ''
+       WHEN coalesce(residentAgent.isIndividual, false) AND residentAgent.individualName IS NOT NULL
+         THEN concat_ws(' ', nullif(residentAgent.individualName.firstName, ''),
+                        nullif(residentAgent.individualName.middleName, ''),
+                        nullif(residentAgent.individualName.lastName, ''),
+                        nullif(residentAgent.individualName.surName, ''))
+       WHEN residentAgent.organizationName IS NOT NULL
+         THEN coalesce(residentAgent.organizationName.name, '')
+       ELSE '' END AS resident_agent_name,
+  CASE WHEN residentAgent IS NULL OR residentAgent.streetAddress IS NULL THEN ''
+       ELSE regexp_replace(concat_ws(' ', nullif(residentAgent.streetAddress.address1, ''),
+                                     nullif(residentAgent.streetAddress.address2, '')),
+                           '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')
+       END AS resident_agent_address
+"""
+
+ENTITY_FROM_DETAIL_SQL = f"""
+SELECT DISTINCT registrationIndex, corporation.corpName AS legal_name,
+  CASE WHEN corporation.corpRegisterNumber IS NULL OR corporation.corpRegisterNumber = 0 THEN ''
+       ELSE CAST(corporation.corpRegisterNumber AS VARCHAR) END AS registration_number,
+  corporation.corpRegisterIndex AS registration_index, corporation.statusEn AS status,
+  {_DOC_COLUMNS_SQL},
+  corporation.corpName IS NOT NULL AND corporation.corpRegisterIndex IS NOT NULL
+    AND corporation.statusEn IS NOT NULL AS is_valid
+FROM registry_details WHERE corporation IS NOT NULL
+"""
+
+AGENT_FIELDS_SQL = f"""
+SELECT DISTINCT registrationIndex, resident_agent_name, resident_agent_address
+FROM (SELECT registrationIndex, {_DOC_COLUMNS_SQL} FROM registry_details WHERE corporation IS NOT NULL)
+"""
+
+ADDRESS_ASSEMBLE_SQL = f"""
+SELECT DISTINCT registrationIndex, business_address
+FROM (SELECT registrationIndex, {_DOC_COLUMNS_SQL} FROM registry_details WHERE corporation IS NOT NULL)
+"""

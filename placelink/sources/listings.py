@@ -223,3 +223,68 @@ def duplicate_listings(scanned: DataFrame) -> DataFrame:
 def all_predicate(predicates: list[Column]) -> Column:
     """Conjunction of boolean columns; an empty list keeps every row."""
     return reduce(lambda a, b: a & b, predicates, F.lit(True))
+
+
+# Reference SQL (DuckDB dialect) stating the validation, load counts, rejected
+# columns, type splitting, closed filter and duplicate groups over the raw
+# table ``listings_raw``; the tests compare the jobs above with it.
+_WS_CLASS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
+_CHECKED_SQL = f"""
+WITH s AS (
+  SELECT listing_id, coalesce(is_closed, '') AS is_closed, coalesce(longitude, '') AS longitude,
+         coalesce(latitude, '') AS latitude, coalesce(reviews_count, '') AS reviews_count,
+         coalesce(reviews_rating, '') AS reviews_rating, coalesce(photos_count, '') AS photos_count
+  FROM listings_raw)
+SELECT listing_id, is_closed, list_filter([
+    CASE WHEN lower(is_closed) NOT IN ('1','on','t','true','y','yes','0','off','f','false','n','no')
+         THEN 'is_closed' END,
+    CASE WHEN NOT (regexp_matches(longitude, '{DECIMAL_RE}') OR regexp_matches(longitude, '{SPECIAL_FLOAT_RE}'))
+         THEN 'longitude' END,
+    CASE WHEN NOT (regexp_matches(latitude, '{DECIMAL_RE}') OR regexp_matches(latitude, '{SPECIAL_FLOAT_RE}'))
+         THEN 'latitude' END,
+    CASE WHEN NOT regexp_matches(reviews_count, '{INTEGER_RE}') THEN 'reviews_count' END,
+    CASE WHEN NOT (regexp_matches(reviews_rating, '{DECIMAL_RE}') OR regexp_matches(reviews_rating, '{SPECIAL_FLOAT_RE}'))
+         THEN 'reviews_rating' END,
+    CASE WHEN NOT regexp_matches(photos_count, '{INTEGER_RE}') THEN 'photos_count' END
+  ], lambda x: x IS NOT NULL) AS reject_reasons
+FROM s
+"""
+
+VALIDATION_SQL = f"""
+SELECT listing_id, len(reject_reasons) = 0 AS is_valid, reject_reasons FROM ({_CHECKED_SQL})
+"""
+
+LOAD_STATS_SQL = f"""
+SELECT count(*) AS rows_read, count(*) FILTER (WHERE len(reject_reasons) = 0) AS rows_loaded,
+       count(*) FILTER (WHERE len(reject_reasons) > 0) AS rows_rejected
+FROM ({_CHECKED_SQL})
+"""
+
+REJECT_REASONS_SQL = f"""
+SELECT column_name, count(*) AS rejected_rows, count(*) FILTER (WHERE n = 1) AS only_reason
+FROM (SELECT unnest(reject_reasons) AS column_name, len(reject_reasons) AS n
+      FROM ({_CHECKED_SQL}) WHERE len(reject_reasons) > 0)
+GROUP BY column_name
+"""
+
+OPEN_LISTINGS_SQL = f"""
+SELECT listing_id FROM ({_CHECKED_SQL})
+WHERE len(reject_reasons) = 0 AND lower(is_closed) IN ('0','off','f','false','n','no')
+"""
+
+TYPES_SPLIT_SQL = f"""
+SELECT listing_id,
+  list_filter(list_transform(string_split(coalesce(all_types, ''), ','),
+                             lambda x: regexp_replace(x, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')),
+              lambda x: x <> '') AS all_types
+FROM listings_raw
+"""
+
+DUPLICATES_SQL = "WITH s AS (SELECT listing_id, " + ", ".join(
+    f"coalesce({c}, '') AS {c}" for c in EXPORT_COLUMNS) + """ FROM listings_raw),
+g AS (SELECT listing_id,
+        min(listing_id) OVER (PARTITION BY """ + ", ".join(EXPORT_COLUMNS) + """) AS first_id,
+        count(*) OVER (PARTITION BY """ + ", ".join(EXPORT_COLUMNS) + """) AS copies
+      FROM s)
+SELECT listing_id, first_id, copies FROM g WHERE copies > 1
+"""
