@@ -161,11 +161,10 @@ def document_link(index: Column, prefix: str) -> Column:
         F.concat(F.lit(prefix), index))
 
 
-def score_text(x: Column) -> Column:
-    """A score with one decimal, rounded half to even from its binary value."""
-    return F.format_string("%.1f", F.bround(x, 1))
-
-
 def double_text(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, '18.0' style."""
-    return x.cast("string")
+    """Shortest round-trip decimal text of a double, '18.0' style; 'nan',
+    'inf' and '-inf' for the special values."""
+    return (F.when(F.isnan(x), F.lit("nan"))
+            .when(x == float("inf"), F.lit("inf"))
+            .when(x == float("-inf"), F.lit("-inf"))
+            .otherwise(x.cast("string")))

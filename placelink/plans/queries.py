@@ -177,7 +177,7 @@ def candidate_cap(spark, folder):
 def name_similarity(spark, folder):
     """Token-sort ratio of every capped pair, both names normalized once."""
     res = _res(spark, folder)
-    pairs = cand.with_registry_record(res.capped, res.t.registry).select(
+    pairs = res.capped.select(
         "norm_name", "entity_key",
         token_sort_ratio(text.sort_tokens(F.col("norm_name")),
                          text.sort_tokens(text.normalize_name(F.col("corpName")))).alias("score"))

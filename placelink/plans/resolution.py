@@ -197,8 +197,9 @@ class Resolution:
                                 "name_score", "score_text", "ent_postal", "ent_city",
                                 F.lit(None).cast("string").alias("placeholder"))
         has_cand = self.capped.select("norm_name").distinct().withColumn("_cand", F.lit(True))
+        surviving_names = self.enriched.where(F.col("source") != "dropped").select("norm_name").distinct()
         empty = (self.names.select("norm_name")
-                 .join(survivors.select("norm_name").distinct(), "norm_name", "left_anti")
+                 .join(surviving_names, "norm_name", "left_anti")
                  .join(has_cand, "norm_name", "left"))
         reason = F.when(F.col("_cand"), F.lit(sc.NO_VALID)).otherwise(F.lit(sc.NO_CANDIDATES))
         null_s = F.lit(None).cast("string")

@@ -384,3 +384,39 @@ def test_pair_model_separates_held_out_pairs(spark, data_dir):
     assert len(pos) >= 5 and len(neg) >= 5
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc >= 0.75
+
+
+def test_candidates_and_similarity_match_brute_force(spark, odd):
+    listings = brute.filtered(odd)
+    reg = brute.registry(odd)
+    by_key = {r["entity_key"]: r for r in reg}
+    cands = brute.candidates(listings, reg)
+    exp = {}
+    for lst_row in listings:
+        ranked = sorted(cands[lst_row["listing_id"]].items(), key=lambda kv: (-kv[1], kv[0]))[:250]
+        for i, (k, shared) in enumerate(ranked):
+            exp[(lst_row["listing_id"], k)] = (shared, i + 1)
+    got = {(r["listing_id"], r["entity_key"]): (r["shared_tokens"], r["hit_rank"])
+           for r in q.candidate_cap(spark, odd).collect()}
+    assert got == exp
+    names = {r["listing_id"]: r["name"] for r in listings}
+    sims = q.name_similarity(spark, odd).collect()
+    assert len(sims) == len(exp)
+    for r in sims:
+        want = brute.tsr(brute.norm(names[r["listing_id"]]), brute.norm(by_key[r["entity_key"]]["corpName"]))
+        assert r["score"] == pytest.approx(want, abs=1e-9)
+
+
+def test_registry_upsert_last_capture_wins(spark, odd, scratch):
+    got = {r["registrationIndex"]: r.asDict() for r in q.registry_upsert(spark, odd, base=scratch).collect()}
+    exp = {}
+    for r in sorted(brute.registry(odd), key=lambda r: r["entity_key"]):
+        if r["registrationIndex"] is not None:
+            exp[r["registrationIndex"]] = (r["corpName"], None)
+    hits = q.registry_search_ingest(spark, odd, base=scratch).collect()
+    fetched = {int(a): b for a, b in pd.read_parquet(f"{odd}/responses.parquet")[["response_id", "fetched_at"]]
+               .itertuples(index=False)}
+    for h in sorted(hits, key=lambda h: (fetched[h["response_id"]], h["response_id"], h["hit_rank"])):
+        if h["registrationIndex"] is not None:
+            exp[h["registrationIndex"]] = (h["corpName"], h["response_id"])
+    assert {k: (v["corpName"], v["source_response_id"]) for k, v in got.items()} == exp
