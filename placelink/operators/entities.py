@@ -93,18 +93,17 @@ def enrich(candidates: DataFrame, detail_entities: DataFrame, keep_dropped: bool
     d = detail_entities.select(
         F.col("registrationIndex").alias("_doc_index"), F.col("is_valid").alias("_doc_valid"),
         *[F.col(c).alias("_doc_" + c) for c in ENTITY_FIELDS])
-    joined = candidates.withColumn("_lookup", detail_lookup_key()).join(
+    joined = candidates.select("*", detail_lookup_key().alias("_lookup")).join(
         d, F.col("_lookup") == F.col("_doc_index"), "left")
     found = F.col("_doc_index").isNotNull()
-    source = F.when(found & F.col("_doc_valid"), F.lit("detail")).when(found, F.lit("dropped")).otherwise(F.lit("search"))
+    source = (F.when(found & F.col("_doc_valid"), F.lit("detail"))
+              .when(found, F.lit("dropped")).otherwise(F.lit("search")))
     fields = [F.when(source == "detail", F.col("_doc_" + name))
               .when(source == "search", _search_field(name)).alias(name)
               for name in ENTITY_FIELDS]
-    out = joined.withColumn("source", source).select(
-        *[c for c in candidates.columns], "source", *fields)
     if not keep_dropped:
-        out = out.where(F.col("source") != "dropped")
-    return out
+        joined = joined.where(~(found & ~F.col("_doc_valid")))
+    return joined.select(*[F.col(c) for c in candidates.columns], source.alias("source"), *fields)
 
 
 def _search_field(name: str) -> Column:

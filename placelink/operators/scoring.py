@@ -26,16 +26,16 @@ def with_name_score(df: DataFrame, listing_norm: str = "norm_name") -> DataFrame
     ratio of the listing name (normalized once) and the entity's legal name."""
     scored = token_sort_ratio_with_text(text.sort_tokens(F.col(listing_norm)),
                                         text.sort_tokens(text.normalize_name(F.col("legal_name"))))
-    return (df.withColumn("_s", scored)
-            .withColumn("name_score", F.col("_s.score"))
-            .withColumn("score_text", F.col("_s.score_text")).drop("_s"))
+    return (df.select("*", scored.alias("_s"))
+            .select(*[F.col(c) for c in df.columns], F.col("_s.score").alias("name_score"),
+                    F.col("_s.score_text").alias("score_text")))
 
 
 def with_entity_location(df: DataFrame) -> DataFrame:
     """Postal code and lowercased city parsed from the entity's address."""
     addr = F.col("business_address")
-    return (df.withColumn("ent_postal", F.when(addr.isNotNull(), text.postal_from_address(addr)))
-            .withColumn("ent_city", F.when(addr.isNotNull(), F.lower(text.city_from_address(addr)))))
+    return df.select("*", F.when(addr.isNotNull(), text.postal_from_address(addr)).alias("ent_postal"),
+                     F.when(addr.isNotNull(), F.lower(text.city_from_address(addr))).alias("ent_city"))
 
 
 def _bonus_text(x: float) -> str:
@@ -70,12 +70,11 @@ def score(df: DataFrame, cfg: MatchConfig) -> DataFrame:
                  F.col("score_text"), F.lit("%)")),
         F.when(postal_ok, F.lit(f"Postal code bonus: +{_bonus_text(cfg.postal_bonus)}")),
         F.when(city_ok, F.lit(f"City bonus: +{_bonus_text(cfg.city_bonus)}")))
-    return (df.withColumn("postal_code_match", postal_ok)
-            .withColumn("city_match", city_ok)
-            .withColumn("confidence_score", conf)
-            .withColumn("match_type", tier(F.col("confidence_score"), cfg))
-            .withColumn("is_accepted", F.col("confidence_score") >= cfg.accept_threshold)
-            .withColumn("match_reason", reason))
+    conf_c = F.col("confidence_score")
+    return (df.select("*", postal_ok.alias("postal_code_match"), city_ok.alias("city_match"),
+                      conf.alias("confidence_score"), reason.alias("match_reason"))
+            .select("*", tier(conf_c, cfg).alias("match_type"),
+                    (conf_c >= cfg.accept_threshold).alias("is_accepted")))
 
 
 def tier(conf: Column, cfg: MatchConfig) -> Column:
