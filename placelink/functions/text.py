@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Legal-form words removed from names before matching, as whole words and in
-# this order; "\.?" makes a trailing dot part of the word. Must stay equal to
-# the established matcher's list for names to normalize identically.
+# this order; "\.?" makes a trailing dot part of the word. Every normalized
+# name depends on this list, so changing it changes all matches.
 LEGAL_TERMS = [
     r"Inc\.?", r"Corp\.?", "Corporation", "LLC", "LLP", "LLLP", "PLLC", "LC",
     r"Co\.?", "Company", "Incorporated", "Limited", r"Ltd\.?", "PLC",

@@ -117,7 +117,7 @@ def _search_field(name: str) -> Column:
     return exprs.get(name, F.lit(None).cast("string"))
 
 
-# Reference SQL (DuckDB dialect) for entity records from search rows, document
+# Equivalent SQL (DuckDB dialect) for entity records from search rows, document
 # links, and the flattening of detail documents over ``registry`` and
 # ``registry_details``; the tests compare the jobs above with it.
 ENTITY_FROM_SEARCH_SQL = """

@@ -1,7 +1,7 @@
 """Approximate name pairs by character 3-gram Jaccard similarity.
 
-MinHash signatures are computed per name with higher-order array functions
-(no shuffle), then split into ``bands`` of ``rows`` hashes. Two names whose
+MinHash signatures are computed per name inside each batch (no shuffle),
+then split into ``bands`` of ``rows`` hashes. Two names whose
 signatures agree on a whole band become a candidate pair through an
 equi-join on (band, band hash); every candidate's exact Jaccard similarity is
 then computed from the gram sets and pairs below the threshold are dropped,
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placelink.functions import minhash
+
 
 def trigrams(name: Column) -> Column:
     """Distinct 3-code-point substrings of a name (spaces count); [] under 3."""
@@ -23,17 +25,10 @@ def trigrams(name: Column) -> Column:
         F.array_distinct(F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(name, i, 3))))
 
 
-def signature(grams: Column, hashes: int) -> Column:
-    """MinHash signature: per seed, the smallest hash of any gram."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(hashes - 1)),
-        lambda seed: F.array_min(F.transform(grams, lambda g: F.xxhash64(g, seed))))
-
-
 def band_keys(df: DataFrame, name: str, bands: int, rows: int) -> DataFrame:
     """(name, grams, band, key) rows, one per band of each name with grams."""
     withg = df.select(F.col(name).alias("name"), trigrams(F.col(name)).alias("grams")).where(F.size("grams") > 0)
-    sig = withg.withColumn("_sig", signature(F.col("grams"), bands * rows))
+    sig = withg.withColumn("_sig", minhash.signature(F.col("grams"), bands * rows))
     return sig.select("name", "grams", F.posexplode(
         F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                     lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, rows)))).alias("band", "key"))

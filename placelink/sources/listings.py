@@ -225,7 +225,7 @@ def all_predicate(predicates: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, predicates, F.lit(True))
 
 
-# Reference SQL (DuckDB dialect) stating the validation, load counts, rejected
+# Equivalent SQL (DuckDB dialect) stating the validation, load counts, rejected
 # columns, type splitting, closed filter and duplicate groups over the raw
 # table ``listings_raw``; the tests compare the jobs above with it.
 _WS_CLASS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"

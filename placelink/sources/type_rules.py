@@ -103,7 +103,7 @@ def filter_business_type(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     return flagged.select("listing_id", "kept", "kept_folded")
 
 
-# Reference SQL (DuckDB dialect) for the cleaned type lists over ``type_rules``.
+# Equivalent SQL (DuckDB dialect) for the cleaned type lists over ``type_rules``.
 TYPE_LIST_SQL = r"""
 SELECT DISTINCT rule, t AS business_type
 FROM (SELECT rule, regexp_replace(business_type, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g') AS t

@@ -64,14 +64,6 @@ def _null_safe_keys(keys: list[str]) -> Column:
     return cond
 
 
-def _merge_null_safe(table: storage.VersionedTable, updates: DataFrame, keys: list[str]) -> DataFrame:
-    cur = table.current()
-    if cur is None:
-        return table.commit(updates)
-    kept = cur.alias("a").join(updates.select(*keys).distinct().alias("b"), _null_safe_keys(keys), "left_anti")
-    return table.commit(kept.unionByName(updates))
-
-
 # ---- captured search replies ------------------------------------------------
 
 def search_ingest_stream(spark: SparkSession, folder: str, out: str, available_now: bool = True,

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against equivalent SQL, run by DuckDB over the same tables."""
 
 import math
 
@@ -36,7 +36,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, data_dir, folder, name, sql):
+def test_job_equals_equivalent_sql(spark, data_dir, folder, name, sql):
     path = f"{data_dir}/{folder}"
     con = duckdb.connect()
     for t in ("listings_raw", "type_rules", "registry", "registry_details"):
