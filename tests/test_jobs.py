@@ -420,3 +420,53 @@ def test_registry_upsert_last_capture_wins(spark, odd, scratch):
         if h["registrationIndex"] is not None:
             exp[h["registrationIndex"]] = (h["corpName"], h["response_id"])
     assert {k: (v["corpName"], v["source_response_id"]) for k, v in got.items()} == exp
+
+
+def test_resolution_from_captured_hits_matches_brute_force(spark, odd):
+    got = {}
+    for r in q.resolve_from_responses(spark, odd).collect():
+        got.setdefault(r["listing_id"], []).append(r.asDict())
+    df = pd.read_parquet(f"{odd}/responses.parquet")
+    df = df[df.kind == "search"]
+    best = {}
+    for r in df.itertuples():
+        text_, err = payloads.decode_body(r.body)
+        if err:
+            continue
+        lid = None if pd.isna(r.listing_id) else int(r.listing_id)
+        cand = (r.fetched_at, r.response_id)
+        if (lid, r.request_key) not in best or cand > best[(lid, r.request_key)][0]:
+            best[(lid, r.request_key)] = (cand, text_)
+    hits = defaultdict(list)
+    for (lid, _), (cand, text_) in best.items():
+        recs = payloads.search_records(text_)
+        for i, rec in enumerate(json.loads(recs) if recs else []):
+            hits[lid].append((i + 1, cand[1], rec))
+    docs = brute.details(odd)
+    for lst_row in brute.filtered(odd):
+        lid = lst_row["listing_id"]
+        n = brute.norm(lst_row["name"])
+        cands = sorted(hits.get(lid, []), key=lambda h: (h[0], h[1]))[:250]
+        rows = got[lid]
+        if not cands:
+            assert [r["match_reason"] for r in rows] == ["No candidates found"]
+            continue
+        named = sorted([(brute.tsr(brute.norm(n), brute.norm(rec["corpName"])), rank, rec)
+                        for rank, _, rec in cands if rec["corpName"]], key=lambda x: (-x[0], x[1]))
+        exp = []
+        for pos, (_, rank, rec) in enumerate(named[:3]):
+            e = brute.entity(rec, docs)
+            if e is None:
+                continue
+            ns = brute.tsr(n, brute.norm(e["legal_name"]))
+            pm = bool(lst_row["postal_code"] and e["business_address"]
+                      and brute.postal(e["business_address"]) == lst_row["postal_code"])
+            bc = brute.city(e["business_address"]) if e["business_address"] else ""
+            cm = bool(lst_row["city"] and bc and lst_row["city"].lower() == bc.lower())
+            exp.append((ns + (40.0 if pm else 0.0) + (30.0 if cm else 0.0), pos, rank))
+        exp.sort(key=lambda x: (-x[0], x[1]))
+        if not exp:
+            assert [r["match_reason"] for r in rows] == ["No valid matches found"]
+            continue
+        rows.sort(key=lambda r: r["match_rank"])
+        assert [(r["hit_rank"], r["confidence_score"]) for r in rows] == [(x[2], pytest.approx(x[0])) for x in exp]
