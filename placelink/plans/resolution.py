@@ -154,11 +154,11 @@ class Resolution:
     # ---- name level -----------------------------------------------------
     @cached_property
     def detail_entities(self) -> DataFrame:
-        return ent.entity_from_detail(self.t.registry_details)
+        return self.stage("detail_entities", ent.entity_from_detail(self.t.registry_details))
 
     @cached_property
     def active(self) -> DataFrame:
-        return cand.active_registry(self.t.registry)
+        return self.stage("active", cand.active_registry(self.t.registry))
 
     @cached_property
     def pairs(self) -> DataFrame:
