@@ -71,7 +71,7 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def scan(tables: Tables) -> DataFrame:
-    return lst._bind_by_name(tables.listings_raw, lst.EXPORT_COLUMNS)
+    return lst.bind_by_name(tables.listings_raw, lst.EXPORT_COLUMNS)
 
 
 def filter_listings(canonical: DataFrame, rules: DataFrame, fold_case: bool) -> DataFrame:

@@ -57,7 +57,7 @@ SPECIAL_FLOAT_RE = r"(?i)^[+-]?(inf|infinity|nan)$"
 INTEGER_RE = r"^[+-]?[0-9]+(\.0*)?$"
 
 
-def _bind_by_name(df: DataFrame, names: list[str]) -> DataFrame:
+def bind_by_name(df: DataFrame, names: list[str]) -> DataFrame:
     """Select listing_id and the export columns by name, as text, '' for null."""
     by_lower = {c.lower(): c for c in df.columns}
     missing = [c for c in REQUIRED_COLUMNS if c not in by_lower]
@@ -76,7 +76,7 @@ def _bind_by_name(df: DataFrame, names: list[str]) -> DataFrame:
 
 def scan_listings(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet listing table; every export column as text, null as ''."""
-    return _bind_by_name(spark.read.parquet(path), EXPORT_COLUMNS)
+    return bind_by_name(spark.read.parquet(path), EXPORT_COLUMNS)
 
 
 def scan_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
@@ -94,7 +94,7 @@ def scan_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
     header_to_name = {v.lower(): k for k, v in CSV_HEADERS.items()}
     renamed = raw.select(*[F.col(f"`{c}`").alias(header_to_name.get(c.lower(), c))
                            for c in raw.columns])
-    return _bind_by_name(renamed, EXPORT_COLUMNS)
+    return bind_by_name(renamed, EXPORT_COLUMNS)
 
 
 def _bool_ok(c: Column) -> Column:

@@ -147,7 +147,7 @@ def landing_dedup_stream(spark: SparkSession, folder: str, out: str, available_n
                          files_per_trigger: int | None = None):
     """One row per Google ID (smallest listing_id, copies), plus every listing
     without an ID, as listings land."""
-    raw = lst._bind_by_name(read_stream(spark, folder, "listings_raw", files_per_trigger),
+    raw = lst.bind_by_name(read_stream(spark, folder, "listings_raw", files_per_trigger),
                             ["google_id"])
     with_id = (raw.where(F.col("google_id") != "").groupBy("google_id")
                .agg(F.min("listing_id").alias("listing_id"), F.count(F.lit(1)).alias("copies")))
@@ -190,7 +190,7 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
     table = storage.VersionedTable(spark, f"{out}/best")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        scanned = lst._bind_by_name(batch, lst.EXPORT_COLUMNS)
+        scanned = lst.bind_by_name(batch, lst.EXPORT_COLUMNS)
         checked = lst.with_reject_reasons(scanned)
         storage.write(checked.where(F.size("reject_reasons") > 0), f"{out}/quarantine/batch={batch_id}")
         batch_tables = Tables(listings_raw=batch, type_rules=tables.type_rules, registry=tables.registry,

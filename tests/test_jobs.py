@@ -102,7 +102,7 @@ def test_csv_round_trip(spark, small, scratch):
 def test_missing_required_column_fails(spark):
     df = spark.createDataFrame([(1, "x")], "listing_id bigint, name string")
     with pytest.raises(ValueError):
-        lst._bind_by_name(df, lst.EXPORT_COLUMNS)
+        lst.bind_by_name(df, lst.EXPORT_COLUMNS)
 
 
 def test_duplicate_listings(spark, odd):

@@ -9,8 +9,6 @@ from placelink.plans import reports as rp
 from placelink.plans.resolution import Resolution, Tables
 from placelink.sources import listings as lst
 
-LISTING_COLS = ["listing_id"] + lst.EXPORT_COLUMNS
-
 
 def _listing(spark, rows):
     """rows: dicts with a few export columns; the rest default to valid values."""
@@ -137,5 +135,5 @@ def test_validation_rejects_empty_numbers_but_not_empty_text(spark):
     listings = _listing(spark, [{"listing_id": 1, "name": "", "photos_count": ""},
                                 {"listing_id": 2, "name": "", "reviews_count": "12.0"},
                                 {"listing_id": 3, "name": "NA", "is_closed": "maybe", "latitude": "1,5"}])
-    got = {r["listing_id"]: r["reject_reasons"] for r in lst.validate(lst._bind_by_name(listings, lst.EXPORT_COLUMNS)).collect()}
+    got = {r["listing_id"]: r["reject_reasons"] for r in lst.validate(lst.bind_by_name(listings, lst.EXPORT_COLUMNS)).collect()}
     assert got == {1: ["photos_count"], 2: [], 3: ["is_closed", "latitude"]}
