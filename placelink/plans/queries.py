@@ -571,7 +571,7 @@ def responses_stream_ingest(spark, folder, base=None):
 def response_errors_hourly_stream(spark, folder, base=None):
     out = _work(spark, base, "hourly_stream")
     streams.reply_errors_hourly_stream(spark, folder, out)
-    return storage.VersionedTable(spark, f"{out}/hourly").current()
+    return streams.hourly_result(spark, out)
 
 
 def listing_landing_dedup_stream(spark, folder, base=None):

@@ -5,9 +5,12 @@ checkpoint folder and writes results whose final state equals the batch job
 over everything received, whatever the arrival order or batch split:
 
 * stateful results use Spark's streaming aggregation (state in the
-  checkpoint, exactly once) and are merged by key into a versioned table;
-* per-batch results are written under the micro-batch id, so a batch that is
-  replayed after a failure overwrites its own earlier output.
+  checkpoint, exactly once) in update mode;
+* every micro-batch writes only its own rows, under ``batch=<id>``, so a
+  batch replayed after a failure overwrites its own earlier output and a
+  trigger costs the size of the batch, not of the table;
+* readers resolve the latest row per key across batch folders (the keyed
+  result is merged on read).
 
 Every job can run continuously or, with ``available_now=True``, process what
 has landed and stop; restarting from the same checkpoint neither loses nor
@@ -64,6 +67,22 @@ def _null_safe_keys(keys: list[str]) -> Column:
     return cond
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``{path}/batch=<id>`` (replaces a replay)."""
+    storage.write(df, f"{path}/batch={batch_id:012d}")
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """Rows of the newest batch folder holding each key (null keys match)."""
+    if not storage.list_dirs(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(path)
+    last = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    cond = _null_safe_keys(keys) & (F.col("a.batch") == F.col("b.batch"))
+    picked = rows.alias("a").join(last.alias("b"), cond, "left_semi")
+    return picked.select(*[F.col(c) for c in rows.columns if c != "batch"])
+
+
 # ---- captured search replies ------------------------------------------------
 
 def search_ingest_stream(spark: SparkSession, folder: str, out: str, available_now: bool = True,
@@ -82,20 +101,13 @@ def search_ingest_stream(spark: SparkSession, folder: str, out: str, available_n
                .groupBy(*keys)
                .agg(F.max_by(F.struct("response_id", "fetched_at", "json"),
                              F.struct("fetched_at", "response_id")).alias("_r")))
-    hits_table = storage.VersionedTable(spark, f"{out}/hits")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         replies = batch.select(*keys, "_r.response_id", "_r.fetched_at", "_r.json")
-        hits = resp.hits_of(replies).select(*resp.HIT_COLUMNS)
-        cur = hits_table.current()
-        if cur is None:
-            hits_table.commit(hits)
-            return
-        # Every request in the batch has a new counted reply: its old hits go,
-        # even when the new reply yields none.
-        touched = replies.select(*keys).distinct()
-        kept = cur.alias("a").join(touched.alias("b"), _null_safe_keys(keys), "left_anti")
-        hits_table.commit(kept.select(*resp.HIT_COLUMNS).unionByName(hits))
+        # The counted reply of every request in the batch, hits or not, and
+        # the hits of those replies.
+        write_batch(replies.select(*keys, "response_id"), f"{out}/counted", batch_id)
+        write_batch(resp.hits_of(replies).select(*resp.HIT_COLUMNS), f"{out}/hits", batch_id)
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         storage.write(batch, f"{out}/quarantine/batch={batch_id}")
@@ -115,8 +127,16 @@ HITS_SCHEMA = (
 
 
 def hits_result(spark: SparkSession, out: str) -> DataFrame:
-    cur = storage.VersionedTable(spark, f"{out}/hits").current()
-    return cur if cur is not None else spark.createDataFrame([], HITS_SCHEMA)
+    """Hits of each request's latest counted reply."""
+    counted = latest_per_key(spark, f"{out}/counted", ["listing_id", "request_key"],
+                             "listing_id bigint, request_key string, response_id bigint")
+    if not storage.list_dirs(spark, f"{out}/hits"):
+        return spark.createDataFrame([], HITS_SCHEMA)
+    hits = spark.read.parquet(f"{out}/hits").drop("batch").dropDuplicates(["response_id", "hit_rank"])
+    cond = ((F.col("h.response_id") == F.col("c.response_id"))
+            & F.col("h.listing_id").eqNullSafe(F.col("c.listing_id"))
+            & (F.col("h.request_key") == F.col("c.request_key")))
+    return hits.alias("h").join(counted.alias("c"), cond, "left_semi").select(*resp.HIT_COLUMNS)
 
 
 # ---- hourly reply counts ------------------------------------------------------
@@ -132,15 +152,19 @@ def reply_errors_hourly_stream(spark: SparkSession, folder: str, out: str, avail
     counts = (stream.groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind")
               .agg(F.count(F.lit(1)).alias("replies"), F.count_if(F.col("error").isNotNull()).alias("errors"))
               .select(F.col("w.start").alias("window_start"), "kind", "replies", "errors"))
-    table = storage.VersionedTable(spark, f"{out}/hourly")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, ["window_start", "kind"])
+        write_batch(batch, f"{out}/hourly", batch_id)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/hourly",
                 available_now)
 
 
+def hourly_result(spark: SparkSession, out: str) -> DataFrame:
+    return latest_per_key(spark, f"{out}/hourly", ["window_start", "kind"],
+                          "window_start timestamp, kind string, replies bigint, errors bigint")
+
+
 # ---- landed listings ------------------------------------------------------------
 
 def landing_dedup_stream(spark: SparkSession, folder: str, out: str, available_now: bool = True,
@@ -151,10 +175,9 @@ def landing_dedup_stream(spark: SparkSession, folder: str, out: str, available_n
                             ["google_id"])
     with_id = (raw.where(F.col("google_id") != "").groupBy("google_id")
                .agg(F.min("listing_id").alias("listing_id"), F.count(F.lit(1)).alias("copies")))
-    table = storage.VersionedTable(spark, f"{out}/by_google_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, ["google_id"])
+        write_batch(batch, f"{out}/by_google_id", batch_id)
 
     q1 = _run(with_id.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/ids",
               available_now)
@@ -166,11 +189,10 @@ def landing_dedup_stream(spark: SparkSession, folder: str, out: str, available_n
 
 
 def landing_dedup_result(spark: SparkSession, out: str) -> DataFrame:
-    ids = storage.VersionedTable(spark, f"{out}/by_google_id").current()
+    ids = latest_per_key(spark, f"{out}/by_google_id", ["google_id"],
+                         "google_id string, listing_id bigint, copies bigint")
     no_id = (spark.read.schema("listing_id bigint, google_id string, copies bigint")
              .parquet(f"{out}/no_google_id"))
-    if ids is None:
-        return no_id
     return ids.select("listing_id", "google_id", "copies").unionByName(no_id)
 
 
@@ -182,12 +204,11 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
     """Validate, filter and match listings as they land.
 
     Rejected rows go to ``{out}/quarantine/batch=<id>``; the best match of
-    each filtered listing is merged into ``{out}/best`` by listing_id, so a
-    replayed batch rewrites the same rows. Listings are matched
+    each filtered listing is written per batch to ``{out}/best`` and read back
+    latest-per-listing, so a replayed batch rewrites the same rows. Listings are matched
     independently, so batch boundaries do not change any result.
     """
     stream = read_stream(spark, folder, "listings_raw", files_per_trigger)
-    table = storage.VersionedTable(spark, f"{out}/best")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scanned = lst.bind_by_name(batch, lst.EXPORT_COLUMNS)
@@ -196,12 +217,12 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
         batch_tables = Tables(listings_raw=batch, type_rules=tables.type_rules, registry=tables.registry,
                               registry_details=tables.registry_details)
         res = Resolution(batch_tables, cfg)
-        best = res.best.select(*sc.BEST_COLUMNS)
-        table.merge(best, ["listing_id"])
+        write_batch(res.best.select(*sc.BEST_COLUMNS), f"{out}/best", batch_id)
 
     return _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoints/best", available_now)
 
 
 def resolution_result(spark: SparkSession, out: str, empty_like: DataFrame) -> DataFrame:
-    cur = storage.VersionedTable(spark, f"{out}/best").current()
-    return cur.select(*sc.BEST_COLUMNS) if cur is not None else empty_like.limit(0)
+    if not storage.list_dirs(spark, f"{out}/best"):
+        return empty_like.limit(0)
+    return latest_per_key(spark, f"{out}/best", ["listing_id"], "").select(*sc.BEST_COLUMNS)

@@ -273,7 +273,7 @@ def test_streams_equal_batch(spark, odd, scratch):
 
     out = f"{scratch}/s3"
     streams.reply_errors_hourly_stream(spark, land, out, files_per_trigger=1)
-    got = sorted(storage.VersionedTable(spark, f"{out}/hourly").current().collect())
+    got = sorted(streams.hourly_result(spark, out).collect())
     df = pd.read_parquet(f"{odd}/responses.parquet")
     cnt = Counter()
     for r in df.itertuples():
