@@ -9,6 +9,7 @@ given another ``base``, and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -542,8 +543,8 @@ def match_results_upsert(spark, folder, base=None):
     table = storage.VersionedTable(spark, _work(spark, base, "match_results"))
     best = res.best
     scraped = res.t.listings_raw.select("listing_id", "scraped_at")
-    early = best.join(scraped.where(F.col("scraped_at") < F.lit("2026-04-01 00:00:00").cast("timestamp")),
-                      "listing_id", "left_semi")
+    cutoff = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    early = best.join(scraped.where(F.col("scraped_at") < F.lit(cutoff)), "listing_id", "left_semi")
     inc.upsert_best_matches(table, early)
     return inc.upsert_best_matches(table, best)
 
