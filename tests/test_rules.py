@@ -137,3 +137,22 @@ def test_validation_rejects_empty_numbers_but_not_empty_text(spark):
                                 {"listing_id": 3, "name": "NA", "is_closed": "maybe", "latitude": "1,5"}])
     got = {r["listing_id"]: r["reject_reasons"] for r in lst.validate(lst.bind_by_name(listings, lst.EXPORT_COLUMNS)).collect()}
     assert got == {1: ["photos_count"], 2: [], 3: ["is_closed", "latitude"]}
+
+
+def test_load_writes_canonical_rows_quarantine_and_counts(spark, scratch):
+    from placelink.plans import pipeline as pl
+    listings = _listing(spark, [{"listing_id": 1, "name": "Uno"},
+                                {"listing_id": 2, "name": "Dos", "reviews_count": "1,204"}])
+    canonical, stats = pl.load_listings(spark, _tables(spark, listings, _registry(spark, [])), scratch)
+    assert [r["listing_id"] for r in canonical.collect()] == [1]
+    bad = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert [(r["listing_id"], r["reject_reasons"], r["reviews_count"]) for r in bad] == [(2, ["reviews_count"], "1,204")]
+    assert stats == {"rows_read": 2, "rows_loaded": 1, "rows_rejected": 1}
+
+
+def test_snapshot_of_no_listings_fails(spark, scratch):
+    from placelink.plans import pipeline as pl
+    listings = _listing(spark, [{"listing_id": 1, "name": "Uno", "is_closed": "yes"}])
+    res = Resolution(_tables(spark, listings, _registry(spark, [])))
+    with pytest.raises(pl.EmptyInput):
+        pl.write_snapshot(res.filtered, scratch)
