@@ -54,15 +54,14 @@ class FolderTables(Tables):
         self._folder = folder.rstrip("/")
         self._read: dict[str, DataFrame] = {}
 
-    def __getattribute__(self, name: str):
-        if name in TABLES:
-            cache = object.__getattribute__(self, "_read")
-            if name not in cache:
-                spark = object.__getattribute__(self, "_spark")
-                folder = object.__getattribute__(self, "_folder")
-                cache[name] = spark.read.parquet(f"{folder}/{name}.parquet")
-            return cache[name]
-        return object.__getattribute__(self, name)
+    def table(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return self._read[name]
+
+
+for _name in TABLES:
+    setattr(FolderTables, _name, property(lambda self, n=_name: self.table(n)))
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
