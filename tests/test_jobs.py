@@ -121,6 +121,7 @@ def _b64(obj):
 
 
 def test_decode_errors():
+    # bodies below are made up for the test, some deliberately corrupted
     assert payloads.decode_body(None) == (None, "empty_body")
     assert payloads.decode_body("") == (None, "empty_body")
     assert payloads.decode_body("/w==")[1] == "bad_encoding"
@@ -130,6 +131,7 @@ def test_decode_errors():
 
 
 def test_search_envelopes():
+    # envelopes below are made up for the test
     ok = {"response": {"records": [{"corpName": "A"}, {"corpName": "B", "businessEntityId": "12"}]},
           "success": False}
     recs = json.loads(payloads.search_records(json.dumps(ok)))
@@ -165,6 +167,7 @@ def test_search_ingest_matches_python(spark, odd, scratch):
 
 
 def test_reply_parsing():
+    # reply texts below are made up for the test
     assert payloads.parse_reply('{"matches": ["sol", "mar"]}') == (True, ["sol", "mar"])
     assert payloads.parse_reply('```json\n{"matches": ["sol", "mar"]}\n```') == (True, ["sol", "mar"])
     assert payloads.parse_reply("{'matches': ['sol', 'mar',]}") == (True, ["sol", "mar"])
