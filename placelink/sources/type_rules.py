@@ -39,6 +39,26 @@ class EmptyTypeListError(ValueError):
     """Raised when the include or exclude list has no entry after cleaning."""
 
 
+# Lists already read in this session, keyed by the rule files' paths, sizes
+# and modification times, so that jobs over the same files read them once.
+_LISTS: dict[tuple, tuple[list[str], list[str]]] = {}
+
+
+def _files_key(rules: DataFrame) -> tuple | None:
+    """Identity of the files behind a file-based rule table, else None."""
+    files = rules.inputFiles()
+    if not files:
+        return None
+    jvm = rules.sparkSession.sparkContext._jvm
+    conf = rules.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    key = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        key.append((f, st.getLen(), st.getModificationTime()))
+    return tuple(key)
+
+
 def type_lists(rules: DataFrame, fold_case: bool, max_literal_types: int = 20_000):
     """Cleaned (include, exclude) lists on the driver, or None when too large.
 
@@ -48,6 +68,10 @@ def type_lists(rules: DataFrame, fold_case: bool, max_literal_types: int = 20_00
     clean = scan_type_rules(rules)
     if fold_case:
         clean = clean.select("rule", F.lower("business_type").alias("business_type")).distinct()
+    key = _files_key(rules)
+    memo_key = (key, fold_case, max_literal_types) if key else None
+    if memo_key in _LISTS:
+        return clean, _LISTS[memo_key]
     rows = clean.limit(max_literal_types + 1).collect()
     if len(rows) > max_literal_types:
         counts = {r["rule"]: r["count"] for r in clean.groupBy("rule").count().collect()}
@@ -62,7 +86,10 @@ def type_lists(rules: DataFrame, fold_case: bool, max_literal_types: int = 20_00
         raise EmptyTypeListError(
             f"type lists must both be non-empty, got {len(lists[INCLUDE])} include "
             f"and {len(lists[EXCLUDE])} exclude entries")
-    return clean, (sorted(lists[INCLUDE]), sorted(lists[EXCLUDE]))
+    result = (sorted(lists[INCLUDE]), sorted(lists[EXCLUDE]))
+    if memo_key is not None:
+        _LISTS[memo_key] = result
+    return clean, result
 
 
 def kept_predicate(types: Column, include: list[str], exclude: list[str]) -> Column:
