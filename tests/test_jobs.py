@@ -473,3 +473,17 @@ def test_resolution_from_captured_hits_matches_brute_force(spark, odd):
             continue
         rows.sort(key=lambda r: r["match_rank"])
         assert [(r["hit_rank"], r["confidence_score"]) for r in rows] == [(x[2], pytest.approx(x[0])) for x in exp]
+
+
+def test_response_error_summary_matches_python(spark, odd):
+    got = {(r["kind"], r["outcome"]): r["replies"] for r in q.response_error_summary(spark, odd).collect()}
+    exp = Counter()
+    for r in pd.read_parquet(f"{odd}/responses.parquet").itertuples():
+        text_, err = payloads.decode_body(r.body)
+        if err:
+            exp[(r.kind, err)] += 1
+        elif r.kind == "search":
+            exp[(r.kind, "hits" if payloads.search_records(text_) else "no_hits")] += 1
+        else:
+            exp[(r.kind, "document" if payloads.detail_response(text_) else "no_document")] += 1
+    assert got == dict(exp)
