@@ -16,10 +16,9 @@ SUCCESS = "_SUCCESS"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir or pass an output folder")
+    """The folder that ``spark.checkpoint.dir`` names, else one in the session's warehouse."""
+    d = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+         or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stages")
     return d.rstrip("/")
 
 
@@ -69,6 +68,12 @@ def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` to a fresh shared folder and continue from the written table."""
+    spark = df.sparkSession
+    return cut_lineage(spark, df, f"{shared_dir(spark)}/placelink-stages/{uuid.uuid4().hex}/{name}")
+
+
 class VersionedTable:
     """A table whose every change is a new version folder.
 
