@@ -6,8 +6,8 @@ n-grams first. Two similar sets must then share an n-gram within a short
 prefix, so only prefixes are joined (prefix filter). Candidate pairs pass
 through bounds on the set sizes (length filter), on what can still follow the
 shared n-gram (positional filter) and on the number of differing n-grams, read
-off 256-bit parity maps (in the manner of a suffix filter), before their texts
-are compared, once per pair.
+off parity maps as long as the sets (in the manner of a suffix filter), before
+their texts are compared, once per pair.
 
 Large groups of copies need no pairs within the group. Equal sets are merged
 first. Then every prefix n-gram ties its documents to one leader, the document
@@ -52,10 +52,18 @@ def set_digest(grams: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def parity_maps(grams: np.ndarray) -> np.ndarray:
-    """Four 64-bit words whose 256 bits each hold the parity of the n-grams falling on them."""
-    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def parity_map(grams: np.ndarray) -> bytes:
+    """Bits that each hold the parity of the n-grams falling on them: 256, doubled up to the size of the set."""
+    size = max(256, 1 << max(len(grams) - 1, 0).bit_length())
+    odd = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(left: bytes, right: bytes) -> int:
+    """Bits in which two maps differ; the longer one is first folded to the length of the other."""
+    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    long = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(short ^ long).sum())
 
 
 class _Often:
@@ -82,7 +90,7 @@ class _Often:
             self.counts = Counter(dict(self.counts.most_common(FREQUENT)))
 
 
-_FEATURES = "id long, n long, cls long, " + ", ".join(f"{m} long" for m in _MAPS) + ", gram long"
+_FEATURES = "id long, n long, cls long, bits binary, gram long"
 
 
 def _features(words: int):
@@ -96,16 +104,15 @@ def _features(words: int):
             for grams in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(grams))
                 classes.append(set_digest(grams))
-                maps.append(parity_maps(grams))
+                maps.append(parity_map(grams))
                 often.add(grams)
-            table = np.array(maps, np.int64).reshape(-1, 4)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                   *(pa.array(table[:, k]) for k in range(4)), pa.nulls(len(sizes), pa.int64())], names)
+                                   pa.array(maps, pa.binary()), pa.nulls(len(sizes), pa.int64())], names)
         often.fold()
         top = often.counts.most_common(FREQUENT)
         empty = pa.nulls(len(top), pa.int64())
-        yield pa.record_batch([empty, pa.array([c for _, c in top], pa.int64()), empty, *(empty for _ in _MAPS),
-                               pa.array([g for g, _ in top], pa.int64())], names)
+        yield pa.record_batch([empty, pa.array([c for _, c in top], pa.int64()), empty,
+                               pa.nulls(len(top), pa.binary()), pa.array([g for g, _ in top], pa.int64())], names)
     return run
 
 
@@ -126,13 +133,13 @@ def _prefixes(words: int, percent: int, grams: np.ndarray, counts: np.ndarray):
                     continue
                 done.add(digest)
                 take = prefix_length(len(own), percent)
-                often = np.zeros(len(own), np.int64)
+                sizes.append(len(own))
                 if len(grams):
                     at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
                     often = np.where(grams[at] == own, counts[at], 0)
-                tokens.append(own[np.lexsort((own, often))[:take]].view(np.int64))
+                    own = own[np.argsort(often, kind="stable")] if np.count_nonzero(often == 0) < take else own[often == 0]
+                tokens.append(own[:take].view(np.int64))
                 places.append(np.arange(take, dtype=np.int32))
-                sizes.append(len(own))
                 classes.append(digest)
                 lengths.append(take)
             if lengths:
@@ -152,11 +159,21 @@ def _may_link(percent: int) -> Column:
 
 
 def _differ_little(percent: int) -> Column:
-    """Parity maps of similar sets differ in at most as many bits as the sets in n-grams."""
+    """Maps of similar sets, folded to 256 bits, differ in at most as many bits as the sets in n-grams."""
     bits = sum((F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(f"{m}_b"))) for m in _MAPS), F.lit(0))
     return bits * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
 
 
+def _folded() -> Column:
+    """The parity map folded to four 64-bit words."""
+    @F.pandas_udf(", ".join(f"{m} long" for m in _MAPS))
+    def fold(maps: pd.Series) -> pd.DataFrame:
+        rows = [np.bitwise_xor.reduce(np.frombuffer(m, np.int64).reshape(-1, 4), axis=0) for m in maps]
+        return pd.DataFrame(np.array(rows, np.int64).reshape(-1, 4), columns=_MAPS)
+
+    return fold("bits")
+
+
 def _only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose id is probably among ``ids``, by a bitmap of fixed size, so that few others are shuffled."""
     size = BITMAP_BITS
@@ -190,13 +207,19 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
             found.append(100 * both >= percent * (len(own) + len(other) - both))
         return pd.Series(found, dtype=bool)
 
+    @F.pandas_udf("boolean")
+    def close(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        bits = np.array([differing_bits(a, b) for a, b in zip(left, right, strict=True)], np.int64)
+        return pd.Series(bits * (100 + percent) <= sizes.to_numpy(np.int64) * (100 - percent))
+
     def side(name: str) -> DataFrame:
         return classes.select(F.col("cls").alias(name), F.col("n").alias(f"n_{name}"), F.col("first").alias(f"id_{name}"),
-                              *(F.col(m).alias(f"{m}_{name}") for m in _MAPS))
+                              F.col("bits").alias(f"bits_{name}"))
 
     near = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                        .join(side("a"), "a").join(side("b"), "b")
-                       .where(_differ_little(percent)).select("a", "b", "id_a", "id_b"), "candidates")
+                       .where(close("bits_a", "bits_b", F.col("n_a") + F.col("n_b"))).select("a", "b", "id_a", "id_b"),
+                       "candidates")
     asked = near.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
     held = materialize(_only_ids(texts, asked), "texts")
     return materialize(near.join(held.select(F.col("id").alias("id_a"), F.col("text").alias("text_a")), "id_a")
@@ -225,8 +248,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     grams, counts = top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(grams)
     # documents with equal sets are one class, whose text is that of its smallest key
-    classes = materialize(sets.where("n > 0 and id is not null").groupBy("cls", "n", *_MAPS)
-                          .agg(F.min("id").alias("first")), "classes")
+    classes = materialize(sets.where("n > 0 and id is not null").groupBy("cls", "n")
+                          .agg(F.min("id").alias("first"), F.first("bits").alias("bits")), "classes")
     posts = materialize(texts.where("id is not null").select("text").mapInArrow(
         _prefixes(words, percent, grams[order], counts[order]), "gram long, cls long, n int, at int"), "prefixes")
     leaders = materialize(posts.groupBy("gram").agg(F.min(F.struct("at", "n", "cls")).alias("lead"),
@@ -245,8 +268,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     mixed = (rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("gram"))
     rest = materialize(rest.join(mixed, "gram").distinct()
-                       .join(classes.select(F.col("cls").alias("b"), *(F.col(m).alias(f"{m}_b") for m in _MAPS)), "b"),
-                       "rest")
+                       .join(classes.select(F.col("cls").alias("b"), _folded().alias("maps")), "b")
+                       .select("*", *(F.col(f"maps.{m}").alias(f"{m}_b") for m in _MAPS)).drop("maps"), "rest")
     left = rest.select("gram", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("at_b").alias("at_a"),
                        F.col("component").alias("other"), *(F.col(f"{m}_b").alias(f"{m}_a") for m in _MAPS))
     apart = left.join(rest, (left["gram"] == rest["gram"]) & (F.col("a") < F.col("b")) & (

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placelink.llm.bpe import decode_ids, encode_texts, read_ranks
 from placelink.llm.jaccard import similar_documents
+from placelink.llm.packing import pack_documents
 from placelink.llm.quality import score_quality
 from placelink.llm.sharding import assign_shards
+from placelink.llm.tokens import encoder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +36,24 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90% of their 3-word n-grams."""
     return similar_documents(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def _ranks(name: str, tokenizers: str | None) -> bytes:
+    return read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name))
+
+
+def document_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the rank files, by default TOKENIZER_DIR.
+    """
+    ranks = _ranks("byte_bpe_multi_50k.tiktoken", tokenizers)
+    rows = decode_ids(encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    return rows.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2048 tokens."""
+    encode = encoder(_ranks("byte_bpe_50k.tiktoken", tokenizers))
+    return pack_documents(_table(spark, folder, "documents"), encode).withColumn("piece", F.col("piece").cast("int"))
