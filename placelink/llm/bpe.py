@@ -17,15 +17,17 @@ import base64
 import heapq
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from placelink.llm.words import slabs
+from placelink.llm.words import portions, slabs
 
 LETTER, DIGIT, OTHER, SPACE_LAST, BLANK_LAST, BLANK_MORE, SHORT_ENDING, LONG_ENDING = range(8)
 FRESH, IN_LETTERS, IN_DIGITS, IN_OTHERS, AFTER_SPACE, IN_BLANKS, ONE_LEFT, TWO_LEFT = range(8)
@@ -200,36 +202,39 @@ def read_ranks(path: str) -> bytes:
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """Add ``ids`` and ``offsets``: of each token its id and its byte offset in the text, packed as 32-bit integers.
+    """Replace ``text`` by ``ids`` and ``offsets``: each token's id and byte offset, packed as 32-bit integers.
 
     ``offsets`` has one entry more, the length of the text in bytes. A null
-    text counts as empty and has no ids. Columns of these names are replaced.
+    text counts as empty and has no ids. Other columns of these names give way.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    rest = [c for c in docs.columns if c not in (text, "ids", "offsets")]
 
-    @F.pandas_udf("ids binary, offsets binary")
-    def encoded(values: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
-        texts = ["" if v is None else v for v in values]
-        ids: list[bytes] = []
-        for a, b in slabs(texts, 500_000):
-            ids += vocabulary.encode(texts[a:b])
-        offsets = [vocabulary.offsets(np.frombuffer(i, np.uint32)).astype(np.uint32).tobytes() for i in ids]
-        return pd.DataFrame({"ids": ids, "offsets": offsets})
+        for batch in portions(batches):
+            texts = ["" if t is None else t for t in batch.column(0).to_pylist()]
+            ids = [i for a, b in slabs(texts, 500_000) for i in vocabulary.encode(texts[a:b])]
+            offsets = [vocabulary.offsets(np.frombuffer(i, np.uint32)).astype(np.uint32).tobytes() for i in ids]
+            yield pa.record_batch([*batch.columns[1:], pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
+                                  [*rest, "ids", "offsets"])
 
-    found = docs.withColumn("_encoded", encoded(F.col(text).cast("string")))
-    return found.withColumns({c: F.col(f"_encoded.{c}") for c in ("ids", "offsets")}).drop("_encoded")
+    schema = T.StructType([docs.schema[c] for c in rest]).add("ids", "binary").add("offsets", "binary")
+    return docs.select(F.col(text).cast("string"), *rest).mapInArrow(run, schema)
 
 
 def decode_ids(rows: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``: the bytes of the text that ``ids`` and ``offsets`` stand for; null where ids are null."""
     shared = rows.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decoded(ids: pd.Series, offsets: pd.Series) -> pd.Series:
-        vocabulary = _vocabulary(shared.value)
-        return pd.Series([None if i is None else vocabulary.decode(np.frombuffer(i, np.uint32),
-                                                                   np.frombuffer(o, np.uint32).astype(np.int64))
-                          for i, o in zip(ids, offsets, strict=True)], dtype=object)
+    def decoded(ids: bytes | None, offsets: bytes) -> bytes | None:
+        return None if ids is None else _vocabulary(shared.value).decode(
+            np.frombuffer(ids, np.uint32), np.frombuffer(offsets, np.uint32).astype(np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            pairs = zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist(), strict=True)
+            yield batch.append_column("decoded", pa.array([decoded(*p) for p in pairs], pa.binary()))
 
-    return rows.withColumn("decoded", decoded("ids", "offsets"))
+    rows = rows.drop("decoded")
+    return rows.mapInArrow(run, T.StructType([*rows.schema, T.StructField("decoded", T.BinaryType())]))

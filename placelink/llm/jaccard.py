@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.words import ngram_hashes, slabs, word_hashes
+from placelink.llm.words import ngram_hashes, portions, slabs, word_hashes
 from placelink.operators.clusters import component_labels
 from placelink.plans.storage import materialize, shared_dir
 
@@ -77,7 +77,7 @@ class _Often:
     def add(self, grams: np.ndarray) -> None:
         self.held.append(grams)
         self.size += len(grams)
-        if self.size > 3_000_000:
+        if self.size > 1_500_000:
             self.fold()
 
     def fold(self) -> None:
@@ -99,7 +99,7 @@ def _features(words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = _Often()
-        for batch in batches:
+        for batch in portions(batches):
             sizes, classes, maps = [], [], []
             for grams in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(grams))
@@ -125,7 +125,7 @@ def _prefixes(words: int, percent: int, grams: np.ndarray, counts: np.ndarray):
     """(gram, cls, n, at) for the prefix of every set; grams are sorted, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in batches:
+        for batch in portions(batches):
             tokens, places, sizes, classes, lengths = [], [], [], [], []
             for own in shingle_sets(batch.column(0).to_pylist(), words):
                 digest = set_digest(own)

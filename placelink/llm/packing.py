@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from placelink.llm.words import slabs
+from placelink.llm.words import portions, slabs
 from placelink.plans.storage import materialize
 
 
@@ -64,7 +64,7 @@ def _pieces(encode: Callable[[list[str]], list[np.ndarray]], end: int, capacity:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             keys, texts = batch.column(0), ["" if t is None else t for t in batch.column(1).to_pylist()]
             for a, b in slabs(texts):
                 rows, which = [], []

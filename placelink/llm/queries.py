@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm.bpe import decode_ids, encode_texts, read_ranks
 from placelink.llm.jaccard import similar_documents
+from placelink.llm.language_model import score_documents
 from placelink.llm.packing import pack_documents
 from placelink.llm.quality import score_quality
 from placelink.llm.sharding import assign_shards
@@ -57,3 +58,9 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """Place of every document's pieces in training sequences of 2048 tokens."""
     encode = encoder(_ranks("byte_bpe_50k.tiktoken", tokenizers))
     return pack_documents(_table(spark, folder, "documents"), encode).withColumn("piece", F.col("piece").cast("int"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a tenth of them, chosen by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(_table(spark, folder, "documents"), held_out)

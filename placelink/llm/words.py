@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -33,6 +34,13 @@ def slabs(texts: list[bytes], size: int = SLAB_BYTES) -> Iterator[tuple[int, int
         yield start, len(texts)
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds little at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
     values = (values ^ (values >> np.uint64(32))) * _MIX

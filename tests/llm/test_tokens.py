@@ -48,7 +48,7 @@ def test_encode_and_decode_tables(spark, ranks):
     texts = [None, *odd_texts(60)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     rows = decode_ids(encode_texts(docs, ranks), ranks).collect()
-    assert all(bytes(r.decoded) == (r.text or "").encode() for r in rows) and len(rows) == len(texts)
+    assert all(bytes(r.decoded) == (texts[r.doc_id] or "").encode() for r in rows) and len(rows) == len(texts)
     vocabulary = Vocabulary(ranks)
     ids = np.frombuffer(vocabulary.encode(["over the hills"])[0], np.uint32)
     offsets = vocabulary.offsets(ids)
