@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.words import ngram_hashes, portions, slabs, word_hashes
+from placelink.llm.words import most_frequent, ngram_hashes, portions, slabs, word_hashes
 from placelink.operators.clusters import component_labels
 from placelink.plans.storage import materialize, shared_dir
 
@@ -243,9 +243,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     both = materialize(texts.mapInArrow(_features(words), _FEATURES), "features")
     sets = both.where("gram is null").drop("gram")
-    top = (both.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas())
-    grams, counts = top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    often = materialize(both.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("count")), "often")
+    top = often.where(most_frequent(often, FREQUENT)).toPandas()
+    grams, counts = top["gram"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     order = np.argsort(grams)
     # documents with equal sets are one class, whose text is that of its smallest key
     classes = materialize(sets.where("n > 0 and id is not null").groupBy("cls", "n")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.llm.gru import GatedModel, Shape, start_weights
-from placelink.llm.words import portions, slabs, word_hashes
+from placelink.llm.words import most_frequent, portions, slabs, word_hashes
 from placelink.plans.storage import materialize
 
 #: Stands for the end of a document among the word hashes.
@@ -129,7 +129,7 @@ def _fit(sample: DataFrame, lexicon: Lexicon, training: Training) -> dict[str, n
         "worker", F.pmod(F.xxhash64("ids"), F.lit(training.workers)).cast("int")), "sample")
     weights = start_weights(shape, lexicon.symbol_counts)
     for step in range(training.passes):
-        train = _pass(shape, lexicon.end, spark.sparkContext.broadcast(weights), training.rate / (1 + step))
+        train = _pass(shape, lexicon.end, spark.sparkContext.broadcast(weights), training.rate / (1 + step) ** 0.5)
         fitted = [pickle.loads(r.weights) for r in texts.groupBy("worker").applyInArrow(train, "weights binary").collect()]
         if fitted:
             weights = {k: np.mean([f[k] for f in fitted], axis=0, dtype=np.float32) for k in weights}
@@ -189,13 +189,11 @@ def score_documents(docs: DataFrame, held_out: Column, shape: Shape = Shape(), t
     counts = materialize(learned.select("text").mapInArrow(_count, "word long, tail int, count long")
                          .groupBy("word").agg(F.sum("count").alias("count"), F.first("tail").alias("tail")), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(SHARED_COUNTS).toPandas()
+    top = counts.where(most_frequent(counts, SHARED_COUNTS) | (F.col("word") == END)).toPandas()
+    # the end of a document is always one of the network's own symbols
+    top = top.assign(other=top["word"] != END).sort_values(["count", "word"], ascending=[False, True])
+    top = top.iloc[np.argsort(top["other"].to_numpy() & (np.arange(len(top)) >= shape.frequent - 1), kind="stable")]
     known = top["word"].to_numpy(np.int64).view(np.uint64)
-    if len(known):  # the end is always among the frequent words, also with few documents
-        at = int(np.flatnonzero(known == END)[0]) if END in known else -1
-        if at >= shape.frequent:
-            top.iloc[[0, at]] = top.iloc[[at, 0]].to_numpy()
-            known = top["word"].to_numpy(np.int64).view(np.uint64)
     endings = counts.groupBy("tail").agg(F.sum("count").alias("tokens"), F.count("word").alias("words")).toPandas()
     mass, kinds = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
     mass[endings["tail"]], kinds[endings["tail"]] = endings["tokens"], endings["words"]

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.llm.bpe import decode_ids, encode_texts, read_ranks
+from placelink.llm.chat import rotate_perspectives
 from placelink.llm.jaccard import similar_documents
+from placelink.llm.language_id import fit_trigrams, identify_languages, page_parts
 from placelink.llm.language_model import score_documents
 from placelink.llm.packing import pack_documents
 from placelink.llm.quality import score_quality
@@ -64,3 +66,15 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; a tenth of them, chosen by a checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, learned from the labelled documents."""
+    model = fit_trigrams(_table(spark, folder, "documents"))
+    pages = page_parts(_table(spark, folder, "pages"))
+    return identify_languages(pages, model, "page_id", *map(F.col, ("text", "declared", "suffix", "host", "domain")))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation, rendered turn by turn for each of its speakers as the assistant."""
+    return rotate_perspectives(_table(spark, folder, "conversations"))

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -41,6 +43,22 @@ def portions(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
+def most_frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a row's ``count`` is among the highest: a cut that leaves at most ``most`` rows.
+
+    The cut comes from a histogram of the counts, so no task and no driver
+    gathers more rows than are asked for.
+    """
+    level = F.floor(F.log2("count") * 16)
+    kept, cut = 0, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("rows")).collect(), reverse=True):
+        kept += row["rows"]
+        if kept > most:
+            break
+        cut = row["level"]
+    return F.lit(False) if cut is None else level >= cut
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
     values = (values ^ (values >> np.uint64(32))) * _MIX

@@ -52,11 +52,11 @@ def test_probabilities_sum_to_one_and_long_texts_carry_their_state():
 def test_held_out_scores_beat_the_unigram_base(spark):
     rng = random.Random(0)
     tongues = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in "xyz"]
-    texts = [" ".join(rng.choice(tongue) for _ in range(rng.randint(20, 60))) for tongue in tongues * 100]
+    texts = [" ".join(rng.choice(tongue) for _ in range(rng.randint(40, 160))) for tongue in tongues * 150]
     texts += [None, "", "never seen WORDS", "XA xa"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, score int")
     rows = {r.doc_id: r for r in score_documents(
-        docs, F.col("doc_id") % 5 == 0, Shape(4, 8, 4), Training(20_000, 1, 12, 0.05)).collect()}
+        docs, F.col("doc_id") % 5 == 0, Shape(8, 8, 4), Training(60_000, 1, 10, 0.05)).collect()}
     assert len(rows) == len(texts)
     tokens = {i: [*(t or "").lower().split(), "<end>"] for i, t in enumerate(texts)}
     counts = Counter(w for i, t in tokens.items() if i % 5 for w in t)
