@@ -264,10 +264,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     rest = (shared.join(groups.select(F.col("id").alias("b"), "component"), "b", "left")
             .join(groups.select(F.col("id").alias("a"), F.col("component").alias("leading")), "a", "left")
             .withColumns({"component": F.coalesce("component", "b"), "leading": F.coalesce("leading", "a")}))
-    rest = rest.where("a != b").select("gram", "b", "n_b", "at_b", "component")
-    mixed = (rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("gram"))
-    rest = materialize(rest.join(mixed, "gram").distinct()
+    rest = rest.where("a != b").select("gram", "b", "n_b", "at_b", "component").distinct()
+    # n-grams with the same documents would give the same pairs, and one of them is enough
+    mixed = (rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("b")).alias("members"))
+             .where("low < high").groupBy("rows", "members", "low", "high").agg(F.min("gram").alias("gram")).select("gram"))
+    rest = materialize(rest.join(mixed, "gram")
                        .join(classes.select(F.col("cls").alias("b"), _folded().alias("maps")), "b")
                        .select("*", *(F.col(f"maps.{m}").alias(f"{m}_b") for m in _MAPS)).drop("maps"), "rest")
     left = rest.select("gram", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("at_b").alias("at_a"),

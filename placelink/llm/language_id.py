@@ -77,9 +77,8 @@ def fit_trigrams(labelled: DataFrame, text: str = "text", language: str = "lang"
 def text_shares(model: TrigramModel, texts: list[str]) -> np.ndarray:
     """Log likelihood of each text by language, tempered to at most ``TEXT_WEIGHT`` trigrams; zeros without letters."""
     found = np.zeros((len(texts), len(model.languages)))
-    encoded = [t.lower().encode("utf-8", "replace") for t in texts]
-    for a, b in slabs(encoded):
-        grams, starts = _trigrams(encoded[a:b])
+    for a, b in slabs(texts):
+        grams, starts = _trigrams([t.lower().encode("utf-8", "replace") for t in texts[a:b]])
         sums = np.add.reduceat(model.logs[grams], starts[:-1], axis=0)
         sizes = np.diff(starts)[:, None]
         found[a:b] = sums * np.minimum(1, TEXT_WEIGHT / sizes)

@@ -74,12 +74,12 @@ def compression(data: bytes, bands: CompressionBands, packer: zstandard.ZstdComp
 def measure(texts: list[str], bands: CompressionBands) -> list[tuple]:
     """One row of measures for each text."""
     packer = zstandard.ZstdCompressor(level=bands.level)
-    encoded = [t.encode("utf-8", "replace") for t in texts]
     rows = []
-    for a, b in slabs(encoded):
-        hashes, bounds, _ = word_hashes(encoded[a:b])
-        for i in range(a, b):
-            text, data, words = texts[i], encoded[i], hashes[bounds[i - a]:bounds[i - a + 1]]
+    for a, b in slabs(texts):
+        encoded = [t.encode("utf-8", "replace") for t in texts[a:b]]
+        hashes, bounds, _ = word_hashes(encoded)
+        for i, (text, data) in enumerate(zip(texts[a:b], encoded, strict=True)):
+            words = hashes[bounds[i]:bounds[i + 1]]
             lines = [x for x in data.split(b"\n") if x.strip()]
             rows.append((len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
                          len(lines) - len(set(lines)), repeated_words(words), *compression(data, bands, packer)))

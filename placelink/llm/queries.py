@@ -16,6 +16,7 @@ from placelink.llm.packing import pack_documents
 from placelink.llm.quality import score_quality
 from placelink.llm.sharding import assign_shards
 from placelink.llm.tokens import encoder
+from placelink.llm.vector_graph import near_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation, rendered turn by turn for each of its speakers as the assistant."""
     return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings whose cosine is at least 0.95."""
+    return near_vectors(_table(spark, folder, "embeddings"))

@@ -21,10 +21,10 @@ _SHIFT = np.uint64(29)
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
 #: Texts are handled together up to about this many bytes; a longer text is handled alone, whole.
-SLAB_BYTES = 2_000_000
+SLAB_BYTES = 1_000_000
 
 
-def slabs(texts: list[bytes], size: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
+def slabs(texts: list[bytes] | list[str], size: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
     """(from, to) ranges of texts that hold about ``size`` bytes together."""
     start, held = 0, 0
     for i, text in enumerate(texts):
