@@ -35,7 +35,6 @@ from placelink.plans.storage import materialize, shared_dir
 FREQUENT = 50_000
 #: Size of the bitmap that picks the texts to compare.
 BITMAP_BITS = 1 << 25
-_MAPS = [f"map{k}" for k in range(4)]
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -77,7 +76,7 @@ class _Often:
     def add(self, grams: np.ndarray) -> None:
         self.held.append(grams)
         self.size += len(grams)
-        if self.size > 1_500_000:
+        if self.size > 1_000_000:
             self.fold()
 
     def fold(self) -> None:
@@ -159,19 +158,25 @@ def _may_link(percent: int) -> Column:
 
 
 def _differ_little(percent: int) -> Column:
-    """Maps of similar sets, folded to 256 bits, differ in at most as many bits as the sets in n-grams."""
-    bits = sum((F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(f"{m}_b"))) for m in _MAPS), F.lit(0))
-    return bits * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
+    """Parity maps of similar sets differ in at most as many bits as the sets in n-grams; the longer map is folded."""
+    def bits(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
 
+    size_a, size_b = F.size("map_a"), F.size("map_b")
+    found = (F.when(size_a == size_b, bits("map_a", "map_b")).when(size_a == 2 * size_b, bits("half_a", "map_b"))
+             .when(size_b == 2 * size_a, bits("map_a", "half_b")).otherwise(0))
+    return found * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
 
-def _folded() -> Column:
-    """The parity map folded to four 64-bit words."""
-    @F.pandas_udf(", ".join(f"{m} long" for m in _MAPS))
-    def fold(maps: pd.Series) -> pd.DataFrame:
-        rows = [np.bitwise_xor.reduce(np.frombuffer(m, np.int64).reshape(-1, 4), axis=0) for m in maps]
-        return pd.DataFrame(np.array(rows, np.int64).reshape(-1, 4), columns=_MAPS)
 
-    return fold("bits")
+def _words_of_maps() -> Column:
+    """The parity map as 64-bit words, and folded to half its length."""
+    @F.pandas_udf("map array<long>, half array<long>")
+    def words(maps: pd.Series) -> pd.DataFrame:
+        whole = [np.frombuffer(m, np.int64) for m in maps]
+        half = [np.bitwise_xor.reduce(m.reshape(2, -1), axis=0) for m in whole]
+        return pd.DataFrame({"map": whole, "half": half})
+
+    return words("bits")
 
 
 def _only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -270,10 +275,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
                                       F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("b")).alias("members"))
              .where("low < high").groupBy("rows", "members", "low", "high").agg(F.min("gram").alias("gram")).select("gram"))
     rest = materialize(rest.join(mixed, "gram")
-                       .join(classes.select(F.col("cls").alias("b"), _folded().alias("maps")), "b")
-                       .select("*", *(F.col(f"maps.{m}").alias(f"{m}_b") for m in _MAPS)).drop("maps"), "rest")
+                       .join(classes.select(F.col("cls").alias("b"), _words_of_maps().alias("maps")), "b")
+                       .select("*", F.col("maps.map").alias("map_b"), F.col("maps.half").alias("half_b")).drop("maps"), "rest")
     left = rest.select("gram", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("at_b").alias("at_a"),
-                       F.col("component").alias("other"), *(F.col(f"{m}_b").alias(f"{m}_a") for m in _MAPS))
+                       F.col("component").alias("other"), F.col("map_b").alias("map_a"), F.col("half_b").alias("half_a"))
     apart = left.join(rest, (left["gram"] == rest["gram"]) & (F.col("a") < F.col("b")) & (
         F.col("other") != F.col("component")) & _may_link(percent) & _differ_little(percent)).select("a", "b")
     more = _verified(apart, classes, texts, words, percent)

@@ -41,6 +41,7 @@ def portions(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()  # workers live on after their task
 
 
 def most_frequent(counts: DataFrame, most: int) -> Column:
