@@ -10,10 +10,10 @@ listing by nature and take their own, smaller path.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,15 +79,6 @@ def filter_listings(canonical: DataFrame, rules: DataFrame, fold_case: bool) ->
     return flagged.where(F.col("_kept") & ~F.col("is_closed")).drop("_kept")
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Persist a frame that several branches of a plan read.
-
-    Blocks spill to local disk when memory is short; a lost block is rebuilt
-    from lineage. Equal plans share one cache entry across jobs.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 class Resolution:
     """Lazily built frames of one resolution run over one set of tables."""
 
@@ -95,9 +86,9 @@ class Resolution:
                  stage_dir: str | None = None):
         """``filtered`` may pass already-filtered (for example written) listings.
 
-        Frames that later steps read several times are staged: persisted by
-        default, or, given a ``stage_dir`` in a shared folder, written there
-        and read back, which also cuts their lineage (long runs).
+        Frames that later steps read several times are staged: written once to
+        ``stage_dir``, by default a fresh folder of the shared one, and read
+        back. So every run sees its inputs as they are now, and lineage is cut.
         """
         self.t = tables
         self.cfg = cfg
@@ -110,9 +101,9 @@ class Resolution:
         self.__dict__[name] = df
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialize a frame once: written and read back, or persisted."""
+        """Write a frame once and read it back."""
         if self.stage_dir is None:
-            return keep(df)
+            self.stage_dir = f"{storage.shared_dir(df.sparkSession)}/placelink-stages/{uuid.uuid4().hex}"
         return storage.cut_lineage(df.sparkSession, df, f"{self.stage_dir}/{name}")
 
     # ---- listings -------------------------------------------------------

@@ -1,14 +1,13 @@
 """Business-type include/exclude lists and the type filter.
 
-The lists are a vocabulary of business types (a few hundred lines). When the
-cleaned lists are small they are inlined into the plan as literal arrays, so
-the type filter is a map-only predicate; past ``max_literal_types`` entries
-the filter becomes a join of exploded listing types against the lists.
+The lists are read afresh for every job and stay distributed: the filter joins
+each listing's types with them, whatever their size. Spark broadcasts the lists
+by itself while they are small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions import text
@@ -39,88 +38,27 @@ class EmptyTypeListError(ValueError):
     """Raised when the include or exclude list has no entry after cleaning."""
 
 
-# Lists already read in this session, keyed by the rule files' paths, sizes
-# and modification times, so that jobs over the same files read them once.
-_LISTS: dict[tuple, tuple[list[str], list[str]]] = {}
-
-
-def _files_key(rules: DataFrame) -> tuple | None:
-    """Identity of the files behind a file-based rule table, else None."""
-    files = rules.inputFiles()
-    if not files:
-        return None
-    jvm = rules.sparkSession.sparkContext._jvm
-    conf = rules.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    key = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        key.append((f, st.getLen(), st.getModificationTime()))
-    return tuple(key)
-
-
-def type_lists(rules: DataFrame, fold_case: bool, max_literal_types: int = 20_000):
-    """Cleaned (include, exclude) lists on the driver, or None when too large.
-
-    At most ``max_literal_types + 1`` rows reach the driver; beyond that
-    the lists stay distributed and the filter joins against them.
-    """
+def type_lists(rules: DataFrame, fold_case: bool) -> DataFrame:
+    """The cleaned lists, in lower case if asked; raises when one of them is empty."""
     clean = scan_type_rules(rules)
     if fold_case:
         clean = clean.select("rule", F.lower("business_type").alias("business_type")).distinct()
-    key = _files_key(rules)
-    memo_key = (key, fold_case, max_literal_types) if key else None
-    if memo_key in _LISTS:
-        return clean, _LISTS[memo_key]
-    rows = clean.limit(max_literal_types + 1).collect()
-    if len(rows) > max_literal_types:
-        counts = {r["rule"]: r["count"] for r in clean.groupBy("rule").count().collect()}
-        if counts.get(INCLUDE, 0) == 0 or counts.get(EXCLUDE, 0) == 0:
-            raise EmptyTypeListError(f"type lists must both be non-empty, got {counts}")
-        return clean, None
-    lists = {INCLUDE: [], EXCLUDE: []}
-    for r in rows:
-        if r["rule"] in lists:
-            lists[r["rule"]].append(r["business_type"])
-    if not lists[INCLUDE] or not lists[EXCLUDE]:
-        raise EmptyTypeListError(
-            f"type lists must both be non-empty, got {len(lists[INCLUDE])} include "
-            f"and {len(lists[EXCLUDE])} exclude entries")
-    result = (sorted(lists[INCLUDE]), sorted(lists[EXCLUDE]))
-    if memo_key is not None:
-        _LISTS[memo_key] = result
-    return clean, result
-
-
-def kept_predicate(types: Column, include: list[str], exclude: list[str]) -> Column:
-    """True unless the types meet the exclude list and miss the include list."""
-    inc = F.array(*[F.lit(t) for t in include]) if include else F.array().cast("array<string>")
-    exc = F.array(*[F.lit(t) for t in exclude]) if exclude else F.array().cast("array<string>")
-    hits_exc = F.coalesce(F.arrays_overlap(types, exc), F.lit(False))
-    hits_inc = F.coalesce(F.arrays_overlap(types, inc), F.lit(False))
-    return ~(hits_exc & ~hits_inc)
-
-
-def _kept_by_join(canonical: DataFrame, clean: DataFrame, name: str) -> DataFrame:
+    counts = {r["rule"]: r["count"] for r in clean.groupBy("rule").count().collect()}
+    if not counts.get(INCLUDE) or not counts.get(EXCLUDE):
+        raise EmptyTypeListError(f"type lists must both be non-empty, got {counts}")
+    return clean
+
+
+def with_type_flag(canonical: DataFrame, rules: DataFrame, fold_case: bool, name: str = "kept") -> DataFrame:
+    """The canonical rows plus a boolean column ``name``: false where a listing's
+    types meet the exclude list and miss the include list."""
     types = text.collect_types(F.col("main_type"), F.col("all_types"))
-    exploded = canonical.select("listing_id", F.explode_outer(types).alias("business_type"))
-    flags = (exploded.join(clean, "business_type", "left")
-             .groupBy("listing_id")
-             .agg(F.max(F.col("rule") == INCLUDE).alias("inc"),
-                  F.max(F.col("rule") == EXCLUDE).alias("exc")))
-    return flags.select("listing_id", (~(F.coalesce("exc", F.lit(False))
-                                          & ~F.coalesce("inc", F.lit(False)))).alias(name))
-
-
-def with_type_flag(canonical: DataFrame, rules: DataFrame, fold_case: bool,
-                   name: str = "kept", max_literal_types: int = 20_000) -> DataFrame:
-    """The canonical rows plus a boolean column ``name`` saying whether the type
-    filter keeps the listing (map-only when the lists are small)."""
-    clean, lists = type_lists(rules, fold_case, max_literal_types)
-    if lists is not None:
-        types = text.collect_types(F.col("main_type"), F.col("all_types"))
-        return canonical.withColumn(name, kept_predicate(types, *lists))
-    return canonical.join(_kept_by_join(canonical, clean, name), "listing_id")
+    met = (canonical.select("listing_id", F.explode(types).alias("business_type"))
+           .join(type_lists(rules, fold_case), "business_type").groupBy("listing_id")
+           .agg(F.max(F.col("rule") == INCLUDE).alias("_included"), F.max(F.col("rule") == EXCLUDE).alias("_excluded")))
+    return (canonical.join(met, "listing_id", "left")
+            .withColumn(name, F.coalesce(F.col("_included") | ~F.col("_excluded"), F.lit(True)))
+            .drop("_included", "_excluded"))
 
 
 def filter_business_type(canonical: DataFrame, rules: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placelink.functions import payloads
+from placelink.operators import clusters
 from placelink.plans import queries as q
 from placelink.plans import storage
 from placelink.plans.resolution import Resolution, read_tables
@@ -74,11 +75,15 @@ def test_filters_match_brute_force(spark, odd):
     assert every == {r["listing_id"] for r in brute.canonical(brute.scan(odd))}
 
 
-def test_type_filter_join_path_equals_literal_path(spark, small):
+def test_type_filter_equals_plain_python(spark, small):
     res = Resolution(read_tables(spark, small))
-    a = tr.with_type_flag(res.canonical, res.t.type_rules, False, "k").select("listing_id", "k")
-    b = tr.with_type_flag(res.canonical, res.t.type_rules, False, "k", max_literal_types=3).select("listing_id", "k")
-    assert sorted(a.collect()) == sorted(b.collect())
+    include, exclude = brute.type_lists(small, False)
+    flags = {r.listing_id: r.k for r in tr.with_type_flag(res.canonical, res.t.type_rules, False, "k").collect()}
+    listings = brute.canonical(brute.scan(small))
+    assert len(flags) == len(listings)
+    for row in listings:
+        types = {t.lower() for t in [row["main_type"], *row["all_types"]] if t}
+        assert flags[row["listing_id"]] == (bool(types & include) or not types & exclude)
 
 
 def test_empty_type_list_fails(spark):
@@ -487,3 +492,34 @@ def test_response_error_summary_matches_python(spark, odd):
         else:
             exp[(r.kind, "document" if payloads.detail_response(text_) else "no_document")] += 1
     assert got == dict(exp)
+
+
+def test_changed_inputs_give_new_answers_in_one_session(spark, data_dir, scratch):
+    def copy(share):
+        for name in ("listings_raw", "registry", "registry_details", "type_rules"):
+            rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+            rows = rows.where(f"listing_id % {share} = 0") if name == "listings_raw" else rows
+            rows.write.mode("overwrite").parquet(f"{scratch}/{name}.parquet")
+
+    copy(1)
+    whole = {r.listing_id for r in q.best_match(spark, scratch).select("listing_id").collect()}
+    copy(2)
+    assert {r.listing_id for r in q.best_match(spark, scratch).select("listing_id").collect()} == {
+        i for i in whole if i % 2 == 0}
+
+
+def test_a_long_chain_is_one_cluster(spark, scratch):
+    records = spark.range(1000).withColumnRenamed("id", "record")
+    edges = spark.range(999).selectExpr("id src", "id + 1 dst")
+    found = clusters.connected_components(records, "record", edges, scratch)
+    assert found.select("cluster_id", "cluster_size").distinct().collect() == [(0, 1000)]
+
+
+def test_replies_with_broken_emoji_and_deep_nesting_are_read_safely():
+    # invented replies, deliberately broken
+    assert payloads.parse_reply('{"matches": ["Sol \\ud83d", null, "Mar"]}') == (True, ["Sol ?", "None", "Mar"])
+    assert payloads.parse_reply("```json\n{'matches': ('a',)}\n```") == (False, [])
+    assert payloads.parse_reply("```\n{'matches': ['a', 'a',]}\n```") == (True, ["a", "a"])
+    assert payloads.parse_reply("[" * 100_000) == (False, [])
+    body = base64.b64encode(b"[" * 100_000 + b"]" * 100_000).decode()
+    assert payloads.decode_body(body) == (None, "bad_json")
