@@ -32,6 +32,19 @@ def entity_listing_counts(res: Resolution) -> DataFrame:
         F.count_distinct("city").alias("cities"))
 
 
+def entity_listing_overlap(res: Resolution) -> DataFrame:
+    """Listings whose best entity also has listings in another city, weak matches included."""
+    best = res.best.where(F.col("entity_key").isNotNull()).select(
+        "listing_id", "entity_key", "legal_name", "confidence_score", "is_accepted")
+    rows = res.filtered.select("listing_id", "name", "city").join(best, "listing_id")
+    shared = rows.groupBy("entity_key").agg(
+        F.count(F.lit(1)).alias("entity_listings"),
+        F.count_distinct(F.when(F.col("city") != "", F.lower("city"))).alias("entity_cities")).where("entity_cities > 1")
+    return rows.join(shared, "entity_key").select(
+        "listing_id", "name", "city", "entity_key", "legal_name", "confidence_score", "is_accepted",
+        "entity_listings", "entity_cities")
+
+
 def match_tier_by_city(res: Resolution) -> DataFrame:
     return (with_city(res, res.best).groupBy("city", "match_type")
             .agg(F.count(F.lit(1)).alias("listings")))

@@ -111,6 +111,13 @@ def reject_reasons_summary(spark, folder):
     return lst.reject_reasons_summary(_res(spark, folder).scanned)
 
 
+def rejected_listing_samples(spark, folder):
+    """The quarantined raw rows, once under each column that failed."""
+    rejected = lst.with_reject_reasons(_res(spark, folder).scanned).where(F.size("reject_reasons") > 0)
+    return storage.materialize(rejected, "quarantine").select(
+        F.explode("reject_reasons").alias("reject_reason"), "listing_id", *lst.EXPORT_COLUMNS)
+
+
 def listings_filter_snapshot(spark, folder, run_id="listings_filter_snapshot", base=None):
     """Filtered listings; writes the snapshot of them."""
     res = _res(spark, folder)
@@ -423,6 +430,10 @@ def entity_listing_counts(spark, folder):
     return an.entity_listing_counts(_res(spark, folder))
 
 
+def entity_listing_overlap(spark, folder):
+    return an.entity_listing_overlap(_res(spark, folder))
+
+
 def match_tier_by_city(spark, folder):
     return an.match_tier_by_city(_res(spark, folder))
 

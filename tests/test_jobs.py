@@ -523,3 +523,16 @@ def test_replies_with_broken_emoji_and_deep_nesting_are_read_safely():
     assert payloads.parse_reply("[" * 100_000) == (False, [])
     body = base64.b64encode(b"[" * 100_000 + b"]" * 100_000).decode()
     assert payloads.decode_body(body) == (None, "bad_json")
+
+
+def test_overlap_and_quarantine_match_plain_python(spark, small):
+    listings = {r["listing_id"]: r for r in brute.filtered(small)}
+    owned = defaultdict(list)
+    for i, results in brute.resolve(small).items():
+        if results[0]["entity_key"] is not None:
+            owned[results[0]["entity_key"]].append(i)
+    cities = {k: {listings[i]["city"].lower() for i in own} - {""} for k, own in owned.items()}
+    found = {r.listing_id: (r.entity_key, r.entity_listings, r.entity_cities) for r in q.entity_listing_overlap(spark, small).collect()}
+    assert found == {i: (k, len(own), len(cities[k])) for k, own in owned.items() if len(cities[k]) > 1 for i in own}
+    rejected = sorted((c, r["listing_id"]) for r in brute.scan(small) for c in brute.reasons(r))
+    assert sorted((r.reject_reason, r.listing_id) for r in q.rejected_listing_samples(spark, small).collect()) == rejected
