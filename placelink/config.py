@@ -34,9 +34,8 @@ class MatchConfig:
     link_prefix: str = "https://rcp.estado.pr.gov/en/entity-information?c="
     # a run fails when more than this share of listings has no result
     error_budget: float = 0.05
-    # a normalized listing name with more listings than this is joined salted
+    # a normalized name with more listings than this is joined in pieces of about this size
     hot_name_rows: int = 50_000
-    salt_buckets: int = 64
 
 
 DEFAULT = MatchConfig()

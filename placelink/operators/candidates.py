@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from placelink.config import MatchConfig
 from placelink.functions import text
 from placelink.functions.similarity import token_sort_ratio
+from placelink.plans.storage import materialize
 
 REGISTRY_RECORD_COLUMNS = [
     "businessEntityId", "registrationNumber", "registrationIndex", "corpName",
@@ -60,10 +61,11 @@ def name_candidates(names: DataFrame, active: DataFrame, cfg: MatchConfig) -> Da
     pair so that the shortlist needs no join back to the registry.
     """
     reg_tokens = registry_tokens(active)
-    # Token counts aggregate partially before their shuffle; the semi join
-    # then streams each token's rows (adaptive execution splits a hot token).
-    kept = (reg_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-            .where(F.col("df") <= cfg.max_token_df).select("token"))
+    # The counts aggregate partially before their shuffle. They are written, since
+    # Spark splits the rows of a hot token only in a join that reads both sides
+    # from a shuffle of its own, not from an aggregate.
+    kept = materialize(reg_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+                       .where(F.col("df") <= cfg.max_token_df).select("token"), "blocking-tokens")
     reg_kept = reg_tokens.join(kept, "token", "left_semi")
     name_tok = names.select("norm_name", F.explode(text.name_tokens(F.col("norm_name"))).alias("token"))
     token_pairs = (name_tok.join(reg_kept, "token")

@@ -2,13 +2,14 @@
 
 Listings are joined back to results computed once per normalized name. A
 chain name can hold a tenth or more of all listings, so a plain shuffle join
-would send all of them to one task. Names with more than ``hot_rows``
-listings are salted: their listings spread over ``buckets`` salt values by a
-hash of ``listing_id``, and their (few) name-level rows are copied once per
-salt. Every other name keeps salt 0 and joins as usual.
-
-The hot-name set is broadcast. Its size is bounded by construction: at most
-``listings / hot_rows`` names can exceed the threshold.
+would send all of them to one task. A name with more than ``piece_rows``
+listings is cut into pieces of about that size by a hash of ``listing_id``, and
+its (few) name-level rows are copied once per piece. Every other name is one
+piece and joins as usual.
+
+The set of cut names is broadcast. It holds the ``MOST_HOT`` largest names at
+most; any other name has less than one part in ``MOST_HOT`` of all listings,
+which no task notices.
 """
 
 from __future__ import annotations
@@ -17,27 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+MOST_HOT = 10_000
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int) -> DataFrame:
-    """Keys whose row count exceeds ``hot_rows``."""
-    return counts.where(F.col(count_col) > hot_rows).select(key, F.lit(True).alias("_hot"))
+def hot_keys(counts: DataFrame, key: str, count_col: str, piece_rows: int) -> DataFrame:
+    """The largest keys with more than ``piece_rows`` rows, and their number of pieces."""
+    return (counts.where(F.col(count_col) > piece_rows).orderBy(F.desc(count_col), key).limit(MOST_HOT)
+            .select(key, F.ceil(F.col(count_col) / piece_rows).cast("int").alias("_pieces")))
 
 
 def salted_fanout_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
-                       spread_by: str, buckets: int, how: str = "inner") -> DataFrame:
+                       spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``big`` (many rows per key) to ``small`` (few rows per key) on ``key``.
 
-    ``hot`` lists the keys to salt (from ``hot_keys``); ``spread_by`` is a
-    column of ``big`` that spreads a hot key's rows over the salt buckets.
+    ``hot`` lists the keys to cut (from ``hot_keys``); ``spread_by`` is a
+    column of ``big`` that spreads a hot key's rows over its pieces.
     """
-    hot_b = F.broadcast(hot)
-    big_s = (big.join(hot_b, key, "left")
-             .withColumn(SALT, F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop("_hot"))
-    small_s = (small.join(hot_b, key, "left")
-               .withColumn(SALT, F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    big_s = (big.join(F.broadcast(hot), key, "left")
+             .withColumn(SALT, F.pmod(F.xxhash64(F.col(spread_by)), pieces).cast("int")).drop("_pieces"))
+    small_s = (small.join(F.broadcast(hot), key, "left")
+               .withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces"))
     return big_s.join(small_s, [key, SALT], how)

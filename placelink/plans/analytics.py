@@ -115,7 +115,8 @@ def distinct_places_per_city_approx(res: Resolution) -> DataFrame:
 
 
 def token_document_frequency_approx(registry: DataFrame, max_token_df: int) -> DataFrame:
+    """Active rows carrying each token. A count per token costs less than a sketch
+    per token, so the estimate is the exact number."""
     tokens = cand.registry_tokens(cand.active_registry(registry))
-    est = F.theta_sketch_estimate(F.theta_sketch_agg("entity_key", THETA_LG_K)).cast("bigint")
-    return (tokens.groupBy("token").agg(est.alias("rows_estimate"))
+    return (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows_estimate"))
             .withColumn("discarded", F.col("rows_estimate") > max_token_df))

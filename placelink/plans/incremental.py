@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from placelink.config import DEFAULT, MatchConfig
 from placelink.operators import candidates as cand
 from placelink.operators import scoring as sc
+from placelink.functions import text
+from placelink.plans import history as hist
 from placelink.plans import storage
 from placelink.plans.resolution import Resolution, Tables
 from placelink.sources import responses as resp
@@ -22,6 +24,49 @@ def upsert_best_matches(table: storage.VersionedTable, best: DataFrame) -> DataF
     return table.merge(best.select(*sc.BEST_COLUMNS), ["listing_id"])
 
 
+def affected_names(names: DataFrame, before: DataFrame, after: DataFrame, moved: DataFrame,
+                   cfg: MatchConfig) -> DataFrame:
+    """The names whose candidates can differ between two states of the registry.
+
+    ``before`` and ``after`` hold the active rows of each state, ``moved`` the
+    entities that differ. A name is affected if it shares a token with one of
+    these, unless the token is too common for blocking in both states, or if it
+    is made of the same words.
+    """
+    rows = storage.materialize(before.join(moved, "entity_key", "left_semi").unionByName(
+        after.join(moved, "entity_key", "left_semi")).select("entity_key", "corpName", "norm_corp"), "moved-rows")
+
+    def usable(state: DataFrame) -> DataFrame:
+        return (cand.registry_tokens(state).join(tokens, "token", "left_semi").groupBy("token")
+                .agg(F.count(F.lit(1)).alias("df")).where(F.col("df") <= cfg.max_token_df).select("token"))
+
+    tokens = storage.materialize(cand.registry_tokens(rows).select("token").distinct(), "moved-tokens")
+    by_token = (names.select("norm_name", F.explode(text.name_tokens(F.col("norm_name"))).alias("token"))
+                .join(usable(before).unionByName(usable(after)), "token", "left_semi").select("norm_name"))
+    words = rows.select(text.sort_tokens(F.col("norm_corp")).alias("words"))
+    by_words = (names.select("norm_name", text.sort_tokens(F.col("norm_name")).alias("words"))
+                .join(words, "words", "left_semi").select("norm_name"))
+    return storage.materialize(by_token.unionByName(by_words).distinct(), "affected-names")
+
+
+def refresh_best_matches(table: storage.VersionedTable, tables: Tables, cfg: MatchConfig = DEFAULT) -> DataFrame:
+    """Bring a table of best matches over ``registry`` up to date with ``registry_updates``.
+
+    Only listings whose name an update can affect are matched again. Their rows
+    are replaced in one new version of the table.
+    """
+    latest = hist.latest_updates(tables.registry_updates)
+    fields = cand.REGISTRY_RECORD_COLUMNS
+    old = tables.registry.select("entity_key", F.struct(*fields).alias("old"))
+    moved = storage.materialize(latest.join(old, "entity_key", "left").where(~F.struct(*fields).eqNullSafe(F.col("old")))
+                                .select("entity_key"), "moved")
+    before = Resolution(tables, cfg)
+    after = Resolution(hist.with_registry(tables, hist.updated_registry(tables.registry, tables.registry_updates)), cfg)
+    names = affected_names(before.names.select("norm_name"), before.active, after.active, moved, cfg)
+    after.pin("keys", storage.materialize(before.keys.join(names, "norm_name", "left_semi"), "affected-listings"))
+    return upsert_best_matches(table, after.best)
+
+
 def registry_start(registry: DataFrame) -> DataFrame:
     """Registry rows by registrationIndex: the row with the largest entity_key."""
     rows = registry.where(F.col("registrationIndex").isNotNull())

@@ -23,9 +23,11 @@ from placelink.operators import scoring as sc
 from placelink.operators import clusters, lsh
 from placelink.operators import pair_model as pm
 from placelink.plans import analytics as an
+from placelink.plans import history as hist
 from placelink.plans import incremental as inc
 from placelink.plans import pipeline as pl
 from placelink.plans import reports as rp
+from placelink.plans import reviews as rev
 from placelink.plans import storage
 from placelink.plans.resolution import Resolution, read_tables
 from placelink.sources import listings as lst
@@ -123,14 +125,13 @@ def listings_filter_snapshot(spark, folder, run_id="listings_filter_snapshot", b
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
     tr.type_lists(res.t.type_rules, fold_case=False)  # fails on an empty list before writing
-    return pl.filter_and_snapshot(spark, res.canonical, res.t.type_rules, out)
+    return pl.filter_and_snapshot(res.canonical, res.t.type_rules, out)
 
 
 def listings_snapshot(spark, folder, run_id="listings_snapshot", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    pl.write_snapshot(res.filtered, out)
-    return spark.read.parquet(f"{out}/snapshot")
+    return pl.write_snapshot(res.filtered, out)
 
 
 def export_format(spark, folder):
@@ -326,35 +327,31 @@ def _run_best(res: Resolution) -> DataFrame:
 def validation_export(spark, folder, run_id="validation_export", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    pl.write_validations(spark, _run_best(res), res.filtered, out)
-    return spark.read.parquet(f"{out}/_validations_all")
+    return pl.write_export(rp.validations(_run_best(res), res.filtered, res.cfg), out, "validations", skip_empty=True)
 
 
 def validated_export(spark, folder, run_id="validated_export", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    return pl.write_validations(spark, _run_best(res), res.filtered, out)
+    return pl.write_export(_validated(res), out, "validated", skip_empty=True)
 
 
 def matched_export(spark, folder, run_id="matched_export", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    storage.write(rp.matched(_run_best(res), res.filtered), f"{out}/matched")
-    return spark.read.parquet(f"{out}/matched")
+    return pl.write_export(rp.matched(_run_best(res), res.filtered), out, "matched")
 
 
 def unmatched_export(spark, folder, run_id="unmatched_export", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    storage.write(rp.unmatched(_run_best(res), res.filtered), f"{out}/unmatched")
-    return spark.read.parquet(f"{out}/unmatched")
+    return pl.write_export(rp.unmatched(_run_best(res), res.filtered), out, "unmatched")
 
 
 def output_bundle(spark, folder, run_id="output_bundle", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    best = storage.cut_lineage(spark, _run_best(res), f"{out}/_best")
-    return pl.write_bundle(spark, best, res.filtered, out)
+    return pl.write_bundle(storage.materialize(_run_best(res), "best"), res.filtered, out)
 
 
 def _validated(res: Resolution) -> DataFrame:
@@ -374,13 +371,23 @@ def report_join(spark, folder):
 def final_report(spark, folder, run_id="final_report", base=None):
     res = _res(spark, folder)
     out = storage.run_dir(spark, run_id, base)
-    report, _ = pl.write_report(spark, res.filtered, _validated(res), out)
+    report, _ = pl.write_report(res.filtered, _validated(res), out)
     return report
 
 
 def report_preview(spark, folder):
-    res = _res(spark, folder)
-    return rp.final_report(res.filtered, _validated(res), res.cfg).orderBy("listing_id").limit(3)
+    """The first three report rows. Only listings that share a Google ID or a name
+    with the three can supply their matches, so only those are matched."""
+    tables = read_tables(spark, folder)
+    filtered = storage.materialize(_res(spark, folder).filtered, "filtered")
+    first = storage.materialize(filtered.orderBy("listing_id").limit(3), "first")
+    wanted = rp.lookup_key(first)
+    ids = wanted.where("key_type = 'google_id'").select(F.col("key_value").alias("google_id"))
+    names = wanted.where("key_type = 'name'").select(F.col("key_value").alias("name"))
+    suppliers = storage.materialize(filtered.join(ids, "google_id", "left_semi").unionByName(
+        filtered.join(names, "name", "left_semi")).distinct(), "suppliers")
+    res = Resolution(tables, filtered=suppliers)
+    return rp.final_report(first, _validated(res), res.cfg)
 
 
 def report_stats(spark, folder):
@@ -407,17 +414,17 @@ def registry_search_ingest(spark, folder, run_id="registry_search_ingest", base=
     """Search hits of the counted replies; writes hits and the quarantine."""
     responses = _table(spark, folder, "responses")
     out = storage.run_dir(spark, run_id, base)
-    decoded = resp.decode(responses.where(F.col("kind") == resp.SEARCH))
+    decoded = storage.materialize(resp.decode(responses.where(F.col("kind") == resp.SEARCH)), "decoded")
     storage.write(resp.quarantine(decoded), f"{out}/quarantine")
-    return storage.cut_lineage(spark, resp.search_hits(responses), f"{out}/hits")
+    return storage.cut_lineage(spark, resp.decoded_hits(decoded), f"{out}/hits")
 
 
 def registry_detail_ingest(spark, folder, run_id="registry_detail_ingest", base=None):
     responses = _table(spark, folder, "responses")
     out = storage.run_dir(spark, run_id, base)
-    decoded = resp.decode(responses.where(F.col("kind") == resp.DETAIL))
+    decoded = storage.materialize(resp.decode(responses.where(F.col("kind") == resp.DETAIL)), "decoded")
     storage.write(resp.quarantine(decoded), f"{out}/quarantine")
-    return storage.cut_lineage(spark, resp.detail_rows(responses), f"{out}/details")
+    return storage.cut_lineage(spark, resp.detail_rows(decoded), f"{out}/details")
 
 
 def response_error_summary(spark, folder):
@@ -543,15 +550,16 @@ def learned_rerank_finalists(spark, folder):
 
 # ---- keyed upserts and restartable runs --------------------------------------
 
-def _work(spark, base, name):
-    return f"{base or storage.shared_dir(spark) + '/placelink-work'}/{name}-{uuid.uuid4().hex}"
+def _work(spark, base, name, run_id):
+    """The folder of a restartable job: the same for the same ``run_id``, else a new one."""
+    return f"{base or storage.shared_dir(spark) + '/placelink-work'}/{name}-{run_id or uuid.uuid4().hex}"
 
 
-def match_results_upsert(spark, folder, base=None):
+def match_results_upsert(spark, folder, base=None, run_id=None):
     """Two merges of best matches into a standing table keyed by listing_id:
     listings scraped before April 2026 first, then all of them."""
     res = _res(spark, folder)
-    table = storage.VersionedTable(spark, _work(spark, base, "match_results"))
+    table = storage.VersionedTable(spark, _work(spark, base, "match_results", run_id))
     best = res.best
     scraped = res.t.listings_raw.select("listing_id", "scraped_at")
     cutoff = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -560,40 +568,69 @@ def match_results_upsert(spark, folder, base=None):
     return inc.upsert_best_matches(table, best)
 
 
-def registry_upsert(spark, folder, base=None):
+def registry_upsert(spark, folder, base=None, run_id=None):
     reg = _table(spark, folder, "registry")
-    table = storage.VersionedTable(spark, _work(spark, base, "registry"))
-    table.commit(inc.registry_start(reg))
+    table = storage.VersionedTable(spark, _work(spark, base, "registry", run_id))
+    if table.current() is None:
+        table.commit(inc.registry_start(reg))
     hits = inc.search_hits_with_time(_table(spark, folder, "responses"))
     return inc.merge_hits(table, hits)
 
 
-def resolution_resume(spark, folder, base=None, parts=16):
-    return inc.resume_resolution(spark, read_tables(spark, folder), _work(spark, base, "resume"), parts)
+def resolution_resume(spark, folder, base=None, parts=16, run_id=None):
+    """All ranked matches; a call with the ``run_id`` of a stopped one goes on where it stopped."""
+    return inc.resume_resolution(spark, read_tables(spark, folder), _work(spark, base, "resume", run_id), parts)
+
+
+def resolution_refresh(spark, folder, base=None, run_id=None):
+    """A standing table of best matches, brought up to date with the registry updates."""
+    tables = read_tables(spark, folder)
+    table = storage.VersionedTable(spark, _work(spark, base, "best_matches", run_id))
+    if table.current() is None:
+        table.commit(Resolution(tables).best)
+    return inc.refresh_best_matches(table, tables)
+
+
+# ---- registry history and reviews --------------------------------------------
+
+def registry_history(spark, folder):
+    return hist.registry_history(_table(spark, folder, "registry"), _table(spark, folder, "registry_updates"))
+
+
+def resolution_drift(spark, folder):
+    return hist.resolution_drift(read_tables(spark, folder))
+
+
+def match_quality_by_threshold(spark, folder):
+    return rev.match_quality_by_threshold(_res(spark, folder))
+
+
+def resolution_reviewed(spark, folder):
+    return rev.resolution_reviewed(_res(spark, folder))
 
 
 # ---- streams --------------------------------------------------------------
 
-def responses_stream_ingest(spark, folder, base=None):
-    out = _work(spark, base, "search_stream")
+def responses_stream_ingest(spark, folder, base=None, run_id=None):
+    out = _work(spark, base, "search_stream", run_id)
     streams.search_ingest_stream(spark, folder, out)
     return streams.hits_result(spark, out)
 
 
-def response_errors_hourly_stream(spark, folder, base=None):
-    out = _work(spark, base, "hourly_stream")
+def response_errors_hourly_stream(spark, folder, base=None, run_id=None):
+    out = _work(spark, base, "hourly_stream", run_id)
     streams.reply_errors_hourly_stream(spark, folder, out)
     return streams.hourly_result(spark, out)
 
 
-def listing_landing_dedup_stream(spark, folder, base=None):
-    out = _work(spark, base, "landing_stream")
+def listing_landing_dedup_stream(spark, folder, base=None, run_id=None):
+    out = _work(spark, base, "landing_stream", run_id)
     streams.landing_dedup_stream(spark, folder, out)
     return streams.landing_dedup_result(spark, out)
 
 
-def listings_stream_resolution(spark, folder, base=None):
-    out = _work(spark, base, "resolution_stream")
+def listings_stream_resolution(spark, folder, base=None, run_id=None):
+    out = _work(spark, base, "resolution_stream", run_id)
     tables = read_tables(spark, folder)
     streams.resolution_stream(spark, folder, tables, out)
     return streams.resolution_result(spark, out, _res(spark, folder).best)

@@ -1,8 +1,8 @@
 """Export tables built from best matches and filtered listings.
 
-Each function returns a DataFrame in its export's column order; writing is
-left to ``plans.outputs``. Best matches and listings are both keyed by
-``listing_id``, so their join is a one-to-one equi-join.
+Each function returns a DataFrame in its export's column order; ``plans.pipeline``
+writes the files. Best matches and listings are both keyed by ``listing_id``, so
+their join is a one-to-one equi-join.
 """
 
 from __future__ import annotations
@@ -12,33 +12,15 @@ from pyspark.sql import functions as F
 
 from placelink.config import MatchConfig
 from placelink.functions import text
+from placelink.plans.storage import materialize
 
 RESTAURANT_COLUMNS = [
     "restaurant_name", "restaurant_address", "restaurant_city", "restaurant_postal_code",
     "restaurant_coordinates", "restaurant_rating", "restaurant_reviews_count", "restaurant_phone",
     "restaurant_website", "restaurant_main_type", "restaurant_google_id",
 ]
-MATCHED_COLUMNS = ["listing_id", *RESTAURANT_COLUMNS,
-                   "business_legal_name", "business_registration_number",
-                   "business_registration_index", "business_address", "business_status",
-                   "business_resident_agent_name", "business_resident_agent_address",
-                   "match_confidence_score", "match_type", "name_score", "postal_code_match",
-                   "city_match", "match_reason"]
-UNMATCHED_COLUMNS = ["listing_id", *RESTAURANT_COLUMNS,
-                     "match_confidence_score", "match_type", "match_reason",
-                     "best_candidate_legal_name", "best_candidate_registration_number",
-                     "best_candidate_registration_index", "best_candidate_address",
-                     "best_candidate_status", "best_candidate_resident_agent_name",
-                     "best_candidate_resident_agent_address", "name_score", "postal_code_match",
-                     "city_match"]
-VALIDATION_COLUMNS = [
-    "listing_id", "restaurant_name", "business_legal_name", "rapidfuzz_confidence_score",
-    "openai_match_score", "openai_confidence", "openai_recommendation", "openai_reasoning",
-    "openai_raw_response", "final_status", "selected_match_index", "total_candidates_evaluated",
-    "restaurant_google_id", "restaurant_address", "restaurant_city", "restaurant_postal_code",
-    "restaurant_website", "restaurant_phone", "restaurant_rating", "restaurant_reviews_count",
-    "restaurant_main_type", "business_registration_index",
-]
+# Columns of the snapshot and the report, and their headers in the written files.
+# The other files use the column names.
 SNAPSHOT_COLUMNS = [
     ("name", "Name"), ("full_address", "Full address"), ("city", "City"), ("state", "State"),
     ("website", "Website"), ("phone", "Phone"), ("reviews_rating", "Reviews rating"),
@@ -169,7 +151,13 @@ def first_match_per_key(validated_rows: DataFrame) -> DataFrame:
                     "_r.business_registration_index"))
 
 
-def _lookup_key(filtered: DataFrame) -> DataFrame:
+def _written_firsts(validated_rows: DataFrame) -> DataFrame:
+    """The first rows per key, written: Spark splits the listings of a chain's name
+    in a join with a written table, but not in one with an aggregate."""
+    return materialize(first_match_per_key(validated_rows), "first-matches")
+
+
+def lookup_key(filtered: DataFrame) -> DataFrame:
     has_id = F.col("google_id") != ""
     return (filtered.withColumn("key_type", F.when(has_id, F.lit("google_id")).otherwise(F.lit("name")))
             .withColumn("key_value", F.when(has_id, F.col("google_id")).otherwise(F.col("name"))))
@@ -177,15 +165,14 @@ def _lookup_key(filtered: DataFrame) -> DataFrame:
 
 def report_join(filtered: DataFrame, validated_rows: DataFrame) -> DataFrame:
     """Each filtered listing's validated match: by Google ID if it has one, else name."""
-    firsts = first_match_per_key(validated_rows).select(
-        "key_type", "key_value", F.col("listing_id").alias("matched_listing_id"))
-    return (_lookup_key(filtered).join(firsts, ["key_type", "key_value"], "left")
+    firsts = _written_firsts(validated_rows).withColumnRenamed("listing_id", "matched_listing_id")
+    return (lookup_key(filtered).join(firsts, ["key_type", "key_value"], "left")
             .select("listing_id", F.col("key_type").alias("join_key"), "matched_listing_id"))
 
 
 def final_report(filtered: DataFrame, validated_rows: DataFrame, cfg: MatchConfig) -> DataFrame:
-    firsts = first_match_per_key(validated_rows).drop("listing_id")
-    joined = _lookup_key(filtered).join(firsts, ["key_type", "key_value"], "left")
+    firsts = _written_firsts(validated_rows).drop("listing_id")
+    joined = lookup_key(filtered).join(firsts, ["key_type", "key_value"], "left")
     return joined.select(
         "listing_id", F.coalesce("name", F.lit("")).alias("location_name"),
         F.coalesce("address", F.lit("")).alias("address"), F.coalesce("city", F.lit("")).alias("city"),

@@ -30,7 +30,7 @@ from placelink.sources import responses as resp
 from placelink.sources import type_rules as tr
 
 TABLES = ["listings_raw", "type_rules", "registry", "registry_details", "rerank_replies",
-          "responses", "review_labels"]
+          "responses", "review_labels", "registry_updates"]
 
 
 @dataclass
@@ -44,6 +44,7 @@ class Tables:
     rerank_replies: DataFrame | None = None
     responses: DataFrame | None = None
     review_labels: DataFrame | None = None
+    registry_updates: DataFrame | None = None
 
 
 class FolderTables(Tables):
@@ -139,7 +140,7 @@ class Resolution:
     def fan_out(self, listing_rows: DataFrame, name_rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join per-listing rows to per-name rows on norm_name, salting hot names."""
         return salted_fanout_join(listing_rows, name_rows, "norm_name", self.hot_names,
-                                  "listing_id", self.cfg.salt_buckets, how)
+                                  "listing_id", how)
 
     # ---- name level -----------------------------------------------------
     @cached_property
@@ -186,7 +187,8 @@ class Resolution:
         surv = survivors.select("norm_name", "pick_rank", "entity_key", *ent.ENTITY_FIELDS,
                                 "name_score", "score_text", "ent_postal", "ent_city",
                                 F.lit(None).cast("string").alias("placeholder"))
-        has_cand = self.capped.select("norm_name").distinct().withColumn("_cand", F.lit(True))
+        # every candidate has a name, so each name with candidates has a shortlist
+        has_cand = self.shortlist.select("norm_name").distinct().withColumn("_cand", F.lit(True))
         surviving_names = self.enriched.where(F.col("source") != "dropped").select("norm_name").distinct()
         empty = (self.names.select("norm_name")
                  .join(surviving_names, "norm_name", "left_anti")
@@ -231,7 +233,7 @@ class Resolution:
     # ---- reranker -------------------------------------------------------
     @cached_property
     def requests(self) -> DataFrame:
-        return cand.rerank_requests(self.shortlist, ["norm_name"])
+        return self.stage("requests", cand.rerank_requests(self.shortlist, ["norm_name"]))
 
     @cached_property
     def parsed_replies(self) -> DataFrame:
@@ -243,21 +245,30 @@ class Resolution:
         return self.stage("picks", rr.resolve(self.parsed_replies, self.keys.select("listing_id", "norm_name"),
                                               self.requests))
 
-    def results_with_picks(self, picks: DataFrame) -> DataFrame:
-        """Ranked results where ``picks`` (listing_id, pick_rank, entity_key,
-        norm_name) choose the finalists of the listings they cover; every
-        other listing keeps the plain top finalists."""
-        pick_ids = picks.select("listing_id").distinct()
+    def pick_rows(self, picks: DataFrame) -> DataFrame:
+        """Picked pairs (listing_id, pick_rank, entity_key, norm_name) with their
+        registry entity, ready to be scored; pairs without a valid one are left out."""
         pairs = picks.select("norm_name", "entity_key").distinct()
         pair_rows = self._scored_entities(ent.enrich(
             pairs.join(self.t.registry.select("entity_key", *cand.REGISTRY_RECORD_COLUMNS), "entity_key"),
             self.detail_entities))
-        pair_rows = pair_rows.select("norm_name", "entity_key", *ent.ENTITY_FIELDS, "name_score",
-                                     "score_text", "ent_postal", "ent_city")
-        rows = (picks.select("listing_id", "pick_rank", "norm_name", "entity_key")
+        pair_rows = storage.materialize(pair_rows.select(
+            "norm_name", "entity_key", *ent.ENTITY_FIELDS, "name_score", "score_text", "ent_postal", "ent_city"), "pairs")
+        return (picks.select("listing_id", "pick_rank", "norm_name", "entity_key")
                 .join(pair_rows, ["norm_name", "entity_key"])
                 .join(self.keys.select("listing_id", "postal_code", "city"), "listing_id")
                 .withColumn("placeholder", F.lit(None).cast("string")))
+
+    def best_picks(self, picks: DataFrame) -> DataFrame:
+        """The best valid pick of every listing that has one."""
+        return self._finish(self.pick_rows(picks), ["listing_id"]).where("match_rank = 1").select(*sc.BEST_COLUMNS)
+
+    def results_with_picks(self, picks: DataFrame) -> DataFrame:
+        """Ranked results where ``picks`` (listing_id, pick_rank, entity_key,
+        norm_name) choose the finalists of the listings they cover; every
+        other listing keeps the plain top finalists."""
+        pick_ids = picks.select("listing_id").distinct()
+        rows = self.pick_rows(picks)
         survived = rows.select("listing_id").distinct()
         ph = (pick_ids.join(survived, "listing_id", "left_anti")
               .select("listing_id", F.lit(1).alias("pick_rank"), F.lit(sc.NO_VALID).alias("placeholder")))

@@ -53,13 +53,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return fs.rename(p, target)
 
 
+# Every cell is quoted and quotes are doubled, so that any text survives a CSV file.
+CSV_OPTIONS = {"header": True, "escape": '"', "quoteAll": True, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write (replacing) one output table."""
-    w = df.write.mode("overwrite")
-    if fmt == "csv":
-        w = (w.option("header", True).option("escape", '"').option("emptyValue", "")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    w.format(fmt).save(path)
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    df.write.mode("overwrite").options(**options).format(fmt).save(path)
+
+
+def read_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+    """A headed CSV, every cell as text. ``multi_line`` allows line breaks inside
+    quoted cells but makes each file a single split."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line, encoding=encoding).csv(path)
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

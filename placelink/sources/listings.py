@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions import text
+from placelink.plans import storage
 
 EXPORT_COLUMNS = [
     "google_id", "name", "full_address", "is_closed", "description_1", "main_type",
@@ -85,16 +86,30 @@ def scan_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8",
 
     Headers may be the column names or the export headers ('Google ID', ...).
     ``multi_line`` allows quoted cells with line breaks but makes each file a
-    single split; turn it off for large files without such cells.
+    single split; turn it off for large files without such cells. Records
+    without a ``listing_id`` get one that increases in file order.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", multi_line).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("encoding", encoding).csv(path))
+    raw = storage.read_csv(spark, path, encoding, multi_line)
     header_to_name = {v.lower(): k for k, v in CSV_HEADERS.items()}
-    renamed = raw.select(*[F.col(f"`{c}`").alias(header_to_name.get(c.lower(), c))
-                           for c in raw.columns])
-    return bind_by_name(renamed, EXPORT_COLUMNS)
+    names = [F.col(f"`{c}`").alias(header_to_name.get(c.lower(), c)) for c in raw.columns]
+    if "listing_id" in [c.lower() for c in raw.columns]:
+        return bind_by_name(raw.select(*names), EXPORT_COLUMNS)
+    return bind_by_name(number_records(raw, names), EXPORT_COLUMNS)
+
+
+def number_records(raw: DataFrame, columns: list[Column]) -> DataFrame:
+    """``columns`` of a scanned file plus a ``listing_id`` that increases in file order.
+
+    A split is read in order by one task, so file, start of the split and count
+    within the task order all records. The numbered rows are written once, which
+    gives a record the same id wherever it is used.
+    """
+    place = ["_file", "_start", "_count"]
+    placed = raw.select(*columns, F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start"),
+                        F.monotonically_increasing_id().alias("_count"))
+    numbered = placed.orderBy(*place).withColumn("listing_id", F.monotonically_increasing_id())
+    return storage.materialize(numbered.drop(*place), "numbered-listings")
 
 
 def _bool_ok(c: Column) -> Column:

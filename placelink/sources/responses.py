@@ -41,7 +41,7 @@ def quarantine(decoded: DataFrame) -> DataFrame:
 
 def counted_replies(decoded: DataFrame, keys: list[str]) -> DataFrame:
     """Per request key, the latest decodable reply (null keys group together)."""
-    ok = decoded.where(F.col("error").isNull())
+    ok = decoded.where(F.col("error").isNull()).drop("body", "error")
     order = F.struct("fetched_at", "response_id")
     payload = F.struct(*[c for c in ok.columns if c not in keys])
     return (ok.groupBy(*keys).agg(F.max_by(payload, order).alias("_r"))
@@ -59,10 +59,14 @@ def hits_of(replies: DataFrame) -> DataFrame:
                     (F.col("_pos") + 1).cast("int").alias("hit_rank"), "_rec.*"))
 
 
+def decoded_hits(decoded: DataFrame) -> DataFrame:
+    """Hits of the counted reply of every (listing_id, request_key) among decoded search replies."""
+    return hits_of(counted_replies(decoded, ["listing_id", "request_key"])).select(*HIT_COLUMNS)
+
+
 def search_hits(responses: DataFrame) -> DataFrame:
     """Hits of the counted search reply of every (listing_id, request_key)."""
-    decoded = decode(responses.where(F.col("kind") == SEARCH))
-    return hits_of(counted_replies(decoded, ["listing_id", "request_key"])).select(*HIT_COLUMNS)
+    return decoded_hits(decode(responses.where(F.col("kind") == SEARCH)))
 
 
 DETAIL_COLUMNS = [
@@ -83,10 +87,9 @@ DETAIL_COLUMNS = [
 ]
 
 
-def detail_docs(responses: DataFrame) -> DataFrame:
-    """Counted detail replies that carry a corporation, as nested documents
-    shaped like the ``registry_details`` table (plus response_id)."""
-    decoded = decode(responses.where(F.col("kind") == DETAIL))
+def detail_docs(decoded: DataFrame) -> DataFrame:
+    """Counted ones of decoded detail replies that carry a corporation, as nested
+    documents shaped like the ``registry_details`` table (plus response_id)."""
     counted = counted_replies(decoded, ["request_key"])
     doc = F.from_json(payloads.detail_response_udf(F.col("json")), payloads.DETAIL_RESPONSE_SCHEMA)
     return (counted.select(F.col("request_key").alias("registrationIndex"), "response_id", doc.alias("_d"))
@@ -94,9 +97,9 @@ def detail_docs(responses: DataFrame) -> DataFrame:
             .select("registrationIndex", "response_id", "_d.*"))
 
 
-def detail_rows(responses: DataFrame) -> DataFrame:
+def detail_rows(decoded: DataFrame) -> DataFrame:
     """One flat row per registration index with a counted detail document."""
-    docs = detail_docs(responses)
+    docs = detail_docs(decoded)
     return docs.select("registrationIndex", "response_id",
                        *[F.col(path).alias(name) for name, path in DETAIL_COLUMNS])
 
