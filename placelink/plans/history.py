@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT, MatchConfig
@@ -10,13 +10,19 @@ from placelink.operators import candidates as cand
 from placelink.plans import storage
 from placelink.plans.resolution import Resolution, Tables
 
-RECORD = F.struct(*cand.REGISTRY_RECORD_COLUMNS)
-BEFORE_ALL = F.lit("0001-01-01").cast("timestamp")
+
+def _record() -> Column:
+    return F.struct(*cand.REGISTRY_RECORD_COLUMNS)
+
+
+def _since() -> Column:
+    """When a state began; registry rows come before all captures."""
+    return F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp"))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The last capture of every updated entity, as a registry row."""
-    last = updates.groupBy("entity_key").agg(F.max_by(RECORD, F.struct("captured_at", "update_id")).alias("record"))
+    last = updates.groupBy("entity_key").agg(F.max_by(_record(), F.struct("captured_at", "update_id")).alias("record"))
     return last.select("entity_key", "record.*")
 
 
@@ -39,15 +45,15 @@ def registry_history(registry: DataFrame, updates: DataFrame) -> DataFrame:
     each. So an entity captured very many times spreads over as many groups as
     it has days.
     """
-    states = (registry.select("entity_key", F.lit(None).cast("timestamp").alias("valid_from"), RECORD.alias("record"))
+    states = (registry.select("entity_key", F.lit(None).cast("timestamp").alias("valid_from"), _record().alias("record"))
               .unionByName(updates.groupBy("entity_key", F.col("captured_at").alias("valid_from"))
-                           .agg(F.max_by(RECORD, "update_id").alias("record")))
-              .withColumn("day", F.to_date(F.coalesce("valid_from", BEFORE_ALL))))
+                           .agg(F.max_by(_record(), "update_id").alias("record")))
+              .withColumn("day", F.to_date(_since())))
     in_day = Window.partitionBy("entity_key", "day").orderBy("valid_from")
     days = Window.partitionBy("entity_key").orderBy("day")
 
     ends = (states.groupBy("entity_key", "day")
-            .agg(F.max_by("record", F.coalesce("valid_from", BEFORE_ALL)).alias("last"))
+            .agg(F.max_by("record", _since()).alias("last"))
             .select("entity_key", "day", F.lag("last").over(days).alias("day_before")))
     opened = storage.materialize(
         states.withColumn("before", F.lag("record").over(in_day)).join(ends, ["entity_key", "day"])

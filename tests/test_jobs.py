@@ -189,9 +189,10 @@ def test_bundle_partitions_filtered_listings(spark, small, scratch):
     assert len(ids) == len(set(ids)) == len(brute.filtered(small))
     # writing again under the same run id replaces the outputs
     q.output_bundle(spark, small, base=scratch)
-    m = spark.read.parquet(f"{scratch}/output_bundle/matched").count()
-    u = spark.read.parquet(f"{scratch}/output_bundle/unmatched").count()
-    assert m + u == len(ids)
+    m = storage.read_csv(spark, f"{scratch}/output_bundle/matched")
+    u = storage.read_csv(spark, f"{scratch}/output_bundle/unmatched")
+    assert m.count() + u.count() == len(ids)
+    assert m.columns[:2] == ["restaurant_name", "restaurant_address"]
 
 
 def test_final_report_lookup(spark, small, scratch):
@@ -216,6 +217,9 @@ def test_run_writes_every_output(spark, small, scratch):
     assert best.count() == len(brute.filtered(small))
     for name in ("snapshot", "matched", "unmatched", "validations", "report", "quarantine"):
         assert os.path.isdir(f"{scratch}/r1/{name}"), name
+    assert storage.read_csv(spark, f"{scratch}/r1/report").columns == [
+        "Location Name", "Address", "City", "State", "Website", "Phone", "Review Rating", "Number of Reviews",
+        "Primary Business Type", "Legal Name", "Incorporation Document Link"]
 
 
 # ---- incremental, restartable and streaming ------------------------------------

@@ -58,7 +58,7 @@ def test_fixed_rules_match_brute_force(spark, data_dir):
 def test_hot_names_are_salted_without_changing_results(spark, data_dir):
     path = f"{data_dir}/sf0.001"
     plain = Resolution(read_tables(spark, path))
-    salted = Resolution(read_tables(spark, path), MatchConfig(hot_name_rows=1, salt_buckets=4))
+    salted = Resolution(read_tables(spark, path), MatchConfig(hot_name_rows=1))
     a = sorted(map(tuple, plain.resolved.collect()))
     b = sorted(map(tuple, salted.resolved.collect()))
     assert a == b
