@@ -53,22 +53,27 @@ def token_document_frequency(registry: DataFrame, cfg: MatchConfig) -> DataFrame
     return df.withColumn("discarded", F.col("rows") > cfg.max_token_df)
 
 
-def name_candidates(names: DataFrame, active: DataFrame, cfg: MatchConfig) -> DataFrame:
-    """Candidate pairs (norm_name, entity_key, shared_tokens, corpName), uncapped.
-
-    ``names`` holds distinct non-empty ``norm_name`` values and ``active``
-    the rows of ``active_registry``. The registry name rides along with each
-    pair so that the shortlist needs no join back to the registry.
-    """
+def blocking_tokens(active: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """The rows of ``registry_tokens`` whose token is rare enough to block on."""
     reg_tokens = registry_tokens(active)
     # The counts aggregate partially before their shuffle. They are written, since
     # Spark splits the rows of a hot token only in a join that reads both sides
     # from a shuffle of its own, not from an aggregate.
     kept = materialize(reg_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
                        .where(F.col("df") <= cfg.max_token_df).select("token"), "blocking-tokens")
-    reg_kept = reg_tokens.join(kept, "token", "left_semi")
+    return reg_tokens.join(kept, "token", "left_semi")
+
+
+def name_candidates(names: DataFrame, active: DataFrame, tokens: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """Candidate pairs (norm_name, entity_key, shared_tokens, corpName), uncapped.
+
+    ``names`` holds distinct non-empty ``norm_name`` values, ``active`` the rows
+    of ``active_registry`` and ``tokens`` their ``blocking_tokens``. The registry
+    name rides along with each pair so that the shortlist needs no join back to
+    the registry.
+    """
     name_tok = names.select("norm_name", F.explode(text.name_tokens(F.col("norm_name"))).alias("token"))
-    token_pairs = (name_tok.join(reg_kept, "token")
+    token_pairs = (name_tok.join(tokens, "token")
                    .groupBy("norm_name", "entity_key")
                    .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens"),
                         F.any_value("corpName").alias("corpName")))

@@ -151,10 +151,14 @@ class Resolution:
     def active(self) -> DataFrame:
         return self.stage("active", cand.active_registry(self.t.registry))
 
+    @cached_property
+    def blocking_tokens(self) -> DataFrame:
+        return cand.blocking_tokens(self.active, self.cfg)
+
     @cached_property
     def pairs(self) -> DataFrame:
         named = self.names.where(F.col("norm_name") != "").select("norm_name")
-        return cand.name_candidates(named, self.active, self.cfg)
+        return cand.name_candidates(named, self.active, self.blocking_tokens, self.cfg)
 
     @cached_property
     def capped(self) -> DataFrame:

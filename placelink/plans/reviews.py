@@ -51,7 +51,7 @@ def resolution_reviewed(res: Resolution) -> DataFrame:
     rejected = materialize(pairs.where("label = 0").join(confirmed, "listing_id", "left_anti"), "rejected")
     open_keys = rejected.select("listing_id", "norm_name").distinct()
     names = open_keys.where("norm_name != ''").select("norm_name").distinct()
-    left = (res.fan_out(open_keys, cand.name_candidates(names, res.active, res.cfg))
+    left = (res.fan_out(open_keys, cand.name_candidates(names, res.active, res.blocking_tokens, res.cfg))
             .join(rejected, ["listing_id", "entity_key"], "left_anti"))
     short = cand.shortlist(cand.cap_candidates(left, res.cfg, "listing_id"), ["listing_id"], "norm_name", res.cfg)
     next_best = materialize(res.best_picks(

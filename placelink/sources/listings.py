@@ -224,15 +224,15 @@ def types_collect(canonical: DataFrame) -> DataFrame:
 def duplicate_listings(scanned: DataFrame) -> DataFrame:
     """Listings equal in all 29 export columns to another listing.
 
-    The group aggregate is partial before its shuffle, so a row copied many
-    times costs one shuffled row per map task; the join back has one row per
-    group on its right side.
+    Rows are compared by the SHA-256 digest of all columns, so only ids and
+    digests are shuffled. The groups are written before the join back, which lets
+    Spark split the rows of one listing exported very often.
     """
-    grouped = scanned.groupBy(*EXPORT_COLUMNS).agg(
+    digests = scanned.select("listing_id", F.sha2(F.to_json(F.array(*EXPORT_COLUMNS)), 256).alias("digest"))
+    groups = digests.groupBy("digest").agg(
         F.min("listing_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    dup = grouped.where(F.col("copies") > 1)
-    return (scanned.join(dup, on=EXPORT_COLUMNS, how="inner")
-            .select("listing_id", "first_id", "copies"))
+    repeated = storage.materialize(groups.where(F.col("copies") > 1), "repeated-listings")
+    return digests.join(repeated, "digest").select("listing_id", "first_id", "copies")
 
 
 def all_predicate(predicates: list[Column]) -> Column:

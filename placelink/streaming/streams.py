@@ -87,38 +87,28 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 def search_ingest_stream(spark: SparkSession, folder: str, out: str, available_now: bool = True,
                          files_per_trigger: int | None = None):
-    """Keep ``{out}/hits`` equal to the batch search ingest of all replies seen.
+    """Keep the hits of all search replies seen, without any state.
 
-    State per request (listing_id, request_key) is the counted reply: the
-    latest decodable one by (fetched_at, response_id). A newer reply replaces
-    the request's hits; an older one arriving late changes nothing.
-    Undecodable bodies go to ``{out}/quarantine`` as they arrive.
+    Each micro-batch writes the latest decodable reply of every request in it
+    (``{out}/counted``) with that reply's hits (``{out}/hits``), and undecodable
+    bodies of every kind to ``{out}/quarantine``. ``hits_result`` picks the latest
+    reply of a request among all batches, so late replies change nothing.
     """
-    stream = read_stream(spark, folder, "responses", files_per_trigger).where(F.col("kind") == resp.SEARCH)
-    decoded = resp.decode(stream)
-    keys = ["listing_id", "request_key"]
-    counted = (decoded.where(F.col("error").isNull())
-               .groupBy(*keys)
-               .agg(F.max_by(F.struct("response_id", "fetched_at", "json"),
-                             F.struct("fetched_at", "response_id")).alias("_r")))
+    decoded = resp.decode(read_stream(spark, folder, "responses", files_per_trigger))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        replies = batch.select(*keys, "_r.response_id", "_r.fetched_at", "_r.json")
-        # The counted reply of every request in the batch, hits or not, and
-        # the hits of those replies.
-        write_batch(replies.select(*keys, "response_id"), f"{out}/counted", batch_id)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_batch(resp.quarantine(batch), f"{out}/quarantine", batch_id)
+        replies = resp.counted_replies(batch.where(F.col("kind") == resp.SEARCH), REQUEST)
+        # hits first, so that a reader never sees a counted reply without them
         write_batch(resp.hits_of(replies).select(*resp.HIT_COLUMNS), f"{out}/hits", batch_id)
+        write_batch(replies.select(*REQUEST, "fetched_at", "response_id"), f"{out}/counted", batch_id)
+        batch.unpersist()
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        storage.write(batch, f"{out}/quarantine/batch={batch_id}")
-
-    q1 = _run(counted.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/hits",
-              available_now)
-    bad = resp.quarantine(read_stream(spark, folder, "responses", files_per_trigger).transform(resp.decode))
-    q2 = _run(bad.writeStream.foreachBatch(quarantine), f"{out}/_checkpoints/quarantine", available_now)
-    return q1, q2
+    return _run(decoded.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/replies", available_now)
 
 
+REQUEST = ["listing_id", "request_key"]
 HITS_SCHEMA = (
     "response_id bigint, listing_id bigint, request_key string, hit_rank int, businessEntityId bigint, "
     "registrationNumber bigint, registrationIndex string, corpName string, classEs string, "
@@ -127,11 +117,12 @@ HITS_SCHEMA = (
 
 
 def hits_result(spark: SparkSession, out: str) -> DataFrame:
-    """Hits of each request's latest counted reply."""
-    counted = latest_per_key(spark, f"{out}/counted", ["listing_id", "request_key"],
-                             "listing_id bigint, request_key string, response_id bigint")
-    if not storage.list_dirs(spark, f"{out}/hits"):
+    """Hits of each request's latest decodable reply."""
+    if not storage.list_dirs(spark, f"{out}/counted"):
         return spark.createDataFrame([], HITS_SCHEMA)
+    counted = (spark.read.parquet(f"{out}/counted").groupBy(*REQUEST)
+               .agg(F.max(F.struct("fetched_at", "response_id")).alias("_last"))
+               .select(*REQUEST, "_last.response_id"))
     hits = spark.read.parquet(f"{out}/hits").drop("batch").dropDuplicates(["response_id", "hit_rank"])
     cond = ((F.col("h.response_id") == F.col("c.response_id"))
             & F.col("h.listing_id").eqNullSafe(F.col("c.listing_id"))
@@ -206,8 +197,12 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
     Rejected rows go to ``{out}/quarantine/batch=<id>``; the best match of
     each filtered listing is written per batch to ``{out}/best`` and read back
     latest-per-listing, so a replayed batch rewrites the same rows. Listings are matched
-    independently, so batch boundaries do not change any result.
+    independently, so batch boundaries do not change any result. The registry is
+    prepared once, when the stream starts; a restart picks up its changes.
     """
+    start = Resolution(tables, cfg)
+    prepared = {"active": start.active, "detail_entities": start.detail_entities,
+                "blocking_tokens": start.stage("blocking_tokens", start.blocking_tokens)}
     stream = read_stream(spark, folder, "listings_raw", files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -217,6 +212,8 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
         batch_tables = Tables(listings_raw=batch, type_rules=tables.type_rules, registry=tables.registry,
                               registry_details=tables.registry_details)
         res = Resolution(batch_tables, cfg)
+        for name, df in prepared.items():
+            res.pin(name, df)
         write_batch(res.best.select(*sc.BEST_COLUMNS), f"{out}/best", batch_id)
 
     return _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoints/best", available_now)
