@@ -1,46 +1,85 @@
-"""Near-duplicate embeddings through a flat, robustly pruned neighbour graph.
-
-Equal vectors are merged first. The others go to the two nearest of a set of
-pivots, which gives overlapping shards. Every shard builds its part of the graph:
-near neighbours, without those that a nearer neighbour already leads to. The
-adjacency lists of all shards are united. Then every vector searches its shards,
-greedily from the shard's medoid, and from there on through everything within
-range. Links are checked by their exact cosine as they are found, and a brute-force
-audit of some vectors measures the recall.
+"""Near-duplicate embeddings through flat, robustly pruned neighbour graphs.
+
+Equal vectors are merged first. Each of the others belongs to the shard of its
+nearest pivot, and visits every other shard whose members may be within range:
+of two vectors in range, one always visits the other's shard. Large shards are
+cut into blocks. Every block builds a graph of its members: near neighbours,
+without those that a nearer neighbour already leads to. Members and visitors
+search it greedily from its entries, and from there on through everything within
+range. Links are checked by their exact cosine as they are found. A brute-force
+audit of some vectors measures the recall, and the search is widened, if need be
+to all members, until it is high enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placelink.llm.words import mix, portions
 from placelink.operators.clusters import component_labels
 from placelink.plans.storage import materialize, shared_dir
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``shard_rows``: vectors per pivot; ``candidates``: neighbours looked at for a list; ``beam``: paths followed;
-    ``slack``: how far below the threshold the range search still passes through; ``audited``: vectors checked by
-    brute force, about."""
+    """``shard_rows``: vectors per pivot; ``block_rows``: members of one graph, about; ``candidates``: neighbours looked
+    at for a list; ``beam``: paths followed; ``slack``: how far below the threshold the range search still passes
+    through; ``audited``: vectors checked by brute force, about; ``recall``: share of their links that must be found."""
 
     shard_rows: int = 1000
+    block_rows: int = 4000
     most_pivots: int = 4096
     candidates: int = 32
     stretch: float = 1.2
     beam: int = 12
     slack: float = 0.05
     audited: int = 300
+    recall: float = 0.9
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), np.float64)
-    return rows / np.sqrt((rows * rows).sum(1, keepdims=True)) if len(rows) else rows
+    if not len(column):
+        return np.zeros((0, 0))
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    rows = rows / np.abs(rows).max(1, keepdims=True)  # squares of very large or small parts stay finite
+    return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
+
+
+class Pivots:
+    """Which shards a vector belongs to and visits."""
+
+    def __init__(self, units: np.ndarray, least: float):
+        # pivots close to each other would split a group of near copies
+        kept: list[int] = []
+        for i, unit in enumerate(units):
+            if not kept or (units[kept] @ unit).max() < least - 0.05:
+                kept.append(i)
+        self.units, self.least = units[kept], least
+        self.radius, self.blocks = np.full(len(kept), np.pi), np.ones(len(kept), np.int64)
+
+    def homes(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(nearest pivot, cosine with every pivot) of each vector."""
+        cosines = units @ self.units.T
+        return cosines.argmax(1), cosines
+
+    def visits(self, units: np.ndarray) -> np.ndarray:
+        """Whether each vector is searched in the shard of each pivot, its own included.
+
+        Two vectors in range are at most ``2 * half`` apart, so one of them is within ``half`` of the plane between
+        their pivots; and neither is farther from the other's pivot than its shard's radius and the range together.
+        """
+        home, cosines = self.homes(units)
+        half = np.sqrt((1 - self.least) / 2)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * self.units[home] @ self.units.T))
+        near = cosines[np.arange(len(home)), home][:, None] - cosines <= half * apart + 1e-9
+        return near & (np.arccos(np.clip(cosines, -1, 1)) <= self.radius + np.arccos(self.least) + 1e-6)
 
 
 def pruned_neighbours(units: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -63,56 +102,68 @@ def pruned_neighbours(units: np.ndarray, settings: GraphSettings) -> tuple[np.nd
     return near, kept
 
 
-def range_search(units: np.ndarray, lists: np.ndarray, medoid: int, query: np.ndarray, least: float,
+def adjacency(near: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(neighbours of each row in both directions, padded with the row itself; one row of each connected part)."""
+    rows, at = np.nonzero(kept)
+    ends = np.concatenate([rows, near[rows, at]]), np.concatenate([near[rows, at], rows])
+    code = np.unique(ends[0] * len(near) + ends[1])
+    own, other = code // max(len(near), 1), code % max(len(near), 1)
+    sizes = np.bincount(own, minlength=len(near))
+    lists = np.repeat(np.arange(len(near))[:, None], max(sizes.max(initial=0), 1), axis=1)
+    lists[own, np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = other
+    part = np.arange(len(near))
+    while True:
+        lower = np.minimum(part, part[lists].min(1))
+        lower = lower[lower]
+        if (lower == part).all():
+            return lists, np.unique(part)
+        part = lower
+
+
+def range_search(units: np.ndarray, lists: np.ndarray, entries: np.ndarray, queries: np.ndarray, least: float,
                  settings: GraphSettings) -> np.ndarray:
-    """Rows whose cosine with the query is at least ``least``; ``lists`` are padded with -1."""
-    found = np.full(len(units), -2.0)
-    open_ = np.zeros(len(units), bool)
-    found[medoid], open_[medoid] = query @ units[medoid], True
+    """Whether the cosine of each query with each row is found to be at least ``least``."""
+    found = np.full((len(queries), len(units)), -2.0)
+    open_ = np.zeros(found.shape, bool)
+    found[:, entries], open_[:, entries] = queries @ units[entries].T, True
+    beam = min(settings.beam, len(units))
     while True:
-        waiting = np.flatnonzero(open_)
-        best = np.partition(found, -settings.beam)[-settings.beam] if len(found) > settings.beam else -2
-        front = waiting[(found[waiting] >= best) | (found[waiting] >= least - settings.slack)]
-        if not len(front):
-            return np.flatnonzero(found >= least)
-        open_[front] = False
-        new = np.unique(lists[front])
-        new = new[(new >= 0) & (found[new] == -2)]
-        found[new], open_[new] = units[new] @ query, True
-
-
-def _build(settings: GraphSettings):
-    def run(shard: pa.Table) -> pa.Table:
-        ids = shard.column("id").to_numpy()
-        near, kept = pruned_neighbours(_matrix(shard.column("vector")), settings)
-        rows, at = np.nonzero(kept)
-        ends = ids[rows], ids[near[rows, at]]
-        return pa.table({"id": np.concatenate(ends), "other": np.concatenate(ends[::-1])})
-    return run
+        best = np.partition(found, -beam, axis=1)[:, -beam, None]
+        query, row = np.nonzero(open_ & (found >= np.minimum(best, least - settings.slack)))
+        if not len(query):
+            return found >= least
+        open_[query, row] = False
+        new = np.zeros(found.shape, bool)
+        new[query[:, None], lists[row]] = True
+        query, row = np.nonzero(new & (found == -2))
+        found[query, row], open_[query, row] = np.einsum("ij,ij->i", queries[query], units[row]), True
 
 
-def _search(least: float, settings: GraphSettings):
-    def run(shard: pa.Table) -> pa.Table:
-        ids, copies, elsewhere = (shard.column(c).to_numpy() for c in ("id", "copies", "elsewhere"))
-        here, units = shard.column("shard")[0].as_py(), _matrix(shard.column("vector"))
-        order = np.argsort(ids)
-        adjacent = [np.array(x or [], np.int64) for x in shard.column("others").to_pylist()]
-        lists = np.full((len(ids), max(map(len, adjacent), default=0) + 1), -1)
-        for i, own in enumerate(adjacent):
-            at = order[np.minimum(np.searchsorted(ids, own, sorter=order), len(ids) - 1)]
-            at = at[ids[at] == own]  # a neighbour may lie in another shard only
-            lists[i, :len(at)] = at
-        medoid = int(np.argmax(units @ units.mean(0)))
+def _search(pivots: Pivots, settings: GraphSettings):
+    """Links of a block's members, among each other and with its visitors."""
+    def run(block: pa.Table) -> pa.Table:
+        ids, copies, home, own = (block.column(c).to_numpy() for c in ("id", "copies", "home", "own"))
+        units = _matrix(block.column("vector"))
+        members = np.flatnonzero(own)
+        if not len(members):
+            return pa.table({c: np.zeros(0, np.int64) for c in ("id", "links", "root")})
+        graph = units[members]
+        lists, entries = adjacency(*pruned_neighbours(graph, settings))
+        entries = np.union1d(entries, [np.argmax(graph @ graph.mean(0))])
+        back = np.concatenate([pivots.visits(graph[a:a + 1000]) for a in range(0, len(graph), 1000)])
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i, query in enumerate(units):
-            hits = range_search(units, lists, medoid, query, least, settings)
-            hits = hits[hits != i]
-            # a pair that shares two shards counts in the lower one
-            links[i] = copies[hits[(elsewhere[hits] != elsewhere[i]) | (here < elsewhere[i])]].sum()
-            joined = np.unique(root[np.append(hits, i)])
-            if len(joined) > 1:
-                root[np.isin(root, joined)] = joined[0]
-        return pa.table({"id": ids, "links": links, "root": ids[root]})
+        size = max(1, 250_000 // len(graph))
+        for a in range(0, len(ids), size):
+            hits = range_search(graph, lists, entries, units[a:a + size], pivots.least, settings)
+            links[a:a + size] += hits @ copies[members] - np.where(own[a:a + size], copies[a:a + size], 0)
+            # a member that does not visit the visitor's shard learns of the link here
+            links[members] += copies[a:a + size] @ (hits & ~own[a:a + size, None] & ~back[:, home[a:a + size]].T)
+            for i in np.flatnonzero(hits.any(1)):
+                joined = np.unique(root[np.append(members[hits[i]], a + i)])
+                if len(joined) > 1:
+                    root[np.isin(root, joined)] = joined[0]
+        told = own | (links > 0)
+        return pa.table({"id": ids[told], "links": links[told], "root": ids[root[told]]})
     return run
 
 
@@ -151,27 +202,52 @@ def near_vectors(rows: DataFrame, least: float = 0.95, settings: GraphSettings =
     vectors = materialize(all_.where(usable).groupBy("vector").agg(
         F.min("key").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     wanted = min(settings.most_pivots, vectors.count() // settings.shard_rows + 1)
-    pivots = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow().column("vector"))
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow().column("vector")
+    pivots = Pivots(_matrix(drawn), least)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, lowest = np.zeros(len(pivots.units), np.int64), np.ones(len(pivots.units))
+        for batch in portions(batches, 1000):
+            home, cosines = pivots.homes(_matrix(batch.column(0)))
+            members += np.bincount(home, minlength=len(members))
+            np.minimum.at(lowest, home, cosines[np.arange(len(home)), home])
+        yield pa.record_batch([pa.array(np.arange(len(members))), pa.array(members), pa.array(lowest)],
+                              ["pivot", "members", "lowest"])
+
+    shards = vectors.select("vector").mapInArrow(measure, "pivot long, members long, lowest double").groupBy("pivot").agg(
+        F.sum("members").alias("members"), F.min("lowest").alias("lowest")).toPandas()
+    at = shards["pivot"].to_numpy()
+    pivots.radius[at] = np.arccos(np.clip(shards["lowest"].to_numpy(), -1, 1))
+    pivots.blocks[at] = np.maximum(1, -(-shards["members"].to_numpy() // settings.block_rows))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.argsort(-(_matrix(batch.column("vector")) @ pivots.T), axis=1)[:, :2] if batch.num_rows else np.zeros((0, 1))
-            for k in range(near.shape[1]):
-                other = near[:, 1 - k] if near.shape[1] > 1 else np.full(len(near), -1)
-                yield pa.record_batch([*batch.columns, pa.array(near[:, k].astype(np.int64)), pa.array(other.astype(np.int64))],
-                                      [*batch.schema.names, "shard", "elsewhere"])
-
-    fields = "vector array<double>, id long, copies long, shard long, elsewhere long"
-    placed = materialize(vectors.mapInArrow(place, fields), "placed")
-    graph = placed.groupBy("shard").applyInArrow(_build(settings), "id long, other long").groupBy("id").agg(
-        F.collect_set("other").alias("others"))
-    hits = materialize(placed.join(graph, "id", "left").groupBy("shard").applyInArrow(
-        _search(least, settings), "id long, links long, root long"), "hits")
-    counts = materialize(hits.groupBy("id").agg(F.sum("links").alias("links")).join(vectors.select("id", "copies"), "id")
-                         .select("id", (F.col("links") + F.col("copies") - 1).alias("n_links")), "counts")
+        first = np.cumsum(pivots.blocks) - pivots.blocks
+        for batch in portions(batches, 1000):
+            units, ids = _matrix(batch.column("vector")), batch.column("id").to_numpy()
+            if not len(ids):
+                continue
+            home = pivots.homes(units)[0]
+            block = first[home] + (mix(ids.view(np.uint64)) % pivots.blocks[home].astype(np.uint64)).astype(np.int64)
+            rows, to = np.nonzero(pivots.visits(units))
+            times = pivots.blocks[to]
+            rows, within = np.repeat(rows, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            shard = np.repeat(first[to], times) + within
+            yield pa.record_batch([*batch.take(pa.array(rows)).columns, pa.array(shard), pa.array(home[rows]),
+                                   pa.array(shard == block[rows])], [*batch.schema.names, "shard", "home", "own"])
+
+    fields = "vector array<double>, id long, copies long, shard long, home long, own boolean"
+    placed = vectors.mapInArrow(place, fields)
+    while True:
+        hits = materialize(placed.groupBy("shard").applyInArrow(_search(pivots, settings), "id long, links long, root long"), "hits")
+        counts = materialize(hits.groupBy("id").agg(F.sum("links").alias("links")).join(vectors.select("id", "copies"), "id")
+                             .select("id", (F.col("links") + F.col("copies") - 1).alias("n_links")), "counts")
+        recall = _audit(vectors, counts, least, settings)
+        # a beam as wide as the largest block has compared everything
+        if recall >= settings.recall or settings.beam >= 2 * settings.block_rows:
+            break
+        settings = replace(settings, beam=4 * settings.beam, slack=2 * settings.slack)
     groups = component_labels(hits.select(F.col("id").alias("src"), F.col("root").alias("dst")),
                               f"{shared_dir(rows.sparkSession)}/placelink-stages")
-    recall = _audit(vectors, counts, least, settings)
     known = vectors.select("vector", "id").join(counts, "id").join(groups, "id", "left")
     return (all_.join(known, "vector", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -27,6 +27,19 @@ def test_links_match_brute_force(spark):
     assert near_vectors(rows.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(1)
+    group = rng.normal(0, 1, 32) + rng.normal(0, 0.2, (1500, 32))
+    vectors = np.vstack([group, rng.normal(0, 1, (1500, 32))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_vectors(rows, settings=GraphSettings(shard_rows=100, block_rows=400)).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = (units @ units.T >= 0.95).sum(1) - 1
+    assert exact[:1500].mean() > 500 and all(found[i].n_links <= n for i, n in enumerate(exact))
+    assert sum(r.n_links for r in found.values()) >= 0.98 * exact.sum()
+    assert len({found[i].component_id for i in range(1500) if exact[i]}) == 1
+
+
 def test_licences_are_read_or_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", TEMPLATES["MIT"]), ("a/b/COPYING", "x\n" + TEMPLATES["GPL-3.0"]), ("a/b/c/d.txt", "no word of it"),
             ("a/e.txt", None), ("a/b/f.txt", TEMPLATES["Apache-2.0"] + "\nmore"), ("g.txt", ""), (None, "text"),
