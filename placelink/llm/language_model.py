@@ -4,13 +4,16 @@ Word counts come from all training documents. The most frequent words are
 symbols of a gated recurrent network, in classes; every rarer word counts as
 one of a few classes by its last two bytes, and within its class by its share
 of the counts. So each word, seen or unseen, has a probability, and the network
-learns what follows what. Its weights are fitted by several workers, each on
-its own part of a sample of training documents, and averaged after every pass.
+learns what follows what. Its weights are fitted on all training documents, by
+workers whose number grows with the words. Each takes a bounded portion at a
+time, and after every portion the weights are averaged.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from placelink.llm.gru import GatedModel, Shape, start_weights
 from placelink.llm.words import most_frequent, portions, slabs, word_hashes
-from placelink.plans.storage import materialize
+from placelink.plans.storage import materialize, shared_dir
 
 #: Stands for the end of a document among the word hashes.
 END = 0x456E64
@@ -32,13 +35,22 @@ SHARED_COUNTS = 1 << 17
 
 @dataclass(frozen=True)
 class Training:
-    """How the network's weights are fitted: about ``words`` words of training documents, dealt to ``workers``."""
+    """How the network's weights are fitted: ``passes`` over all training documents.
+
+    ``workers`` learn from about ``words`` words between two averagings; more words mean more workers and more rounds.
+    """
 
     words: int = 4_000_000
     workers: int = 6
     passes: int = 3
     rate: float = 0.01
 
+    def rounds(self, total: int) -> tuple[int, int]:
+        """(workers, rounds of a pass) that take ``total`` words in portions of one size; both grow with the words."""
+        parts = max(1, math.ceil(total * self.workers / self.words))
+        workers = max(self.workers, math.isqrt(parts))
+        return workers, math.ceil(parts / workers)
+
 
 def _tokens(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list, list]]:
     """Each portion with the word hashes and last bytes of its texts, the end of each text included."""
@@ -106,33 +118,52 @@ class Lexicon:
         return np.where(symbols < 0, rare, symbols), np.where(hit, self.counts[at], -1)
 
 
+def _pack(texts: pa.Table) -> pa.Table:
+    """All texts of a worker's portion as one row."""
+    ids = b"".join(texts.column("ids").to_pylist())
+    return pa.table({"round": texts.column("round")[:1], "worker": texts.column("worker")[:1], "ids": pa.array([ids], pa.binary())})
+
+
 def _pass(shape: Shape, end: int, weights, rate: float):
-    """A worker's pass over its texts, from the common weights to its own."""
-    def train(texts: pa.Table) -> pa.Table:
-        model = GatedModel(shape, {k: v.copy() for k, v in weights.value.items()})
-        model.train([np.frombuffer(i, np.int32) for i in texts.column("ids").to_pylist()], end, rate)
-        return pa.table({"weights": pa.array([pickle.dumps(model.weights)], pa.binary())})
+    """Every worker's way through its portion, from the common weights to its own."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids in batch.column(0):
+                symbols = np.frombuffer(ids.as_py(), np.int32)
+                texts = np.split(symbols, np.flatnonzero(symbols == end)[:-1] + 1)
+                model = GatedModel(shape, {k: v.copy() for k, v in weights.value.items()})
+                model.train(texts, end, rate)
+                yield pa.record_batch([pa.array([pickle.dumps(model.weights)], pa.binary()), pa.array([len(symbols)])],
+                                      ["weights", "words"])
     return train
 
 
-def _fit(sample: DataFrame, lexicon: Lexicon, training: Training) -> dict[str, np.ndarray]:
-    """Weights after ``passes`` rounds of local training and averaging."""
-    spark, shape = sample.sparkSession, lexicon.shape
+def _fit(learned: DataFrame, total: int, lexicon: Lexicon, training: Training) -> dict[str, np.ndarray]:
+    """Weights after ``passes`` over all texts, averaged after each round of portions."""
+    spark, shape = learned.sparkSession, lexicon.shape
     tables = spark.sparkContext.broadcast(lexicon)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, tails in _tokens(batches, 0):
+        for batch, hashes, tails in _tokens(batches, 1):
             ids = [tables.value.look_up(h, t)[0].astype(np.int32).tobytes() for h, t in zip(hashes, tails, strict=True)]
-            yield pa.record_batch([pa.array(ids, pa.binary())], ["ids"])
-
-    texts = materialize(sample.mapInArrow(encode, "ids binary").withColumn(
-        "worker", F.pmod(F.xxhash64("ids"), F.lit(training.workers)).cast("int")), "sample")
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["part", "ids"])
+
+    workers, rounds = training.rounds(total)
+    part = F.pmod(F.xxhash64("key", "text"), F.lit(workers * rounds))
+    texts = learned.select(part.alias("part"), "text").mapInArrow(encode, "part long, ids binary").select(
+        F.expr(f"part div {workers}").alias("round"), (F.col("part") % workers).alias("worker"), "ids")
+    path = f"{shared_dir(spark)}/placelink-stages/{uuid.uuid4().hex}/portions"
+    fields = "round long, worker long, ids binary"
+    texts.groupBy("round", "worker").applyInArrow(_pack, fields).write.partitionBy("round").parquet(path)
+    dealt = spark.read.schema(fields).parquet(path)
     weights = start_weights(shape, lexicon.symbol_counts)
-    for step in range(training.passes):
-        train = _pass(shape, lexicon.end, spark.sparkContext.broadcast(weights), training.rate / (1 + step) ** 0.5)
-        fitted = [pickle.loads(r.weights) for r in texts.groupBy("worker").applyInArrow(train, "weights binary").collect()]
+    for step in range(training.passes * rounds):
+        train = _pass(shape, lexicon.end, spark.sparkContext.broadcast(weights), training.rate / (1 + step / rounds) ** 0.5)
+        own = dealt.where(F.col("round") == step % rounds).repartitionByRange(workers, "worker").select("ids")
+        fitted = own.mapInArrow(train, "weights binary, words long").collect()
         if fitted:
-            weights = {k: np.mean([f[k] for f in fitted], axis=0, dtype=np.float32) for k in weights}
+            models, sizes = [pickle.loads(r.weights) for r in fitted], [r.words for r in fitted]
+            weights = {k: np.average([m[k] for m in models], axis=0, weights=sizes).astype(np.float32) for k in weights}
     return weights
 
 
@@ -198,9 +229,7 @@ def score_documents(docs: DataFrame, held_out: Column, shape: Shape = Shape(), t
     mass, kinds = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
     mass[endings["tail"]], kinds[endings["tail"]] = endings["tokens"], endings["words"]
     lexicon = Lexicon(shape, known, top["count"].to_numpy(np.int64), top["tail"].to_numpy(np.int64), mass, kinds)
-    share = min(1.0, training.words / max(total, 1))
-    sample = learned.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    weights = _fit(sample, lexicon, training)
+    weights = _fit(learned, total, lexicon, training)
 
     kind = docs.schema[key].dataType.simpleString()
     scored = materialize(rows.mapInArrow(

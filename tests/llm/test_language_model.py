@@ -67,3 +67,15 @@ def test_held_out_scores_beat_the_unigram_base(spark):
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9) and rows[i].score < 0
     held = [r for r in rows.values() if r.held_out and r.n_tokens > 10]
     assert sum(r.score for r in held) > 0.85 * sum(r.base_score for r in held)
+
+
+def test_every_training_document_shapes_the_network(spark):
+    # two words always come in pairs, in a corpus many times larger than one portion
+    rng = random.Random(1)
+    pairs = [f"{a}{b} {b}{a}" for a in "abcdefgh" for b in "stuvwxyz"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(pairs) for _ in range(100))) for i in range(600)], "doc_id long, text string")
+    training = Training(5_000, 2, 3, 0.05)
+    workers, rounds = training.rounds(120_000)
+    assert workers > training.workers and rounds > 1 and workers * rounds * 2_500 >= 120_000
+    rows = score_documents(docs, F.col("doc_id") % 5 == 0, Shape(12, 12, 4), training).where("held_out").collect()
+    assert sum(r.score for r in rows) > 0.465 * sum(r.base_score for r in rows)
