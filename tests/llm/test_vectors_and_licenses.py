@@ -1,8 +1,10 @@
 """Vector links and licence scans against brute force, on rows made up for the tests."""
 
+import textwrap
+
 import numpy as np
 
-from placelink.llm.licenses import TEMPLATES, scan_licenses
+from placelink.llm.licenses import BRIEF, HEADERS, TEMPLATES, full_texts, scan_licenses
 from placelink.llm.vector_graph import GraphSettings, near_vectors
 
 
@@ -51,3 +53,19 @@ def test_licences_are_read_or_inherited_from_the_nearest_directory(spark):
                      3: ("MIT", "inherited", "a/LICENSE"), 4: ("Apache-2.0", *own), 5: none, 6: none, 7: none,
                      8: ("MIT", "inherited", "a/LICENSE")}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_whole_texts_wrapped_headers_and_tags_are_read(spark):
+    rows = [(name, f"{name}/LICENSE", content) for name, content in full_texts().items()]
+    for name, header in HEADERS.items():
+        comment = "\n".join(f"# {line}" for line in textwrap.wrap(header, 60))
+        rows.append((name, "x.py", f"#!/bin/python\n# Copyright (C) 2020 Some One\n#\n{comment}\n\nprint(1)\n"))
+    rows += [(name, "y.txt", f"some words before\n{notice}.\nand after") for name, notice in BRIEF.items()]
+    mit = "\n".join(f" * {line}" for line in full_texts()["MIT"].splitlines())
+    rows += [("MIT", "a.c", f"/*\n{mit}\n */\n" + "int next(int a) { return a + 1; }\n" * 300),
+             ("MIT", "b.c", "/* SPDX-License-Identifier: MIT */"), ("GPL-3.0", "c.c", "// SPDX-License-Identifier: GPL-3.0-only\nint a;"),
+             ("BSD-3-Clause", "d.py", "# SPDX-License-Identifier: BSD-3-Clause"),
+             ("MIT OR Apache-2.0", "e.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0"), ("GPL-2.0", "GPL-2.0/f.txt", "no word of it")]
+    files = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(files).collect()}
+    assert [(r[1], found[i]) for i, r in enumerate(rows)] == [(r[1], r[0]) for r in rows]
