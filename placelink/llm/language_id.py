@@ -28,7 +28,7 @@ from placelink.llm.words import portions, slabs
 from placelink.plans.storage import materialize
 
 BUCKETS = 1 << 14
-#: Labelled texts that the trigram table is fitted on, about.
+#: Labelled texts of each language that the trigram table is fitted on, about; a language with fewer gives all.
 SAMPLE_TEXTS = 20_000
 #: A text says no more than so many trigrams would, as its trigrams depend on each other.
 TEXT_WEIGHT = 60
@@ -50,11 +50,13 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_trigrams(labelled: DataFrame, text: str = "text", language: str = "lang") -> TrigramModel:
-    """Trigram shares by language, from about ``SAMPLE_TEXTS`` labelled texts chosen by a hash."""
+    """Trigram shares by language, from about ``SAMPLE_TEXTS`` labelled texts of each, chosen by a hash."""
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).where(
         "language is not null and text is not null")
-    share = int(1_000_000 * min(1.0, SAMPLE_TEXTS / max(1, rows.count())))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    texts = rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
+    share = F.lit(1_000_000) * F.least(F.lit(1.0), SAMPLE_TEXTS / F.col("texts"))
+    sample = rows.join(F.broadcast(texts.select("language", share.alias("share"))), "language").where(
+        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

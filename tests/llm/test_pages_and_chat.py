@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from placelink.llm import language_id
 from placelink.llm.chat import CLOSE, OPEN, rotate_perspectives, whole_dialogues
 from placelink.llm.language_id import fit_trigrams, identify_languages, page_parts
 
@@ -26,6 +27,15 @@ def test_languages_follow_text_then_host_and_declaration(spark):
     assert not any(by_id[i].kept for i in (102, 103, 104))
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 50)
+    rows = [(f"{ENGLISH} {i}", "en") for i in range(5000)] + [(f"{GERMAN} {i}", "de") for i in range(3)]
+    model = fit_trigrams(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ("de", "en")
+    learned = language_id.text_shares(model, [GERMAN, ENGLISH]).argmax(1)
+    assert learned.tolist() == [0, 1]
+
+
 def brute_rotation(turns, narrators=("system",)):
     """(conv_id, perspective): (text, characters to learn from)."""
     texts = {}
