@@ -35,10 +35,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    found = similar_documents(docs)
-    return docs.join(materialize(found.where("component_id != doc_id").select("doc_id"), "copies"), "doc_id",
-                     "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Ids may be repeated or null: rows are told apart by a key of their own, written before they are compared.
+    """
+    keyed = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed")
+    found = similar_documents(keyed.select("row", "doc.text"), key="row").select("row", F.col("component_id").alias("group"))
+    # the first row of each group by id, nulls last
+    rank = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    grouped = materialize(keyed.select("row", rank.alias("rank")).join(found, "row"), "grouped")
+    first = grouped.groupBy("group").agg(F.min("rank").alias("rank")).select(F.col("rank.row").alias("row"))
+    return keyed.join(materialize(first, "first"), "row", "left_semi").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

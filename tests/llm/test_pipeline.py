@@ -16,3 +16,13 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir):
     assert kept[0] == good and kept[0] >= kept[1] >= kept[2] and len(kept[1]) >= 0.98 * len(good)
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} == kept[2]
+
+
+def test_copies_with_repeated_or_missing_ids_are_removed(spark):
+    # invented texts
+    first, second, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("oak", "elm", "fir"))
+    rows = [(7, first), (7, first), (3, first), (None, first), (None, second), (None, second), (5, third), (5, second + " x"),
+            (8, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, first), (5, second + " x"), (5, third), (8, None), (9, None)], key=str)
