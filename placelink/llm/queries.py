@@ -16,6 +16,7 @@ from placelink.llm.packing import pack_documents
 from placelink.llm.quality import score_quality
 from placelink.llm.sharding import assign_shards
 from placelink.llm.tokens import encoder
+from placelink.llm.toxicity import fit_toxicity, toxicity
 from placelink.llm.vector_graph import near_vectors
 
 
@@ -84,3 +85,16 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings whose cosine is at least 0.95."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of them, chosen by a checksum of the id, is held out.
+
+    The class prior is the share of toxic texts among the reviewed ones.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = fit_toxicity(docs.where(~held_out), labels.where("toxic = 1").select("doc_id"), prior)
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
