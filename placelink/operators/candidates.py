@@ -77,9 +77,18 @@ def name_candidates(names: DataFrame, active: DataFrame, tokens: DataFrame, cfg:
                    .groupBy("norm_name", "entity_key")
                    .agg(F.count(F.lit(1)).cast("int").alias("shared_tokens"),
                         F.any_value("corpName").alias("corpName")))
+    return strongest_pairs(token_pairs, same_name_pairs(names, active, cfg))
 
-    # Exact sorted-token name equality; at most same_name_limit rows per name,
-    # smallest entity_key first (a partial group limit runs before the shuffle).
+
+def strongest_pairs(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Both kinds of pairs; one found both ways keeps the larger count of shared words."""
+    return (one.unionByName(other).groupBy("norm_name", "entity_key")
+            .agg(F.max("shared_tokens").alias("shared_tokens"), F.any_value("corpName").alias("corpName")))
+
+
+def same_name_pairs(names: DataFrame, active: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """Pairs whose sorted words are equal; at most ``same_name_limit`` registry
+    rows per name, smallest entity_key first (a partial group limit runs before the shuffle)."""
     reg_sorted = (active.select("entity_key", "corpName",
                                 text.sort_tokens(F.col("norm_corp")).alias("sorted_name"))
                   .where(F.col("sorted_name") != ""))
@@ -88,11 +97,8 @@ def name_candidates(names: DataFrame, active: DataFrame, tokens: DataFrame, cfg:
                   .where(F.col("_rn") <= cfg.same_name_limit).drop("_rn"))
     name_sorted = names.select("norm_name", text.sort_tokens(F.col("norm_name")).alias("sorted_name"),
                                F.size(text.name_tokens(F.col("norm_name"))).cast("int").alias("n_tokens"))
-    exact_pairs = (name_sorted.join(reg_capped, "sorted_name")
-                   .select("norm_name", "entity_key", F.col("n_tokens").alias("shared_tokens"), "corpName"))
-    return (token_pairs.unionByName(exact_pairs)
-            .groupBy("norm_name", "entity_key")
-            .agg(F.max("shared_tokens").alias("shared_tokens"), F.any_value("corpName").alias("corpName")))
+    return (name_sorted.join(reg_capped, "sorted_name")
+            .select("norm_name", "entity_key", F.col("n_tokens").alias("shared_tokens"), "corpName"))
 
 
 def cap_candidates(pairs: DataFrame, cfg: MatchConfig, group: str = "norm_name") -> DataFrame:

@@ -30,7 +30,8 @@ def star_edges(records: DataFrame, id_col: str, keys: list[Column]) -> DataFrame
     parts = []
     for k in keys:
         keyed = records.select(F.col(id_col).alias("id"), k.alias("_k")).where(F.col("_k").isNotNull())
-        centers = keyed.groupBy("_k").agg(F.min("id").alias("center"))
+        # written, so that Spark can split the records of a frequent key in the join
+        centers = storage.materialize(keyed.groupBy("_k").agg(F.min("id").alias("center")), "centers")
         parts.append(keyed.join(centers, "_k").where(F.col("id") != F.col("center"))
                      .select(F.col("id").alias("src"), F.col("center").alias("dst")))
     return reduce(DataFrame.unionByName, parts).distinct()
@@ -77,6 +78,6 @@ def connected_components(records: DataFrame, id_col: str, edges: DataFrame, work
     labels = component_labels(edges, work_dir)
     found = (records.select(F.col(id_col).alias("id")).join(labels, "id", "left")
              .select("id", F.coalesce("component", "id").alias("cluster_id")))
-    sizes = labels.groupBy(F.col("component").alias("cluster_id")).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = storage.materialize(labels.groupBy(F.col("component").alias("cluster_id")).agg(F.count(F.lit(1)).alias("_n")), "sizes")
     return (found.join(sizes, "cluster_id", "left")
             .select(F.col("id").alias(id_col), "cluster_id", F.coalesce("_n", F.lit(1)).alias("cluster_size")))

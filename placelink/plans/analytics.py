@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placelink.operators import candidates as cand
 from placelink.plans.resolution import Resolution
+from placelink.plans.storage import materialize
 
 THETA_LG_K = 14          # exact up to ~16k distinct values, ~0.8% error above
 QUANTILE_ACCURACY = 10_000  # rank error at most n / 10000
@@ -36,10 +37,10 @@ def entity_listing_overlap(res: Resolution) -> DataFrame:
     """Listings whose best entity also has listings in another city, weak matches included."""
     best = res.best.where(F.col("entity_key").isNotNull()).select(
         "listing_id", "entity_key", "legal_name", "confidence_score", "is_accepted")
-    rows = res.filtered.select("listing_id", "name", "city").join(best, "listing_id")
-    shared = rows.groupBy("entity_key").agg(
+    rows = materialize(res.filtered.select("listing_id", "name", "city").join(best, "listing_id"), "best-rows")
+    shared = materialize(rows.groupBy("entity_key").agg(
         F.count(F.lit(1)).alias("entity_listings"),
-        F.count_distinct(F.when(F.col("city") != "", F.lower("city"))).alias("entity_cities")).where("entity_cities > 1")
+        F.count_distinct(F.when(F.col("city") != "", F.lower("city"))).alias("entity_cities")).where("entity_cities > 1"), "shared")
     return rows.join(shared, "entity_key").select(
         "listing_id", "name", "city", "entity_key", "legal_name", "confidence_score", "is_accepted",
         "entity_listings", "entity_cities")

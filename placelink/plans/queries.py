@@ -20,8 +20,10 @@ from placelink.functions.similarity import token_sort_ratio
 from placelink.operators import candidates as cand
 from placelink.operators import entities as ent
 from placelink.operators import scoring as sc
-from placelink.operators import clusters, lsh
+from placelink.operators import clusters, lsh, misspelled, rarity
 from placelink.operators import pair_model as pm
+from placelink.operators.assignment import stable_assignment
+from placelink.operators.nearby import nearby_duplicates
 from placelink.plans import analytics as an
 from placelink.plans import history as hist
 from placelink.plans import incremental as inc
@@ -30,6 +32,8 @@ from placelink.plans import reports as rp
 from placelink.plans import reviews as rev
 from placelink.plans import storage
 from placelink.plans.resolution import Resolution, read_tables
+from placelink.plans.scrape_time import ResolutionAtScrape
+from placelink.plans.weights import match_weights
 from placelink.sources import listings as lst
 from placelink.sources import responses as resp
 from placelink.sources import type_rules as tr
@@ -129,7 +133,7 @@ def listings_filter_snapshot(spark, folder, run_id="listings_filter_snapshot", b
 
 
 def listings_snapshot(spark, folder, run_id="listings_snapshot", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_snapshot(res.filtered, out)
 
@@ -316,7 +320,7 @@ def resolve_from_responses(spark, folder):
 # ---- reports ------------------------------------------------------------
 
 def validation_records(spark, folder):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     return rp.validations(res.best, res.filtered, res.cfg)
 
 
@@ -325,31 +329,31 @@ def _run_best(res: Resolution) -> DataFrame:
 
 
 def validation_export(spark, folder, run_id="validation_export", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_export(rp.validations(_run_best(res), res.filtered, res.cfg), out, "validations", skip_empty=True)
 
 
 def validated_export(spark, folder, run_id="validated_export", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_export(_validated(res), out, "validated", skip_empty=True)
 
 
 def matched_export(spark, folder, run_id="matched_export", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_export(rp.matched(_run_best(res), res.filtered), out, "matched")
 
 
 def unmatched_export(spark, folder, run_id="unmatched_export", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_export(rp.unmatched(_run_best(res), res.filtered), out, "unmatched")
 
 
 def output_bundle(spark, folder, run_id="output_bundle", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     return pl.write_bundle(storage.materialize(_run_best(res), "best"), res.filtered, out)
 
@@ -364,12 +368,12 @@ def first_match_per_key(spark, folder):
 
 
 def report_join(spark, folder):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     return rp.report_join(res.filtered, _validated(res))
 
 
 def final_report(spark, folder, run_id="final_report", base=None):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     out = storage.run_dir(spark, run_id, base)
     report, _ = pl.write_report(res.filtered, _validated(res), out)
     return report
@@ -391,12 +395,12 @@ def report_preview(spark, folder):
 
 
 def report_stats(spark, folder):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     return rp.report_stats(rp.final_report(res.filtered, _validated(res), res.cfg))
 
 
 def run_stats(spark, folder):
-    res = _res(spark, folder)
+    res = _res(spark, folder).write_filtered()
     return rp.run_stats(res.reranked, res.filtered, res.cfg)
 
 
@@ -591,6 +595,63 @@ def resolution_refresh(spark, folder, base=None, run_id=None):
     return inc.refresh_best_matches(table, tables)
 
 
+# ---- further ways to match ------------------------------------------------------
+
+def best_match_at_scrape(spark, folder):
+    """Best entity of every filtered listing by the registry as it stood when the listing was scraped."""
+    return ResolutionAtScrape(read_tables(spark, folder)).best_at_scrape
+
+
+def unmatched_retry_misspelled(spark, folder):
+    """Second attempt for listings without an accepted match: name words may be one slip apart."""
+    first = _res(spark, folder).write_filtered()
+    failed = storage.materialize(first.best.where("not is_accepted").select(
+        "listing_id", F.col("confidence_score").alias("first_confidence_score")), "unmatched")
+    again = Resolution(first.t, filtered=first.filtered.join(failed, "listing_id", "left_semi"))
+    for name in ("active", "detail_entities", "blocking_tokens"):
+        again.pin(name, getattr(first, name))
+    named = again.names.where("norm_name != ''").select("norm_name")
+    again.pin("pairs", misspelled.forgiving_candidates(named, again.active, again.blocking_tokens, again.cfg))
+    return failed.join(again.best, "listing_id").select("listing_id", "first_confidence_score", *sc.BEST_COLUMNS[1:])
+
+
+def candidates_by_word_rarity(spark, folder):
+    """The best registry candidates of every filtered listing by the rarity of the words they share."""
+    res = _res(spark, folder)
+    named = res.names.where("norm_name != ''").select("norm_name")
+    best = rarity.rarest_word_candidates(named, res.active, res.cfg.search_limit, res.cfg.max_token_df)
+    return _listing_level(res, storage.materialize(best, "best-by-rarity")).select("listing_id", "entity_key", "score", "hit_rank")
+
+
+def one_listing_per_entity(spark, folder):
+    """Listings and entities linked one to one, so that no two of them would both rather have each other."""
+    res = _res(spark, folder)
+    ranked = storage.materialize(res.resolved, "ranked")
+    claims = ranked.where("is_accepted and entity_key is not null").select("listing_id", "entity_key", "legal_name", "confidence_score")
+    granted = stable_assignment(claims, "listing_id", "entity_key",
+                                [-F.round("confidence_score", 6), F.col("listing_id"), F.col("entity_key")])
+    first = ranked.where("match_rank = 1").select(
+        "listing_id", F.when(F.col("is_accepted"), F.col("entity_key")).alias("first_entity_key"))
+    return first.join(granted, "listing_id", "left").select(
+        "listing_id", "entity_key", "legal_name", "confidence_score", "first_entity_key")
+
+
+def match_weights_unlabelled(spark, folder):
+    """How much agreement in name, postal code, city and street says about a match, without reviewers' verdicts."""
+    return match_weights(_res(spark, folder))
+
+
+def nearby_duplicate_listings(spark, folder):
+    """Listings with another one of a similar name within 100 metres."""
+    return nearby_duplicates(_res(spark, folder).canonical)
+
+
+def business_type_vocabulary(spark, folder):
+    """Every business type of listings and type lists, with its listings and the lists that have it."""
+    res = _res(spark, folder)
+    return tr.type_vocabulary(res.canonical, res.t.type_rules)
+
+
 # ---- registry history and reviews --------------------------------------------
 
 def registry_history(spark, folder):

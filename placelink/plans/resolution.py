@@ -83,6 +83,9 @@ def filter_listings(canonical: DataFrame, rules: DataFrame, fold_case: bool) ->
 class Resolution:
     """Lazily built frames of one resolution run over one set of tables."""
 
+    #: Column that holds the normalized name where ``norm_name`` stands for more than the name.
+    name_column = "norm_name"
+
     def __init__(self, tables: Tables, cfg: MatchConfig = DEFAULT, filtered: DataFrame | None = None,
                  stage_dir: str | None = None):
         """``filtered`` may pass already-filtered (for example written) listings.
@@ -122,6 +125,12 @@ class Resolution:
             return self._filtered
         return filter_listings(self.canonical, self.t.type_rules, self.cfg.fold_type_case)
 
+    def write_filtered(self) -> Resolution:
+        """Compute the filtered listings now, once for all steps that read them."""
+        self._filtered = self.stage("filtered", self.filtered)
+        self.pin("filtered", self._filtered)
+        return self
+
     @cached_property
     def keys(self) -> DataFrame:
         """listing_id, norm_name, postal_code, city of every filtered listing."""
@@ -153,7 +162,8 @@ class Resolution:
 
     @cached_property
     def blocking_tokens(self) -> DataFrame:
-        return cand.blocking_tokens(self.active, self.cfg)
+        # written, so that Spark can split a frequent word's rows in the join with names
+        return self.stage("blocking_tokens", cand.blocking_tokens(self.active, self.cfg))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -166,7 +176,7 @@ class Resolution:
 
     @cached_property
     def shortlist(self) -> DataFrame:
-        return self.stage("shortlist", cand.shortlist(self.capped, ["norm_name"], "norm_name", self.cfg))
+        return self.stage("shortlist", cand.shortlist(self.capped, ["norm_name"], self.name_column, self.cfg))
 
     @cached_property
     def finalists(self) -> DataFrame:
@@ -182,7 +192,7 @@ class Resolution:
         return ent.enrich(self.finalists, self.detail_entities, keep_dropped=True)
 
     def _scored_entities(self, rows: DataFrame) -> DataFrame:
-        return sc.with_entity_location(sc.with_name_score(rows.where(F.col("source") != "dropped")))
+        return sc.with_entity_location(sc.with_name_score(rows.where(F.col("source") != "dropped"), self.name_column))
 
     @cached_property
     def name_results_uncached(self) -> DataFrame:

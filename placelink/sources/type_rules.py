@@ -1,19 +1,21 @@
 """Business-type include/exclude lists and the type filter.
 
-The lists are read afresh for every job and stay distributed: the filter joins
-each listing's types with them, whatever their size. Spark broadcasts the lists
-by itself while they are small.
+The lists are read afresh for every job. Lists of up to ``MOST_TYPES`` entries
+become part of the filter's expression, so listings are judged where they are
+read; longer ones are joined with each listing's types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.functions import text
 
 INCLUDE = "include"
 EXCLUDE = "exclude"
+#: Entries up to which the lists are gathered and compared inside each listing.
+MOST_TYPES = 20_000
 
 
 def scan_type_rules(rules: DataFrame) -> DataFrame:
@@ -52,9 +54,16 @@ def type_lists(rules: DataFrame, fold_case: bool) -> DataFrame:
 def with_type_flag(canonical: DataFrame, rules: DataFrame, fold_case: bool, name: str = "kept") -> DataFrame:
     """The canonical rows plus a boolean column ``name``: false where a listing's
     types meet the exclude list and miss the include list."""
-    types = text.collect_types(F.col("main_type"), F.col("all_types"))
+    types, lists = text.collect_types(F.col("main_type"), F.col("all_types")), type_lists(rules, fold_case)
+    held = lists.limit(MOST_TYPES + 1).collect()
+    if len(held) <= MOST_TYPES:
+        def meets(rule: str) -> Column:
+            entries = [r["business_type"] for r in held if r["rule"] == rule]
+            return F.exists(types, lambda t: t.isin(entries))
+
+        return canonical.withColumn(name, meets(INCLUDE) | ~meets(EXCLUDE))
     met = (canonical.select("listing_id", F.explode(types).alias("business_type"))
-           .join(type_lists(rules, fold_case), "business_type").groupBy("listing_id")
+           .join(lists, "business_type").groupBy("listing_id")
            .agg(F.max(F.col("rule") == INCLUDE).alias("_included"), F.max(F.col("rule") == EXCLUDE).alias("_excluded")))
     return (canonical.join(met, "listing_id", "left")
             .withColumn(name, F.coalesce(F.col("_included") | ~F.col("_excluded"), F.lit(True)))
@@ -68,6 +77,21 @@ def filter_business_type(canonical: DataFrame, rules: DataFrame) -> DataFrame:
     return flagged.select("listing_id", "kept", "kept_folded")
 
 
+def type_vocabulary(canonical: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every type of a listing or a list, in lower case, with its number of listings
+    and of those whose main type it is, and the lists that have it."""
+    held = canonical.select(F.lower("main_type").alias("main"), F.explode(
+        text.collect_types(F.col("main_type"), F.col("all_types"))).alias("business_type"))
+    counts = held.groupBy("business_type").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("main") == F.col("business_type")).alias("main_listings"))
+    listed = scan_type_rules(rules).groupBy(F.lower("business_type").alias("business_type")).agg(
+        F.max(F.col("rule") == INCLUDE).alias("in_include"), F.max(F.col("rule") == EXCLUDE).alias("in_exclude"))
+    zero, no = F.lit(0).cast("long"), F.lit(False)
+    return counts.join(listed, "business_type", "full").select(
+        "business_type", F.coalesce("listings", zero).alias("listings"), F.coalesce("main_listings", zero).alias("main_listings"),
+        F.coalesce("in_include", no).alias("in_include"), F.coalesce("in_exclude", no).alias("in_exclude"))
+
+
 # Equivalent SQL (DuckDB dialect) for the cleaned type lists over ``type_rules``.
 TYPE_LIST_SQL = r"""
 SELECT DISTINCT rule, t AS business_type

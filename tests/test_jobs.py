@@ -75,6 +75,12 @@ def test_filters_match_brute_force(spark, odd):
     assert every == {r["listing_id"] for r in brute.canonical(brute.scan(odd))}
 
 
+def test_long_type_lists_are_joined_with_the_same_result(spark, small, monkeypatch):
+    short = sorted(map(tuple, q.filter_business_type(spark, small).collect()))
+    monkeypatch.setattr(tr, "MOST_TYPES", 10)
+    assert sorted(map(tuple, q.filter_business_type(spark, small).collect())) == short
+
+
 def test_type_filter_equals_plain_python(spark, small):
     res = Resolution(read_tables(spark, small))
     include, exclude = brute.type_lists(small, False)
@@ -144,6 +150,18 @@ def test_search_envelopes():
     bad = {"response": {"records": [{"corpName": "A"}, {"businessEntityId": "x"}]}}
     assert payloads.search_records(json.dumps(bad)) is None
     assert payloads.search_records(json.dumps({"response": {"records": []}})) is None
+
+
+@pytest.mark.parametrize("value, read", [
+    (5, 5), (5.0, 5), ("5", 5), (" 5.0 ", 5), ("-7", -7), ("+7.", 7), (None, None), (0, 0),
+    (5.5, False), ("5.5", False), ("five", False), ("", False), (True, False), ([5], False),
+    ("9" * 5000, False), (1 << 63, False), (float("nan"), False)])
+def test_whole_numbers_in_replies(value, read):
+    reply = {"code": "200", "response": {"totalRecords": 1.0, "records": [{"statusId": value, "corpName": "Luna"}]}}
+    found = payloads.search_records(json.dumps(reply))
+    assert (found is None) if read is False else json.loads(found)[0]["statusId"] == read
+    envelope = payloads.search_records(json.dumps({"code": value, "response": {"records": [{"corpName": "Luna"}]}}))
+    assert (envelope is None) == (read is False)
     assert payloads.detail_response(json.dumps({"response": {"mainLocation": {}}})) is None
     assert payloads.detail_response(json.dumps({"response": {"corporation": {}}})) is not None
 
