@@ -9,6 +9,9 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,10 +79,37 @@ def cut_lineage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A shared folder of its own for intermediate tables."""
+    path = f"{shared_dir(spark)}/placelink-stages/{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end all folders that ``new_folder`` and ``materialize`` make meanwhile.
+
+    Only what was written elsewhere (see ``cut_lineage``) can be read afterwards.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            fs, p = _fs(spark, path)
+            fs.delete(p, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh shared folder and continue from the written table."""
-    spark = df.sparkSession
-    return cut_lineage(spark, df, f"{shared_dir(spark)}/placelink-stages/{uuid.uuid4().hex}/{name}")
+    return cut_lineage(df.sparkSession, df, f"{new_folder(df.sparkSession)}/{name}")
 
 
 class VersionedTable:
