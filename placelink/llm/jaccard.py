@@ -18,7 +18,6 @@ pairs that still lie in different groups are compared after that.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placelink.llm.words import most_frequent, ngram_hashes, portions, slabs, word_hashes
+from placelink.llm.members import probably_among
+from placelink.llm.words import ngram_hashes, portions, slabs, word_hashes
 from placelink.operators.clusters import component_labels
-from placelink.plans.storage import materialize, shared_dir
+from placelink.plans.storage import materialize, new_folder
 
-#: How many of the most frequent n-grams the common order knows by count; all others come first, by hash.
-FREQUENT = 50_000
-#: Size of the bitmap that picks the texts to compare.
-BITMAP_BITS = 1 << 25
+#: Counters that all n-grams fall on by their hash. Their sums put rare n-grams first;
+#: n-grams that share a counter only make the order less sharp.
+COUNTERS = 1 << 22
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -65,63 +64,56 @@ def differing_bits(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
-class _Often:
-    """The most frequent n-grams of one task; memory stays bounded by dropping the rarest."""
-
-    def __init__(self) -> None:
-        self.held: list[np.ndarray] = []
-        self.size = 0
-        self.counts: Counter[int] = Counter()
-
-    def add(self, grams: np.ndarray) -> None:
-        self.held.append(grams)
-        self.size += len(grams)
-        if self.size > 1_000_000:
-            self.fold()
-
-    def fold(self) -> None:
-        if self.held:
-            grams, counts = np.unique(np.concatenate(self.held), return_counts=True)
-            often = counts > 1
-            self.counts.update(dict(zip(grams[often].view(np.int64).tolist(), counts[often].tolist(), strict=True)))
-            self.held, self.size = [], 0
-        if len(self.counts) > 4 * FREQUENT:
-            self.counts = Counter(dict(self.counts.most_common(FREQUENT)))
-
-
-_FEATURES = "id long, n long, cls long, bits binary, gram long"
+_FEATURES = "id long, n long, cls long, bits binary, slot int"
 
 
 def _features(words: int):
-    """Per text: set size, digest of the set and parity maps; per task: its most frequent n-grams."""
+    """Per text: set size, digest of the set and parity maps; per task: its n-grams on each counter."""
     names = [f.split()[0] for f in _FEATURES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = _Often()
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in portions(batches):
-            sizes, classes, maps = [], [], []
+            sizes, classes, maps, slots = [], [], [], []
             for grams in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(grams))
                 classes.append(set_digest(grams))
                 maps.append(parity_map(grams))
-                often.add(grams)
+                slots.append(_slots(grams))
+            held, times = np.unique(np.concatenate(slots), return_counts=True)
+            counts[held] += times.astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                   pa.array(maps, pa.binary()), pa.nulls(len(sizes), pa.int64())], names)
-        often.fold()
-        top = often.counts.most_common(FREQUENT)
-        empty = pa.nulls(len(top), pa.int64())
-        yield pa.record_batch([empty, pa.array([c for _, c in top], pa.int64()), empty,
-                               pa.nulls(len(top), pa.binary()), pa.array([g for g, _ in top], pa.int64())], names)
+                                   pa.array(maps, pa.binary()), pa.nulls(len(sizes), pa.int32())], names)
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), 100_000):
+            part = used[start:start + 100_000]
+            empty = pa.nulls(len(part), pa.int64())
+            yield pa.record_batch([empty, pa.array(counts[part].astype(np.int64)), empty, pa.nulls(len(part), pa.binary()),
+                                   pa.array(part.astype(np.int32))], names)
     return run
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (grams >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
+
+
+def gram_levels(counts: DataFrame) -> np.ndarray:
+    """Logarithm of every counter's sum, from the tasks' counts (slot, n), as one byte each."""
+    level = F.floor(8 * F.log2(F.sum("n") + 1)).cast("short")
+    found = counts.groupBy("slot").agg(level.alias("level")).toArrow()
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[found["slot"].to_numpy()] = np.minimum(found["level"].to_numpy(), 255)
+    return levels
+
+
 def prefix_length(size: np.ndarray | int, percent: int):
     """How many n-grams, rarest first, must hold one that any similar set shares."""
     return size - (size * percent + 99) // 100 + 1
 
 
-def _prefixes(words: int, percent: int, grams: np.ndarray, counts: np.ndarray):
-    """(gram, cls, n, at) for the prefix of every set; grams are sorted, with their counts."""
+def _prefixes(words: int, percent: int, levels):
+    """(gram, cls, n, at) for the prefix of every set: its n-grams on the lowest counters, by hash among equals."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in portions(batches):
@@ -133,11 +125,8 @@ def _prefixes(words: int, percent: int, grams: np.ndarray, counts: np.ndarray):
                 done.add(digest)
                 take = prefix_length(len(own), percent)
                 sizes.append(len(own))
-                if len(grams):
-                    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-                    often = np.where(grams[at] == own, counts[at], 0)
-                    own = own[np.argsort(often, kind="stable")] if np.count_nonzero(often == 0) < take else own[often == 0]
-                tokens.append(own[:take].view(np.int64))
+                rarest = np.argsort(levels.value[_slots(own)], kind="stable")[:take]
+                tokens.append(own[rarest].view(np.int64))
                 places.append(np.arange(take, dtype=np.int32))
                 classes.append(digest)
                 lengths.append(take)
@@ -157,48 +146,6 @@ def _may_link(percent: int) -> Column:
             & (shared.cast("long") * union_bound >= (F.col("n_a") + F.col("n_b")).cast("long") * percent))
 
 
-def _differ_little(percent: int) -> Column:
-    """Parity maps of similar sets differ in at most as many bits as the sets in n-grams; the longer map is folded."""
-    def bits(left: str, right: str) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-
-    size_a, size_b = F.size("map_a"), F.size("map_b")
-    found = (F.when(size_a == size_b, bits("map_a", "map_b")).when(size_a == 2 * size_b, bits("half_a", "map_b"))
-             .when(size_b == 2 * size_a, bits("map_a", "half_b")).otherwise(0))
-    return found * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
-
-
-def _words_of_maps() -> Column:
-    """The parity map as 64-bit words, and folded to half its length."""
-    @F.pandas_udf("map array<long>, half array<long>")
-    def words(maps: pd.Series) -> pd.DataFrame:
-        whole = [np.frombuffer(m, np.int64) for m in maps]
-        half = [np.bitwise_xor.reduce(m.reshape(2, -1), axis=0) for m in whole]
-        return pd.DataFrame({"map": whole, "half": half})
-
-    return words("bits")
-
-
-def _only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is probably among ``ids``, by a bitmap of fixed size, so that few others are shuffled."""
-    size = BITMAP_BITS
-    slot = F.pmod(F.xxhash64("id"), F.lit(size))
-    maps = (ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    held = np.zeros(size // 8 + 8192, np.uint8)
-    for part, bits in maps:
-        # part p holds the slots from (p - 1) * 32768 + 1 on; slot 0 is in part 0 or 1
-        held[part * 4096:part * 4096 + len(bits)] = np.frombuffer(bits, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(held)
-
-    @F.pandas_udf("boolean")
-    def listed(part: pd.Series, bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy(np.int64)
-        return pd.Series((shared.value[part.to_numpy(np.int64) * 4096 + at // 8] >> (at % 8) & 1).astype(bool))
-
-    return rows.where(listed(F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)))
-
-
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose texts are similar, as edges (src, dst)."""
     @F.pandas_udf("boolean")
@@ -226,7 +173,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
                        .where(close("bits_a", "bits_b", F.col("n_a") + F.col("n_b"))).select("a", "b", "id_a", "id_b"),
                        "candidates")
     asked = near.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
-    held = materialize(_only_ids(texts, asked), "texts")
+    held = materialize(probably_among(texts, "id", asked), "texts")
     return materialize(near.join(held.select(F.col("id").alias("id_a"), F.col("text").alias("text_a")), "id_a")
                        .join(held.select(F.col("id").alias("id_b"), F.col("text").alias("text_b")), "id_b")
                        .where(similar("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst")),
@@ -244,19 +191,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     as it comes, and rows with a null key get no component. Other columns are
     not read.
     """
-    work = f"{shared_dir(docs.sparkSession)}/placelink-stages"
+    spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     both = materialize(texts.mapInArrow(_features(words), _FEATURES), "features")
-    sets = both.where("gram is null").drop("gram")
-    often = materialize(both.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("count")), "often")
-    top = often.where(most_frequent(often, FREQUENT)).toPandas()
-    grams, counts = top["gram"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
-    order = np.argsort(grams)
+    sets = both.where("slot is null").drop("slot")
+    levels = spark.sparkContext.broadcast(gram_levels(both.where("slot is not null").select("slot", "n")))
     # documents with equal sets are one class, whose text is that of its smallest key
     classes = materialize(sets.where("n > 0 and id is not null").groupBy("cls", "n")
                           .agg(F.min("id").alias("first"), F.first("bits").alias("bits")), "classes")
     posts = materialize(texts.where("id is not null").select("text").mapInArrow(
-        _prefixes(words, percent, grams[order], counts[order]), "gram long, cls long, n int, at int"), "prefixes")
+        _prefixes(words, percent, levels), "gram long, cls long, n int, at int"), "prefixes")
+    # most n-grams of a prefix occur nowhere else: only the others go on
+    repeated = materialize(posts.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("gram"), "repeated")
+    posts = materialize(probably_among(posts, "gram", repeated), "postings")
     leaders = materialize(posts.groupBy("gram").agg(F.min(F.struct("at", "n", "cls")).alias("lead"),
                                                     F.min("cls").alias("low"), F.max("cls").alias("high"))
                           .where("low < high").select("gram", F.col("lead.cls").alias("a"), F.col("lead.n").alias("n_a"),
@@ -265,24 +212,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     shared = materialize(member.join(leaders, "gram"), "shared")
     links = _verified(shared.where("a != b").where(_may_link(percent)), classes, texts, words, percent)
     # what the leaders left apart: documents of one n-gram that lie in several groups, none of them the leader's
-    groups = component_labels(links, work)
+    groups = component_labels(links, new_folder(spark))
     rest = (shared.join(groups.select(F.col("id").alias("b"), "component"), "b", "left")
-            .join(groups.select(F.col("id").alias("a"), F.col("component").alias("leading")), "a", "left")
-            .withColumns({"component": F.coalesce("component", "b"), "leading": F.coalesce("leading", "a")}))
+            .withColumn("component", F.coalesce("component", "b")))
     rest = rest.where("a != b").select("gram", "b", "n_b", "at_b", "component").distinct()
     # n-grams with the same documents would give the same pairs, and one of them is enough
     mixed = (rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("b")).alias("members"))
              .where("low < high").groupBy("rows", "members", "low", "high").agg(F.min("gram").alias("gram")).select("gram"))
-    rest = materialize(rest.join(mixed, "gram")
-                       .join(classes.select(F.col("cls").alias("b"), _words_of_maps().alias("maps")), "b")
-                       .select("*", F.col("maps.map").alias("map_b"), F.col("maps.half").alias("half_b")).drop("maps"), "rest")
+    rest = materialize(rest.join(mixed, "gram"), "rest")
     left = rest.select("gram", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("at_b").alias("at_a"),
-                       F.col("component").alias("other"), F.col("map_b").alias("map_a"), F.col("half_b").alias("half_a"))
+                       F.col("component").alias("other"))
     apart = left.join(rest, (left["gram"] == rest["gram"]) & (F.col("a") < F.col("b")) & (
-        F.col("other") != F.col("component")) & _may_link(percent) & _differ_little(percent)).select("a", "b")
+        F.col("other") != F.col("component")) & _may_link(percent)).select("a", "b")
     more = _verified(apart, classes, texts, words, percent)
-    found = component_labels(links.unionByName(more), work)
+    found = component_labels(links.unionByName(more), new_folder(spark))
     named = classes.join(found.withColumnRenamed("id", "cls"), "cls", "left").withColumn(
         "component", F.coalesce("component", "cls"))
     lowest = materialize(named.groupBy("component").agg(F.min("first").alias("component_id")), "lowest")

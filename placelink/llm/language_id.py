@@ -50,7 +50,10 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_trigrams(labelled: DataFrame, text: str = "text", language: str = "lang") -> TrigramModel:
-    """Trigram shares by language, from about ``SAMPLE_TEXTS`` labelled texts of each, chosen by a hash."""
+    """Trigram shares by language, from about ``SAMPLE_TEXTS`` labelled texts of each, chosen by a hash.
+
+    Without any labelled text the model knows no language.
+    """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).where(
         "language is not null and text is not null")
     texts = rows.groupBy("language").agg(F.count(F.lit(1)).alias("texts"))
@@ -71,7 +74,7 @@ def fit_trigrams(labelled: DataFrame, text: str = "text", language: str = "lang"
     found = sample.mapInArrow(count, "language string, bucket long, count long").groupBy("language", "bucket").agg(
         F.sum("count").alias("count")).toPandas()
     if found.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return TrigramModel((), np.zeros((BUCKETS, 0), np.float32))
     table = found.pivot(index="bucket", columns="language", values="count").sort_index().to_numpy(np.float64) + 0.5
     return TrigramModel(tuple(sorted(found["language"].unique())), np.log(table / table.sum(0)).astype(np.float32))
 
@@ -118,8 +121,13 @@ def identify_languages(rows: DataFrame, model: TrigramModel, key: str, text: Col
     ``kept``: the text has letters and the language's posterior is at least
     ``least``. A null or empty text gets the language that the other evidence
     suggests and is not kept. Null evidence is a value of its own: it says as
-    much as it proves to. Repeated rows are judged alike and all returned.
+    much as it proves to. Repeated rows are judged alike and all returned. A
+    model without languages tells nothing: every row is kept, with null results.
     """
+    if not model.languages:
+        none = F.lit(None).cast("string")
+        return rows.select(F.col(key).alias(key), none.alias("language"), F.lit(None).cast("double").alias("probability"),
+                           none.alias("text_language"), F.lit(True).alias("kept"))
     codes = range(len(model.languages))
 
     @F.pandas_udf("array<double>")
