@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ from placelink.plans.storage import materialize, new_folder
 
 #: Counters that all n-grams fall on by their hash. Their sums put rare n-grams first;
 #: n-grams that share a counter only make the order less sharp.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
+#: Counters that are added up together.
+BLOCK = 1 << 16
 
 
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
@@ -64,7 +67,7 @@ def differing_bits(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(short ^ long).sum())
 
 
-_FEATURES = "id long, n long, cls long, bits binary, slot int"
+_FEATURES = "id long, n long, cls long, bits binary, block int"
 
 
 def _features(words: int):
@@ -72,7 +75,7 @@ def _features(words: int):
     names = [f.split()[0] for f in _FEATURES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int32)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in portions(batches):
             sizes, classes, maps, slots = [], [], [], []
             for grams in shingle_sets(batch.column(1).to_pylist(), words):
@@ -81,15 +84,13 @@ def _features(words: int):
                 maps.append(parity_map(grams))
                 slots.append(_slots(grams))
             held, times = np.unique(np.concatenate(slots), return_counts=True)
-            counts[held] += times.astype(np.int32)
+            counts[held] += times
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
                                    pa.array(maps, pa.binary()), pa.nulls(len(sizes), pa.int32())], names)
-        used = np.flatnonzero(counts)
-        for start in range(0, len(used), 100_000):
-            part = used[start:start + 100_000]
-            empty = pa.nulls(len(part), pa.int64())
-            yield pa.record_batch([empty, pa.array(counts[part].astype(np.int64)), empty, pa.nulls(len(part), pa.binary()),
-                                   pa.array(part.astype(np.int32))], names)
+        blocks = np.minimum(counts, 65_535).astype("<u2").reshape(-1, BLOCK)
+        empty = pa.nulls(len(blocks), pa.int64())
+        yield pa.record_batch([empty, pa.array(np.full(len(blocks), TaskContext.get().partitionId())), empty,
+                               pa.array([b.tobytes() for b in blocks], pa.binary()), pa.array(np.arange(len(blocks), dtype=np.int32))], names)
     return run
 
 
@@ -98,13 +99,22 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
 
+def _add_up(table: pa.Table) -> pa.Table:
+    """Sums of one block's counters."""
+    total = np.zeros(BLOCK, np.uint64)
+    for bits in table["bits"].to_pylist():
+        total += np.frombuffer(bits, f"<u{len(bits) // BLOCK}")
+    return pa.table({"block": table["block"][:1], "bits": pa.array([total.tobytes()], pa.binary())})
+
+
 def gram_levels(counts: DataFrame) -> np.ndarray:
-    """Logarithm of every counter's sum, from the tasks' counts (slot, n), as one byte each."""
-    level = F.floor(8 * F.log2(F.sum("n") + 1)).cast("short")
-    found = counts.groupBy("slot").agg(level.alias("level")).toArrow()
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[found["slot"].to_numpy()] = np.minimum(found["level"].to_numpy(), 255)
-    return levels
+    """Logarithm of every counter's sum over all tasks, as one byte each, from their blocks (n: task, block, bits)."""
+    # in two steps, so that no group grows with the number of tasks
+    part = counts.groupBy("block", F.col("n") % 256).applyInArrow(_add_up, "block int, bits binary")
+    levels = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
+    for block, bits in part.groupBy("block").applyInArrow(_add_up, "block int, bits binary").collect():
+        levels[block] = np.minimum(8 * np.log2(np.frombuffer(bits, np.uint64) + 1.0), 255)
+    return levels.ravel()
 
 
 def prefix_length(size: np.ndarray | int, percent: int):
@@ -146,6 +156,32 @@ def _may_link(percent: int) -> Column:
             & (shared.cast("long") * union_bound >= (F.col("n_a") + F.col("n_b")).cast("long") * percent))
 
 
+def _short_map() -> Column:
+    """The parity map as 64-bit words, folded once if it is longer than 256 bits."""
+    @F.pandas_udf("array<long>")
+    def words(maps: pd.Series) -> pd.Series:
+        whole = [np.frombuffer(m, np.int64) for m in maps]
+        return pd.Series([m if len(m) <= 4 else m[:len(m) // 2] ^ m[len(m) // 2:] for m in whole], dtype=object)
+
+    return words("bits")
+
+
+def _differ_little(percent: int) -> Column:
+    """Parity maps of similar sets differ in at most as many bits as the sets in n-grams; the longer map is folded."""
+    def bits(left: Column, right: Column) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+
+    def folded(name: str) -> Column:
+        half = F.size(name) / 2
+        return F.zip_with(F.slice(name, F.lit(1), half.cast("int")), F.slice(name, (half + 1).cast("int"), half.cast("int")),
+                          lambda x, y: x.bitwiseXOR(y))
+
+    a, b, size_a, size_b = F.col("map_a"), F.col("map_b"), F.size("map_a"), F.size("map_b")
+    found = (F.when(size_a == size_b, bits(a, b)).when(size_a == 2 * size_b, bits(folded("map_a"), b))
+             .when(size_b == 2 * size_a, bits(a, folded("map_b"))).otherwise(0))
+    return found * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose texts are similar, as edges (src, dst)."""
     @F.pandas_udf("boolean")
@@ -194,8 +230,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     both = materialize(texts.mapInArrow(_features(words), _FEATURES), "features")
-    sets = both.where("slot is null").drop("slot")
-    levels = spark.sparkContext.broadcast(gram_levels(both.where("slot is not null").select("slot", "n")))
+    sets = both.where("block is null").drop("block")
+    levels = spark.sparkContext.broadcast(gram_levels(both.where("block is not null").select("block", "n", "bits")))
     # documents with equal sets are one class, whose text is that of its smallest key
     classes = materialize(sets.where("n > 0 and id is not null").groupBy("cls", "n")
                           .agg(F.min("id").alias("first"), F.first("bits").alias("bits")), "classes")
@@ -220,11 +256,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     mixed = (rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("b")).alias("members"))
              .where("low < high").groupBy("rows", "members", "low", "high").agg(F.min("gram").alias("gram")).select("gram"))
-    rest = materialize(rest.join(mixed, "gram"), "rest")
+    rest = materialize(rest.join(mixed, "gram").join(classes.select(F.col("cls").alias("b"), _short_map().alias("map_b")), "b"), "rest")
     left = rest.select("gram", F.col("b").alias("a"), F.col("n_b").alias("n_a"), F.col("at_b").alias("at_a"),
-                       F.col("component").alias("other"))
+                       F.col("component").alias("other"), F.col("map_b").alias("map_a"))
     apart = left.join(rest, (left["gram"] == rest["gram"]) & (F.col("a") < F.col("b")) & (
-        F.col("other") != F.col("component")) & _may_link(percent)).select("a", "b")
+        F.col("other") != F.col("component")) & _may_link(percent) & _differ_little(percent)).select("a", "b")
     more = _verified(apart, classes, texts, words, percent)
     found = component_labels(links.unionByName(more), new_folder(spark))
     named = classes.join(found.withColumnRenamed("id", "cls"), "cls", "left").withColumn(
