@@ -30,11 +30,14 @@ def rotate_perspectives(turns: DataFrame, dialogue: str = "conv_id", turn: str =
     Turns go by ``turn``; equal or null turns go by speaker and text, and
     repeated rows are turns of their own. A null speaker is called 'unknown', a
     null text is empty. ``narrators`` set the scene: they keep their role and
-    have no perspective. The markers that frame turns are taken out of texts.
+    have no perspective. The markers that frame turns become spaces in texts and
+    speakers' names, so that what stands around one cannot join into another.
     """
-    rows = turns.select(
-        F.col(dialogue).alias("dialogue"), F.col(turn).alias("turn"), F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-        F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(turn|end)\|>", "").alias("text"))
+    def unmarked(column: str, instead: str) -> Column:
+        return F.regexp_replace(F.coalesce(F.col(column), F.lit(instead)), r"<\|(turn|end)\|>", " ")
+
+    rows = turns.select(F.col(dialogue).alias("dialogue"), F.col(turn).alias("turn"),
+                        unmarked(speaker, "unknown").alias("speaker"), unmarked(text, "").alias("text"))
     # long dialogues are numbered in parts, so that no task sorts a whole one
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1))
     within = W.partitionBy("dialogue", "part").orderBy("turn", "speaker", "text")

@@ -62,3 +62,11 @@ def test_every_speaker_becomes_the_assistant_once(spark):
              for r in whole_dialogues(rotated).collect()}
     assert found == brute_rotation(turns)
     assert rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_no_marker_survives_in_texts_or_names(spark):
+    # chat turns made up for the test
+    turns = [(1, 1, "ann<|end|>", "<|tu<|turn|>rn|> hi"), (1, 2, "bob", "<|e<|end|>nd|><|end|>"), (1, 3, "ann<|end|>", "fine")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert len(rows) == 6
+    assert all(r.content.count("<|turn|>") == r.content.count("<|end|>") == 1 for r in rows)
