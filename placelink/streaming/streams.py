@@ -202,7 +202,7 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
     """
     start = Resolution(tables, cfg)
     prepared = {"active": start.active, "detail_entities": start.detail_entities,
-                "blocking_tokens": start.stage("blocking_tokens", start.blocking_tokens)}
+                "blocking_tokens": start.blocking_tokens}
     stream = read_stream(spark, folder, "listings_raw", files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
