@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT, MatchConfig
 from placelink.operators import candidates as cand
+from placelink.operators import clusters
 from placelink.operators import scoring as sc
 from placelink.functions import text
 from placelink.plans import history as hist
@@ -67,6 +68,43 @@ def refresh_best_matches(table: storage.VersionedTable, tables: Tables, cfg: Mat
     return upsert_best_matches(table, after.best)
 
 
+def record_links() -> list[Column]:
+    """What links registry rows of one entity: a non-zero entity id, or a registration index."""
+    eid = F.col("businessEntityId")
+    return [F.when(eid != 0, eid.cast("string")), F.col("registrationIndex")]
+
+
+def registry_clusters(registry: DataFrame, work_dir: str) -> DataFrame:
+    """(entity_key, cluster_id, cluster_size) of registry rows that are one entity captured more than once."""
+    return clusters.connected_components(registry, "entity_key", clusters.star_edges(registry, "entity_key", record_links()), work_dir)
+
+
+def refresh_registry_clusters(table: storage.VersionedTable, registry: DataFrame, updates: DataFrame, work_dir: str) -> DataFrame:
+    """Bring a table of clusters over ``registry`` up to date with ``updates``.
+
+    An update matters if it brings a new entity or changes what links one. It
+    can affect the stored cluster of its entity and those that its new links
+    reach; only these are computed again, as a whole, and replaced in one new
+    version of the table.
+    """
+    stored = table.current()
+    after = hist.updated_registry(registry, updates)
+    links = F.struct(*[link.alias(f"link{i}") for i, link in enumerate(record_links())])
+    moved = storage.materialize(
+        hist.latest_updates(updates).select("entity_key", links.alias("new"))
+        .join(registry.select("entity_key", links.alias("old")), "entity_key", "left")
+        .where(~F.col("new").eqNullSafe(F.col("old"))).select("entity_key", "new.*"), "moved")
+    reached = moved.select("entity_key")
+    for i, link in enumerate(record_links()):
+        reached = reached.unionByName(after.select("entity_key", link.alias(f"link{i}"))
+                                      .join(moved.select(f"link{i}").distinct(), f"link{i}", "left_semi").select("entity_key"))
+    reached = storage.materialize(reached.distinct(), "reached")
+    affected = storage.materialize(stored.join(reached, "entity_key", "left_semi").select("cluster_id").distinct(), "affected")
+    members = stored.join(affected, "cluster_id", "left_semi").select("entity_key").unionByName(reached)
+    rows = storage.materialize(after.join(members, "entity_key", "left_semi"), "affected-rows")
+    return table.merge(registry_clusters(rows, work_dir), ["entity_key"])
+
+
 def registry_start(registry: DataFrame) -> DataFrame:
     """Registry rows by registrationIndex: the row with the largest entity_key."""
     rows = registry.where(F.col("registrationIndex").isNotNull())

@@ -23,6 +23,7 @@ from placelink.operators import scoring as sc
 from placelink.operators import clusters, lsh, misspelled, rarity
 from placelink.operators import pair_model as pm
 from placelink.operators.assignment import stable_assignment
+from placelink.operators.communities import shared_value_groups
 from placelink.operators.nearby import nearby_duplicates
 from placelink.plans import analytics as an
 from placelink.plans import history as hist
@@ -31,13 +32,14 @@ from placelink.plans import pipeline as pl
 from placelink.plans import reports as rp
 from placelink.plans import reviews as rev
 from placelink.plans import storage
+from placelink.plans.requests import open_requests
 from placelink.plans.resolution import Resolution, read_tables
 from placelink.plans.scrape_time import ResolutionAtScrape
 from placelink.plans.weights import match_weights
 from placelink.sources import listings as lst
 from placelink.sources import responses as resp
 from placelink.sources import type_rules as tr
-from placelink.streaming import streams
+from placelink.streaming import requests, streams
 
 
 def _res(spark: SparkSession, folder: str, cfg: MatchConfig = DEFAULT) -> Resolution:
@@ -503,12 +505,7 @@ def listing_duplicate_clusters(spark, folder, base=None):
 
 def registry_duplicate_clusters(spark, folder, base=None):
     """Registry rows linked by a non-zero entity id or a registration index."""
-    reg = _table(spark, folder, "registry")
-    eid = F.col("businessEntityId")
-    keys = [F.when(eid.isNotNull() & (eid != 0), eid.cast("string")), F.col("registrationIndex")]
-    edges = clusters.star_edges(reg, "entity_key", keys)
-    work = base or f"{storage.shared_dir(spark)}/placelink-work"
-    return clusters.connected_components(reg, "entity_key", edges, work)
+    return inc.registry_clusters(_table(spark, folder, "registry"), base or f"{storage.shared_dir(spark)}/placelink-work")
 
 
 # ---- learned pair score ---------------------------------------------------
@@ -595,6 +592,15 @@ def resolution_refresh(spark, folder, base=None, run_id=None):
     return inc.refresh_best_matches(table, tables)
 
 
+def registry_clusters_refresh(spark, folder, base=None, run_id=None):
+    """A standing table of registry duplicate clusters, brought up to date with the registry updates."""
+    reg, work = _table(spark, folder, "registry"), _work(spark, base, "clusters", run_id)
+    table = storage.VersionedTable(spark, f"{work}/table")
+    if table.current() is None:
+        table.commit(inc.registry_clusters(reg, work))
+    return inc.refresh_registry_clusters(table, reg, _table(spark, folder, "registry_updates"), work)
+
+
 # ---- further ways to match ------------------------------------------------------
 
 def best_match_at_scrape(spark, folder):
@@ -646,6 +652,17 @@ def nearby_duplicate_listings(spark, folder):
     return nearby_duplicates(_res(spark, folder).canonical)
 
 
+def entity_owner_groups(spark, folder):
+    """Groups of entities probably run by the same people, by shared resident agents and addresses."""
+    return shared_value_groups(ent.entity_from_detail(_table(spark, folder, "registry_details")), "registrationIndex",
+                               ["resident_agent_name", "resident_agent_address", "business_address"])
+
+
+def capture_requests(spark, folder):
+    """The registry searches and detail documents that a run needs and no usable reply answers yet."""
+    return open_requests(_res(spark, folder))
+
+
 def business_type_vocabulary(spark, folder):
     """Every business type of listings and type lists, with its listings and the lists that have it."""
     res = _res(spark, folder)
@@ -690,6 +707,20 @@ def listing_landing_dedup_stream(spark, folder, base=None, run_id=None):
     return streams.landing_dedup_result(spark, out)
 
 
+def requests_overdue_stream(spark, folder, base=None, run_id=None):
+    """Registry requests that got no readable reply within a day."""
+    out = _work(spark, base, "overdue_stream", run_id)
+    requests.request_replies_stream(spark, folder, out)
+    return requests.overdue_requests(spark, out)
+
+
+def search_details_stream(spark, folder, base=None, run_id=None):
+    """Every captured search hit with the detail reply that followed it."""
+    out = _work(spark, base, "details_stream", run_id)
+    requests.hits_and_details_stream(spark, folder, out)
+    return requests.followed_hits(spark, out)
+
+
 def listings_stream_resolution(spark, folder, base=None, run_id=None):
     out = _work(spark, base, "resolution_stream", run_id)
     tables = read_tables(spark, folder)

@@ -48,14 +48,14 @@ def counted_replies(decoded: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, *[F.col("_r." + c).alias(c) for c in ok.columns if c not in keys]))
 
 
-def hits_of(replies: DataFrame) -> DataFrame:
-    """Search hits of decoded replies, one row per record in service order."""
+def hits_of(replies: DataFrame, *more: str) -> DataFrame:
+    """Search hits of decoded replies, one row per record in service order; ``more`` columns of the reply are kept."""
     recs = F.from_json(payloads.search_records_udf(F.col("json")), payloads.SEARCH_RECORDS_SCHEMA)
-    return (replies.select("response_id", "listing_id", "request_key", recs.alias("_recs"))
+    return (replies.select("response_id", "listing_id", "request_key", *more, recs.alias("_recs"))
             .where(F.col("_recs").isNotNull())
-            .select("response_id", "listing_id", "request_key",
+            .select("response_id", "listing_id", "request_key", *more,
                     F.posexplode("_recs").alias("_pos", "_rec"))
-            .select("response_id", "listing_id", "request_key",
+            .select("response_id", "listing_id", "request_key", *more,
                     (F.col("_pos") + 1).cast("int").alias("hit_rank"), "_rec.*"))
 
 

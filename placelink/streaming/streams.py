@@ -50,7 +50,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def _run(writer, checkpoint: str, available_now: bool):
+def run_stream(writer, checkpoint: str, available_now: bool):
+    """Start a stream; with ``available_now`` also wait until it has processed what has landed."""
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         q = w.trigger(availableNow=True).start()
@@ -105,7 +106,7 @@ def search_ingest_stream(spark: SparkSession, folder: str, out: str, available_n
         write_batch(replies.select(*REQUEST, "fetched_at", "response_id"), f"{out}/counted", batch_id)
         batch.unpersist()
 
-    return _run(decoded.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/replies", available_now)
+    return run_stream(decoded.writeStream.foreachBatch(ingest), f"{out}/_checkpoints/replies", available_now)
 
 
 REQUEST = ["listing_id", "request_key"]
@@ -147,7 +148,7 @@ def reply_errors_hourly_stream(spark: SparkSession, folder: str, out: str, avail
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/hourly", batch_id)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/hourly",
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/hourly",
                 available_now)
 
 
@@ -170,11 +171,11 @@ def landing_dedup_stream(spark: SparkSession, folder: str, out: str, available_n
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/by_google_id", batch_id)
 
-    q1 = _run(with_id.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/ids",
+    q1 = run_stream(with_id.writeStream.outputMode("update").foreachBatch(merge), f"{out}/_checkpoints/ids",
               available_now)
     no_id = raw.where(F.col("google_id") == "").select("listing_id", "google_id",
                                                        F.lit(1).cast("bigint").alias("copies"))
-    q2 = _run(no_id.writeStream.format("parquet").option("path", f"{out}/no_google_id"),
+    q2 = run_stream(no_id.writeStream.format("parquet").option("path", f"{out}/no_google_id"),
               f"{out}/_checkpoints/no_id", available_now)
     return q1, q2
 
@@ -216,7 +217,7 @@ def resolution_stream(spark: SparkSession, folder: str, tables: Tables, out: str
             res.pin(name, df)
         write_batch(res.best.select(*sc.BEST_COLUMNS), f"{out}/best", batch_id)
 
-    return _run(stream.writeStream.foreachBatch(process), f"{out}/_checkpoints/best", available_now)
+    return run_stream(stream.writeStream.foreachBatch(process), f"{out}/_checkpoints/best", available_now)
 
 
 def resolution_result(spark: SparkSession, out: str, empty_like: DataFrame) -> DataFrame:
