@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 32
+#: Rows whose probabilities are computed together, so that they stay in the processor's cache.
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-values))
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+def _log_odds(logits: np.ndarray, chosen: np.ndarray, slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """(log probability of the chosen column of each row, its gradient with the sign turned); ``logits`` are used up."""
+    rows = np.arange(len(logits))
+    logits -= logits.max(1, keepdims=True)
+    picked = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    if slope:
+        logits /= total[:, None]
+        logits[rows, chosen] -= 1
+    return picked - np.log(total), logits if slope else None
 
 
 class GatedModel:
@@ -124,30 +134,35 @@ class GatedModel:
     def predict(self, states: np.ndarray, symbols: np.ndarray, gradients: Weights | None = None):
         """Natural log probability of each symbol; with ``gradients`` also the gradient of the loss by state."""
         w, shape = self.weights, self.shape
-        classes, rows = shape.class_of(symbols), np.arange(len(symbols))
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        found = logs[rows, classes]
-        down = None
+        # by class, so that the words of one class are next to each other
+        order = np.argsort(shape.class_of(symbols).astype(np.int16), kind="stable")
+        states, symbols = states[order], symbols[order]
+        classes = shape.class_of(symbols)
+        bounds = np.searchsorted(classes, np.arange(shape.heads + 1))
+        found, down = np.empty(len(symbols), np.result_type(states, w["class"])), None
         if gradients is not None:
-            error = np.exp(logs)
-            error[rows, classes] -= 1
-            gradients["class"], gradients["class_bias"] = states.T @ error, error.sum(0)
-            gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            down = error @ w["class"].T
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(shape.heads + 1))
-        for c in range(shape.heads):
-            own = order[bounds[c]:bounds[c + 1]]
-            if len(own):
-                inner = _log_softmax(states[own] @ w["word"][c] + w["word_bias"][c])
-                at = np.arange(len(own)), symbols[own] % shape.words
-                found[own] += inner[at]
-                if gradients is not None:
-                    error = np.exp(inner)
-                    error[at] -= 1
-                    gradients["word"][c], gradients["word_bias"][c] = states[own].T @ error, error.sum(0)
-                    down[own] += error @ w["word"][c].T
-        return found, down
+            down = np.empty_like(states)
+            for k in ("class", "class_bias", "word", "word_bias"):
+                gradients[k] = np.zeros_like(w[k])
+        for a in range(0, len(symbols), BLOCK):
+            part = slice(a, a + BLOCK)
+            found[part], error = _log_odds(states[part] @ w["class"] + w["class_bias"], classes[part], down is not None)
+            if down is not None:
+                gradients["class"] += states[part].T @ error
+                gradients["class_bias"] += np.ones(len(error), error.dtype) @ error
+                down[part] = error @ w["class"].T
+        for c in np.flatnonzero(np.diff(bounds)):
+            for a in range(bounds[c], bounds[c + 1], BLOCK):
+                part = slice(a, min(a + BLOCK, bounds[c + 1]))
+                inner, error = _log_odds(states[part] @ w["word"][c] + w["word_bias"][c], symbols[part] % shape.words, down is not None)
+                found[part] += inner
+                if down is not None:
+                    gradients["word"][c] += states[part].T @ error
+                    gradients["word_bias"][c] += np.ones(len(error), error.dtype) @ error
+                    down[part] += error @ w["word"][c].T
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return found[back], None if down is None else down[back]
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Natural log probability that the symbols of each text have."""
@@ -165,7 +180,7 @@ class GatedModel:
             total += np.bincount(owner[part][live], found, len(texts))
         return total
 
-    def train(self, texts: list[np.ndarray], end: int, rate: float, width: int = 48) -> float:
+    def train(self, texts: list[np.ndarray], end: int, rate: float, width: int = 384) -> float:
         """One pass of truncated backpropagation with Adam steps; returns the mean loss."""
         symbols, owner = lanes(texts, width)
         state = np.zeros((symbols.shape[1], self.shape.hidden), np.float32)
@@ -177,11 +192,20 @@ class GatedModel:
             loss, gradients, state = self.gradients(inputs, opens, symbols[part], live, state)
             losses.append(loss)
             step += 1
+            count, scale = np.float32(live.sum()), np.float32(rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step))
             for k, g in gradients.items():
-                g = np.clip(g / live.sum(), -1, 1)
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.weights[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+                g /= count
+                np.clip(g, -1, 1, out=g)
+                first[k] *= 0.9
+                first[k] += np.float32(0.1) * g
+                g *= g
+                second[k] *= 0.99
+                second[k] += np.float32(0.01) * g
+                np.sqrt(second[k], out=g)
+                g += np.float32(1e-6)
+                np.divide(first[k], g, out=g)
+                g *= scale
+                self.weights[k] -= g
         return float(np.mean(losses)) if losses else 0.0
 
     def gradients(self, inputs: np.ndarray, opens: np.ndarray, symbols: np.ndarray, live: np.ndarray,
@@ -209,5 +233,8 @@ class GatedModel:
         flat, seen = seen_by.reshape(-1, 3 * hidden), inputs.ravel()
         out["back"], out["bias"], out["into"] = back_by, flat.sum(0), w["embed"][seen].T @ flat
         out["embed"] = np.zeros_like(w["embed"])
-        np.add.at(out["embed"], seen, flat @ w["into"].T)
+        order = np.argsort(seen.astype(np.int16 if len(w["embed"]) < 1 << 15 else seen.dtype), kind="stable")
+        own = seen[order]
+        firsts = np.flatnonzero(np.diff(own, prepend=-1))
+        out["embed"][own[firsts]] = np.add.reduceat((flat @ w["into"].T)[order], firsts)
         return -float(found.mean()), out, states[-1]

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ class Training:
 
     words: int = 4_000_000
     workers: int = 6
-    passes: int = 3
-    rate: float = 0.01
+    passes: int = 1
+    rate: float = 0.02
 
     def rounds(self, total: int) -> tuple[int, int]:
         """(workers, rounds of a pass) that take ``total`` words in portions of one size; both grow with the words."""
@@ -127,17 +128,26 @@ def _pack(texts: pa.Table) -> pa.Table:
 def _pass(shape: Shape, end: int, weights, rate: float):
     """Every worker's way through its portion, from the common weights to its own."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows.slice(i, 1) for rows in batches for i in range(rows.num_rows)):
             for ids in batch.column(0):
                 symbols = np.frombuffer(ids.as_py(), np.int32)
                 texts = np.split(symbols, np.flatnonzero(symbols == end)[:-1] + 1)
                 model = GatedModel(shape, {k: v.copy() for k, v in weights.value.items()})
                 model.train(texts, end, rate)
-                yield pa.record_batch([pa.array([pickle.dumps(model.weights)], pa.binary()), pa.array([len(symbols)])],
-                                      ["weights", "words"])
+                share = {k: v * np.float64(len(symbols)) for k, v in model.weights.items()}
+                yield pa.record_batch([batch.column(1), pa.array([pickle.dumps(share)], pa.binary()), pa.array([len(symbols)])],
+                                      ["team", "weights", "words"])
     return train
 
 
+def _add_up(models: pa.Table) -> pa.Table:
+    """The sum of a team's weights, each worker's multiplied by its words."""
+    total: dict[str, np.ndarray] = {}
+    for own in models.column("weights"):
+        total = {k: total.get(k, 0) + v for k, v in pickle.loads(own.as_py()).items()}
+    return pa.table({"weights": pa.array([pickle.dumps(total)], pa.binary()), "words": pa.array([pc.sum(models.column("words")).as_py()])})
+
+
 def _fit(learned: DataFrame, total: int, lexicon: Lexicon, training: Training) -> dict[str, np.ndarray]:
     """Weights after ``passes`` over all texts, averaged after each round of portions."""
     spark, shape = learned.sparkSession, lexicon.shape
@@ -157,13 +167,16 @@ def _fit(learned: DataFrame, total: int, lexicon: Lexicon, training: Training) -
     texts.groupBy("round", "worker").applyInArrow(_pack, fields).write.partitionBy("round").parquet(path)
     dealt = spark.read.schema(fields).parquet(path)
     weights = start_weights(shape, lexicon.symbol_counts)
+    teams = math.isqrt(workers)  # added up in Spark first, so the driver gets few models however many workers there are
     for step in range(training.passes * rounds):
         train = _pass(shape, lexicon.end, spark.sparkContext.broadcast(weights), training.rate / (1 + step / rounds) ** 0.5)
-        own = dealt.where(F.col("round") == step % rounds).repartitionByRange(workers, "worker").select("ids")
-        fitted = own.mapInArrow(train, "weights binary, words long").collect()
+        own = dealt.where(F.col("round") == step % rounds).repartitionByRange(workers, "worker").select(
+            "ids", (F.col("worker") % teams).alias("team"))
+        fitted = (own.mapInArrow(train, "team long, weights binary, words long").groupBy("team")
+                  .applyInArrow(_add_up, "weights binary, words long").collect())
         if fitted:
-            models, sizes = [pickle.loads(r.weights) for r in fitted], [r.words for r in fitted]
-            weights = {k: np.average([m[k] for m in models], axis=0, weights=sizes).astype(np.float32) for k in weights}
+            sums, words = [pickle.loads(r.weights) for r in fitted], sum(r.words for r in fitted)
+            weights = {k: (sum(s[k] for s in sums) / words).astype(np.float32) for k in weights}
     return weights
 
 
