@@ -141,13 +141,14 @@ def read_report(spark: SparkSession, out: str) -> DataFrame:
 
 def run_from_files(spark: SparkSession, listings_csv: str, include_list: str, exclude_list: str,
                    registry: DataFrame, registry_details: DataFrame, run_id: str, base: str | None = None,
-                   cfg: MatchConfig = DEFAULT) -> DataFrame:
+                   cfg: MatchConfig = DEFAULT, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """The whole run from a listings CSV and two text files of business types.
 
+    ``encoding`` and ``multi_line`` say how to read the CSV (see ``scan_listings_csv``).
     Returns the final report as its CSV file holds it, or no rows when no
     listing passes the filters.
     """
-    tables = Tables(lst.scan_listings_csv(spark, listings_csv),
+    tables = Tables(lst.scan_listings_csv(spark, listings_csv, encoding, multi_line),
                     tr.type_rules_from_files(spark, include_list, exclude_list), registry, registry_details)
     if run(spark, tables, run_id, base, cfg).isEmpty():
         return spark.createDataFrame([], ", ".join(f"{c} {REPORT_TYPES.get(c, 'string')}" for c, _ in rp.REPORT_COLUMNS))

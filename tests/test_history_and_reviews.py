@@ -89,21 +89,22 @@ def test_reviews_confirm_and_reject(spark, small):
             assert row.confidence_score == pytest.approx(usual[key]["confidence_score"])
 
 
-def test_a_run_from_files_keeps_text_and_order(spark, scratch):
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16"])
+def test_a_run_from_files_keeps_text_and_order(spark, scratch, encoding):
     # made-up listings whose cells are hard to carry through a CSV file
     names = ['Casa "Azul", Inc', "Dos\nPisos", " Orilla ", "NA", "Café\r\nSol", "back\\slash"]
     rows = _listing(spark, [{"listing_id": i, "name": n, "postal_code": "00908"} for i, n in enumerate(names)])
     (rows.coalesce(1).orderBy("listing_id").select(*[F.col(c).alias(lst.CSV_HEADERS[c]) for c in reversed(lst.EXPORT_COLUMNS)])
-     .write.options(header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False,
+     .write.options(header=True, escape='"', quoteAll=True, encoding=encoding, ignoreLeadingWhiteSpace=False,
                     ignoreTrailingWhiteSpace=False).csv(f"{scratch}/in"))
-    read = lst.scan_listings_csv(spark, f"{scratch}/in").orderBy("listing_id").collect()
+    read = lst.scan_listings_csv(spark, f"{scratch}/in", encoding).orderBy("listing_id").collect()
     assert [r.name for r in read] == names and {r.postal_code for r in read} == {"00908"}
 
     for rule in ("include", "exclude"):
         _rules(spark).where(F.col("rule") == rule).select("business_type").write.text(f"{scratch}/{rule}")
     registry = _registry(spark, [(1, 1, "1-111", "CASA AZUL INC", "ACTIVE")])
     report = pl.run_from_files(spark, f"{scratch}/in", f"{scratch}/include", f"{scratch}/exclude", registry,
-                               _details(spark, []), "run", scratch).collect()
+                               _details(spark, []), "run", scratch, encoding=encoding).collect()
     assert sorted(r.location_name for r in report) == sorted(names)
     assert [r.legal_name for r in report if r.location_name == names[0]] == ["CASA AZUL INC"]
     assert {(r.review_rating, r.number_of_reviews, r.website) for r in report} == {(4.5, 10, "")}
