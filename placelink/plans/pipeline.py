@@ -101,9 +101,10 @@ def write_report(filtered: DataFrame, validated: DataFrame, out: str, cfg: Match
 
 
 def run(spark: SparkSession, tables: Tables, run_id: str, base: str | None = None,
-        cfg: MatchConfig = DEFAULT) -> DataFrame:
+        cfg: MatchConfig = DEFAULT, resolution: type[Resolution] = Resolution) -> DataFrame:
     """The whole run. Returns the best match of every filtered listing; with no
-    filtered listing it writes no output and returns no rows."""
+    filtered listing it writes no output and returns no rows. ``resolution``
+    says where candidates come from."""
     out = storage.run_dir(spark, run_id, base)
     valid, rejected = lst.split_valid(scan(tables))
     canonical = storage.materialize(valid, "canonical")
@@ -112,7 +113,7 @@ def run(spark: SparkSession, tables: Tables, run_id: str, base: str | None = Non
         return spark.createDataFrame([], BEST_SCHEMA)
     write_load(canonical, rejected, out)
     write_snapshot(filtered, out, cfg)
-    res = Resolution(tables, cfg, filtered=filtered)
+    res = resolution(tables, cfg, filtered=filtered)
     results = storage.materialize(res.reranked if tables.rerank_replies is not None else res.resolved, "results")
     stats = rp.run_stats(results, filtered, cfg).first()
     if not stats["passed"]:
@@ -141,15 +142,18 @@ def read_report(spark: SparkSession, out: str) -> DataFrame:
 
 def run_from_files(spark: SparkSession, listings_csv: str, include_list: str, exclude_list: str,
                    registry: DataFrame, registry_details: DataFrame, run_id: str, base: str | None = None,
-                   cfg: MatchConfig = DEFAULT, encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
+                   cfg: MatchConfig = DEFAULT, encoding: str = "UTF-8", multi_line: bool = True,
+                   rerank_replies: DataFrame | None = None) -> DataFrame:
     """The whole run from a listings CSV and two text files of business types.
 
     ``encoding`` and ``multi_line`` say how to read the CSV (see ``scan_listings_csv``).
+    ``rerank_replies`` belong to the ``listing_id`` that the CSV must then have.
     Returns the final report as its CSV file holds it, or no rows when no
     listing passes the filters.
     """
     tables = Tables(lst.scan_listings_csv(spark, listings_csv, encoding, multi_line),
-                    tr.type_rules_from_files(spark, include_list, exclude_list), registry, registry_details)
+                    tr.type_rules_from_files(spark, include_list, exclude_list), registry, registry_details,
+                    rerank_replies)
     if run(spark, tables, run_id, base, cfg).isEmpty():
         return spark.createDataFrame([], ", ".join(f"{c} {REPORT_TYPES.get(c, 'string')}" for c, _ in rp.REPORT_COLUMNS))
     return read_report(spark, storage.run_dir(spark, run_id, base))

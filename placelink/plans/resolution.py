@@ -178,6 +178,11 @@ class Resolution:
     def shortlist(self) -> DataFrame:
         return self.stage("shortlist", cand.shortlist(self.capped, ["norm_name"], self.name_column, self.cfg))
 
+    @cached_property
+    def names_with_candidates(self) -> DataFrame:
+        # every candidate has a name, so each name with candidates has a shortlist
+        return self.shortlist.select("norm_name").distinct()
+
     @cached_property
     def finalists(self) -> DataFrame:
         """Shortlist rows that are finalists without a reranker, with their
@@ -201,8 +206,7 @@ class Resolution:
         surv = survivors.select("norm_name", "pick_rank", "entity_key", *ent.ENTITY_FIELDS,
                                 "name_score", "score_text", "ent_postal", "ent_city",
                                 F.lit(None).cast("string").alias("placeholder"))
-        # every candidate has a name, so each name with candidates has a shortlist
-        has_cand = self.shortlist.select("norm_name").distinct().withColumn("_cand", F.lit(True))
+        has_cand = self.names_with_candidates.withColumn("_cand", F.lit(True))
         surviving_names = self.enriched.where(F.col("source") != "dropped").select("norm_name").distinct()
         empty = (self.names.select("norm_name")
                  .join(surviving_names, "norm_name", "left_anti")
