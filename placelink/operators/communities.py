@@ -6,25 +6,60 @@ group with which it shares most. A value held by ``h`` records weighs
 nothing and are left out. That bounds the groups a record is compared with,
 however common a value is. Records meet the groups of a value as counts, never
 each other.
+
+A record need not meet all groups of its most common value. Of those that it
+shares nothing else with, only the one with most members there can be its best.
+The groups of its rarer values are all compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placelink.plans.storage import materialize
 
 
 def weighted_values(records: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """(id, value, weight) for every value that counts; null and empty ones do not. Each column is a kind of its own."""
+    """(id, value, weight, common, common_weight) for every value that counts; null and empty ones do not.
+
+    Each column is a kind of its own. Values are numbered; ``common`` is the most common value of the record.
+    """
     kinds = [F.struct(F.lit(i).alias("kind"), F.col(c).alias("text")) for i, c in enumerate(values)]
-    held = materialize(records.select(F.col(key).alias("id"), F.explode(F.array(*kinds)).alias("value"))
-                       .where("value.text != ''").distinct(), "held")
-    weights = materialize(held.groupBy("value").agg(F.count(F.lit(1)).alias("holders"))
+    held = materialize(records.select(F.col(key).alias("id"), F.explode(F.array(*kinds)).alias("text"))
+                       .where("text.text != ''").distinct(), "held")
+    weights = materialize(held.groupBy("text").agg(F.count(F.lit(1)).alias("holders"))
                           .where("holders between 2 and 1000")
-                          .select("value", F.expr("1000000 div (holders * holders)").alias("weight")), "weights")
-    return materialize(held.join(weights, "value"), "weighted")
+                          .select("text", F.monotonically_increasing_id().alias("value"),
+                                  F.expr("1000000 div (holders * holders)").alias("weight")), "weights")
+    first = F.min(F.struct("weight", "value")).over(Window.partitionBy("id"))
+    return materialize(held.join(weights, "text").withColumn("first", first).select(
+        "id", "value", "weight", F.col("first.value").alias("common"), F.col("first.weight").alias("common_weight")), "weighted")
+
+
+def group_scores(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """(id, group, other, score): the group each record shares most with is among these, with its full score.
+
+    ``members`` counts the holders (n) of each value in each group (other).
+    """
+    def without_self(n: str) -> Column:
+        return F.col(n) - (F.col("other") == F.col("group")).cast("int")
+
+    rarer = (placed.where("value != common").join(members, "value").groupBy("id", "group", "other", "common", "common_weight")
+             .agg(F.sum(F.col("weight") * without_self("n")).alias("rarer")))
+    there = members.select(F.col("value").alias("common"), "other", F.col("n").alias("more"))
+    full = rarer.join(there, ["common", "other"], "left").select(
+        "id", "group", "other", (F.col("rarer") + F.coalesce(F.col("common_weight") * without_self("more"), F.lit(0))).alias("score"))
+    # two groups, since the first may be the record's own
+    place = F.row_number().over(Window.partitionBy("value").orderBy(F.desc("n"), "other"))
+    largest = members.withColumn("place", place).where("place <= 2").drop("place")
+    common = placed.where("value = common")
+    own = common.join(members.withColumn("group", F.col("other")), ["value", "group"])
+    return reduce(DataFrame.unionByName, [full, *[
+        rows.select("id", "group", "other", (F.col("weight") * without_self("n")).alias("score"))
+        for rows in (common.join(largest, "value"), own)]])
 
 
 def _choice(own: Column, best: Column, odd: bool) -> Column:
@@ -45,10 +80,8 @@ def shared_value_groups(records: DataFrame, key: str, values: list[str], rounds:
     for step in range(1, rounds + 1):
         placed = materialize(held.join(groups, "id"), "placed")
         members = materialize(placed.groupBy("value", F.col("group").alias("other")).agg(F.count(F.lit(1)).alias("n")), "members")
-        others = F.col("n") - (F.col("other") == F.col("group")).cast("int")
-        scores = (placed.join(members, "value").groupBy("id", "group", "other")
-                  .agg(F.sum(F.col("weight") * others).alias("score")).where("score > 0"))
-        best = scores.groupBy("id", "group").agg(F.min(F.struct(-F.col("score"), F.col("other").alias("name"))).alias("best"))
+        best = group_scores(placed, members).where("score > 0").groupBy("id", "group").agg(
+            F.min(F.struct(-F.col("score"), F.col("other").alias("name"))).alias("best"))
         chosen = materialize(best.select("id", F.col("group").alias("before"),
                                          _choice(F.col("group"), F.col("best.name"), step % 2 == 1).alias("group")), f"groups-{step}")
         groups = chosen.select("id", "group")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import base64
-import json
 import random
 
 from pyspark.sql import functions as F
 
-from placelink.operators import lsh
+from placelink.operators import communities, lsh
 
 
 def plan(df) -> str:
@@ -35,3 +33,13 @@ def test_similar_names_are_never_dropped_by_their_parities(spark):
     # one hash a band and 40 bands find every such pair
     found = {(r.left_name, r.right_name) for r in lsh.similar_pairs(table, table, "name", bands=40, rows=1).collect()}
     assert found == near
+
+
+def test_holders_of_a_common_value_do_not_all_meet(spark):
+    firms = spark.createDataFrame([(f"{i:03}", "Luna Agents") for i in range(300)], "id string, agent string")
+    held = communities.weighted_values(firms, "id", ["agent"]).withColumn("group", F.col("id"))
+    members = held.groupBy("value", F.col("group").alias("other")).agg(F.count(F.lit(1)).alias("n"))
+    scores = communities.group_scores(held, members)
+    assert scores.count() <= 3 * 300
+    best = scores.where("score > 0").groupBy("id").agg(F.min("other").alias("other")).collect()
+    assert {r.id: r.other for r in best} == {f"{i:03}": "001" if i == 0 else "000" for i in range(300)}
