@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from placelink.functions import payloads
 from placelink.operators import communities, lsh
 
 
@@ -43,3 +45,9 @@ def test_holders_of_a_common_value_do_not_all_meet(spark):
     assert scores.count() <= 3 * 300
     best = scores.where("score > 0").groupBy("id").agg(F.min("other").alias("other")).collect()
     assert {r.id: r.other for r in best} == {f"{i:03}": "001" if i == 0 else "000" for i in range(300)}
+
+
+@pytest.mark.parametrize("read", [payloads.decode_body_udf, payloads.search_records_udf])
+def test_replies_reach_python_in_small_batches(spark, read):
+    shown = plan(spark.createDataFrame([("e30=",)], "body string").select(read(F.col("body"))))
+    assert "BatchEvalPython" in shown and "ArrowEvalPython" not in shown
