@@ -7,8 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from placelink.config import DEFAULT
 from placelink.functions import payloads
 from placelink.operators import communities, lsh
+from placelink.operators import pair_model as pm
+from placelink.operators.candidates import REGISTRY_RECORD_COLUMNS
+from placelink.operators.entities import ENTITY_FIELDS
 
 
 def plan(df) -> str:
@@ -51,3 +55,17 @@ def test_holders_of_a_common_value_do_not_all_meet(spark):
 def test_replies_reach_python_in_small_batches(spark, read):
     shown = plan(spark.createDataFrame([("e30=",)], "body string").select(read(F.col("body"))))
     assert "BatchEvalPython" in shown and "ArrowEvalPython" not in shown
+
+
+def test_names_of_pairs_are_compared_once_for_all_listings(spark):
+    listings = spark.createDataFrame([(i, "00901", "Ponce", "Luna Bar") for i in range(4)],
+                                     "listing_id bigint, postal_code string, city string, name string")
+    kinds = {"businessEntityId": "bigint", "registrationNumber": "bigint", "statusId": "bigint"}
+    registry = spark.createDataFrame([(7, "LUNA BAR LLC", "ACTIVE")], "entity_key bigint, corpName string, statusEn string")
+    for c in REGISTRY_RECORD_COLUMNS:
+        if c not in registry.columns:
+            registry = registry.withColumn(c, F.lit(None).cast(kinds.get(c, "string")))
+    details = spark.createDataFrame([], "registrationIndex string, is_valid boolean, " + ", ".join(f"{c} string" for c in ENTITY_FIELDS))
+    features = pm.pair_features(listings.select("listing_id", F.lit(7).cast("long").alias("entity_key")), listings, registry, details, DEFAULT)
+    assert "EvalPython" not in plan(features)
+    assert sorted((r.listing_id, r.name_score, r.postal_match) for r in features.collect()) == [(i, 100.0, 0.0) for i in range(4)]
