@@ -13,6 +13,8 @@ from placelink.operators import communities, lsh
 from placelink.operators import pair_model as pm
 from placelink.operators.candidates import REGISTRY_RECORD_COLUMNS
 from placelink.operators.entities import ENTITY_FIELDS
+from placelink.plans import queries as q
+from placelink.plans.resolution import Resolution
 
 
 def plan(df) -> str:
@@ -69,3 +71,10 @@ def test_names_of_pairs_are_compared_once_for_all_listings(spark):
     features = pm.pair_features(listings.select("listing_id", F.lit(7).cast("long").alias("entity_key")), listings, registry, details, DEFAULT)
     assert "EvalPython" not in plan(features)
     assert sorted((r.listing_id, r.name_score, r.postal_match) for r in features.collect()) == [(i, 100.0, 0.0) for i in range(4)]
+
+
+def test_learned_picks_are_computed_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Resolution, "results_with_picks", lambda self, picks: picks)
+    picks = q.learned_rerank_finalists(spark, f"{data_dir}/sf0.001")
+    assert "Window" not in plan(picks) and "Join" not in plan(picks)
+    assert not picks.isEmpty()
