@@ -53,7 +53,7 @@ def test_holders_of_a_common_value_do_not_all_meet(spark):
     assert {r.id: r.other for r in best} == {f"{i:03}": "001" if i == 0 else "000" for i in range(300)}
 
 
-@pytest.mark.parametrize("read", [payloads.decode_body_udf, payloads.search_records_udf, payloads.detail_response_udf])
+@pytest.mark.parametrize("read", [payloads.decode_body_udf, payloads.search_records_udf, payloads.detail_response_udf, payloads.parse_reply_udf])
 def test_replies_reach_python_in_small_batches(spark, read):
     shown = plan(spark.createDataFrame([("e30=",)], "body string").select(read(F.col("body"))))
     assert "BatchEvalPython" in shown and "ArrowEvalPython" not in shown
