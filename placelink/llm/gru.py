@@ -9,6 +9,7 @@ every document, so a text is scored whole however long it is.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,21 +80,44 @@ def lanes(texts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
     return symbols, owner
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))
+def stretches(texts: list[np.ndarray], longest: int) -> Iterator[np.ndarray]:
+    """Texts in parts of at most ``longest`` new symbols, so that a long text can be learned in several lanes at once.
+
+    A later part begins with the last symbols before it, as their complements: they are read again to get into the text.
+    """
+    for text in texts:
+        yield text[:longest]
+        for a in range(longest, len(text), longest):
+            yield np.concatenate([~text[max(0, a - WINDOW):a], text[a:a + longest]])
 
 
-def _log_odds(logits: np.ndarray, chosen: np.ndarray, slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """(log probability of the chosen column of each row, its gradient with the sign turned); ``logits`` are used up."""
-    rows = np.arange(len(logits))
-    logits -= logits.max(1, keepdims=True)
-    picked = logits[rows, chosen]
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-values)); ``values`` are used up."""
+    np.negative(values, out=values)
+    np.exp(values, out=values)
+    values += 1
+    return np.reciprocal(values, out=values)
+
+
+def _log_odds(logits: np.ndarray, chosen: np.ndarray, bounded: bool, slope: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(log probability of the chosen column of each row, the row's sum of exponentials); ``logits`` are used up.
+
+    With ``slope`` they become the gradient of the loss times that sum. Only ``bounded`` ones need no shift before exp.
+    """
+    flat, at = logits.reshape(-1), chosen + np.arange(len(logits)) * logits.shape[1]
+    if not bounded:
+        logits -= logits.max(1, keepdims=True)
+    picked = flat[at]
     np.exp(logits, out=logits)
     total = logits @ np.ones(logits.shape[1], logits.dtype)
     if slope:
-        logits /= total[:, None]
-        logits[rows, chosen] -= 1
-    return picked - np.log(total), logits if slope else None
+        flat[at] -= total
+    return picked - np.log(total), total
+
+
+def _bounded(weights: np.ndarray) -> bool:
+    """Whether no logit can leave the range of exp, as states lie between -1 and 1."""
+    return bool(np.abs(weights).sum(-2).max() < 80)
 
 
 class GatedModel:
@@ -109,60 +133,96 @@ class GatedModel:
             part = slice(start, start + WINDOW)
             yield part, inputs[part], opens[part]
 
-    def inputs(self) -> np.ndarray:
-        """What each symbol adds to the gates."""
-        return self.weights["embed"] @ self.weights["into"] + self.weights["bias"]
+    def run(self, inputs: np.ndarray, opens: np.ndarray, state: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """Hidden states of a window; the last one is the state for the next window.
 
-    def run(self, table: np.ndarray, inputs: np.ndarray, opens: np.ndarray, state: np.ndarray,
-            keep: list | None = None) -> np.ndarray:
-        """Hidden states of a window; the last one is the state for the next window."""
+        Inside, lanes come last: each gate is then one block of memory.
+        """
         w, hidden = self.weights, self.shape.hidden
-        states = np.empty((*inputs.shape, hidden), np.float32)
-        for t, symbols in enumerate(inputs):
-            state = state * ~opens[t][:, None]
-            seen = table[symbols]
-            back = state @ w["back"]
-            gates = _sigmoid(seen[:, :2 * hidden] + back[:, :2 * hidden])
-            update, reset = gates[:, :hidden], gates[:, hidden:]
-            new = np.tanh(seen[:, 2 * hidden:] + reset * back[:, 2 * hidden:])
+        steps, width = inputs.shape
+        embedded = w["embed"][inputs]
+        seen = w["into"].T @ embedded.transpose(0, 2, 1)
+        seen += w["bias"][:, None]
+        states = np.empty((steps, width, hidden), seen.dtype)
+        state, back_weights = np.ascontiguousarray(state.T), np.ascontiguousarray(w["back"].T)
+        if keep is not None:
+            keep |= {k: np.empty((steps, hidden, width), seen.dtype) for k in ("before", "new", "back")}
+        for t, gates in enumerate(seen):
+            if opens[t].any():
+                state = state * ~opens[t]
+            back = back_weights @ state
+            gates[:2 * hidden] += back[:2 * hidden]
+            _sigmoid(gates[:2 * hidden])
+            new = gates[hidden:2 * hidden] * back[2 * hidden:]
+            new += gates[2 * hidden:]
+            np.tanh(new, out=new)
             if keep is not None:
-                keep.append((state, update, reset, new, back[:, 2 * hidden:]))
-            state = new + update * (state - new)
-            states[t] = state
+                keep["before"][t], keep["new"][t], keep["back"][t] = state, new, back[2 * hidden:]
+            state = state - new
+            state *= gates[:hidden]
+            state += new
+            states[t] = state.T
+        if keep is not None:
+            keep |= {"update": seen[:, :hidden], "reset": seen[:, hidden:2 * hidden], "embedded": embedded}
         return states
 
     def predict(self, states: np.ndarray, symbols: np.ndarray, gradients: Weights | None = None):
         """Natural log probability of each symbol; with ``gradients`` also the gradient of the loss by state."""
-        w, shape = self.weights, self.shape
+        w, shape, hidden, slope = self.weights, self.shape, self.shape.hidden, gradients is not None
         # by class, so that the words of one class are next to each other
-        order = np.argsort(shape.class_of(symbols).astype(np.int16), kind="stable")
-        states, symbols = states[order], symbols[order]
-        classes = shape.class_of(symbols)
-        bounds = np.searchsorted(classes, np.arange(shape.heads + 1))
-        found, down = np.empty(len(symbols), np.result_type(states, w["class"])), None
-        if gradients is not None:
-            down = np.empty_like(states)
-            for k in ("class", "class_bias", "word", "word_bias"):
-                gradients[k] = np.zeros_like(w[k])
+        classes = shape.class_of(symbols).astype(np.int16)
+        order = np.argsort(classes, kind="stable")
+        classes, within = classes[order].astype(np.int64), symbols[order] % shape.words
+        bounds = np.searchsorted(classes, np.arange(shape.heads + 1)).tolist()
+        # the biases are the weights of one more state that is always 1
+        outer = np.vstack([w["class"], w["class_bias"]])
+        inner = np.concatenate([w["word"], w["word_bias"][:, None]], 1)
+        own = np.ones((len(symbols), hidden + 1), np.result_type(states, outer))
+        own[:, :hidden] = states[order]
+        found, down = np.empty(len(symbols), own.dtype), np.empty((len(symbols) if slope else 0, hidden), own.dtype)
+        by_outer, by_inner = np.zeros_like(outer), np.zeros_like(inner)
+        small = _bounded(outer), _bounded(inner)
+        space = np.empty(BLOCK * max(outer.shape[1], shape.words), own.dtype)
+        first = 0
         for a in range(0, len(symbols), BLOCK):
-            part = slice(a, a + BLOCK)
-            found[part], error = _log_odds(states[part] @ w["class"] + w["class_bias"], classes[part], down is not None)
-            if down is not None:
-                gradients["class"] += states[part].T @ error
-                gradients["class_bias"] += np.ones(len(error), error.dtype) @ error
-                down[part] = error @ w["class"].T
-        for c in np.flatnonzero(np.diff(bounds)):
-            for a in range(bounds[c], bounds[c + 1], BLOCK):
-                part = slice(a, min(a + BLOCK, bounds[c + 1]))
-                inner, error = _log_odds(states[part] @ w["word"][c] + w["word_bias"][c], symbols[part] % shape.words, down is not None)
-                found[part] += inner
-                if down is not None:
-                    gradients["word"][c] += states[part].T @ error
-                    gradients["word_bias"][c] += np.ones(len(error), error.dtype) @ error
-                    down[part] += error @ w["word"][c].T
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return found[back], None if down is None else down[back]
+            b = min(a + BLOCK, len(symbols))
+            logits = np.matmul(own[a:b], outer, out=space[:(b - a) * outer.shape[1]].reshape(b - a, -1))
+            found[a:b], total = _log_odds(logits, classes[a:b], small[0], slope)
+            if slope:
+                share = 1 / total[:, None]
+                by_outer += (own[a:b] * share).T @ logits
+                np.multiply(logits @ w["class"].T, share, out=down[a:b])
+            b = min(b, bounds[-1])
+            if a >= b:
+                continue
+            logits = space[:(b - a) * shape.words].reshape(b - a, -1)
+            while bounds[first + 1] <= a:
+                first += 1
+            parts, c = [], first
+            while c < shape.heads and bounds[c] < b:
+                i, j = max(a, bounds[c]), min(b, bounds[c + 1])
+                if i < j:
+                    parts.append((c, i, j))
+                    np.matmul(own[i:j], inner[c], out=logits[i - a:j - a])
+                c += 1
+            more, total = _log_odds(logits, within[a:b], small[1], slope)
+            found[a:b] += more
+            if slope:
+                share = 1 / total[:, None]
+                scaled, passed = own[a:b] * share, np.empty((b - a, hidden), own.dtype)
+                for c, i, j in parts:
+                    by_inner[c] += scaled[i - a:j - a].T @ logits[i - a:j - a]
+                    np.matmul(logits[i - a:j - a], w["word"][c].T, out=passed[i - a:j - a])
+                passed *= share
+                down[a:b] += passed
+        chances = np.empty_like(found)
+        chances[order] = found
+        if not slope:
+            return chances, None
+        gradients |= {"class": by_outer[:-1], "class_bias": by_outer[-1], "word": by_inner[:, :-1], "word_bias": by_inner[:, -1]}
+        by_state = np.empty_like(down)
+        by_state[order] = down
+        return chances, by_state
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Natural log probability that the symbols of each text have."""
@@ -171,38 +231,40 @@ class GatedModel:
             return total
         symbols, owner = lanes(texts, 512)
         state = np.zeros((symbols.shape[1], self.shape.hidden), np.float32)
-        table = self.inputs()
         for part, inputs, opens in self.windows(symbols, owner, end):
-            states = self.run(table, inputs, opens, state)
+            states = self.run(inputs, opens, state)
             # the state before a step predicts its symbol: inputs are one symbol behind
             state, live = states[-1], owner[part] >= 0
             found, _ = self.predict(states[live], symbols[part][live])
             total += np.bincount(owner[part][live], found, len(texts))
         return total
 
-    def train(self, texts: list[np.ndarray], end: int, rate: float, width: int = 384) -> float:
+    def train(self, texts: list[np.ndarray], end: int, rate: float, width: int = 192) -> float:
         """One pass of truncated backpropagation with Adam steps; returns the mean loss."""
-        symbols, owner = lanes(texts, width)
+        longest = max(WINDOW, sum(map(len, texts)) // width)
+        symbols, owner = lanes(list(stretches(texts, longest)), width)
+        new = (owner >= 0) & (symbols >= 0)
+        symbols = np.where(symbols < 0, ~symbols, symbols)
         state = np.zeros((symbols.shape[1], self.shape.hidden), np.float32)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         losses, step = [], 0
         for part, inputs, opens in self.windows(symbols, owner, end):
-            live = owner[part] >= 0
-            loss, gradients, state = self.gradients(inputs, opens, symbols[part], live, state)
+            loss, gradients, state = self.gradients(inputs, opens, symbols[part], new[part], state)
             losses.append(loss)
             step += 1
-            count, scale = np.float32(live.sum()), np.float32(rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step))
+            count, scale = np.float32(max(1, new[part].sum())), np.float32(rate * (1 - 0.99 ** step) ** 0.5 / (1 - 0.9 ** step))
             for k, g in gradients.items():
-                g /= count
-                np.clip(g, -1, 1, out=g)
+                # both means are kept without their factors 0.1 and 0.01, whose roots cancel out
+                g = np.clip(g, -count, count)
+                g *= 1 / count
                 first[k] *= 0.9
-                first[k] += np.float32(0.1) * g
+                first[k] += g
                 g *= g
                 second[k] *= 0.99
-                second[k] += np.float32(0.01) * g
+                second[k] += g
                 np.sqrt(second[k], out=g)
-                g += np.float32(1e-6)
+                g += np.float32(1e-5)
                 np.divide(first[k], g, out=g)
                 g *= scale
                 self.weights[k] -= g
@@ -212,29 +274,42 @@ class GatedModel:
                   state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
         """(mean loss, gradients of the summed loss, next state) of one window; the past is not changed."""
         w, hidden = self.weights, self.shape.hidden
-        kept: list = []
-        states = self.run(self.inputs(), inputs, opens, state, kept)
+        kept: Weights = {}
+        states = self.run(inputs, opens, state, kept)
         out: Weights = {}
         found, down = self.predict(states[live], symbols[live], out)
         by_state = np.zeros_like(states)
         by_state[live] = down
-        seen_by, back_by = np.empty((*inputs.shape, 3 * hidden), np.float32), np.zeros_like(w["back"])
-        carried = np.zeros_like(state)
+        by_state = np.ascontiguousarray(by_state.transpose(0, 2, 1))
+        before, update, reset, new = (kept[k] for k in ("before", "update", "reset", "new"))
+        # how the loss by a state passes on to what each gate saw
+        to_new = (1 - update) * (1 - new * new)
+        to_update = (before - new) * update * (1 - update)
+        to_reset = kept["back"] * reset * (1 - reset)
+        seen_by = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), states.dtype)
+        back_by, by_back = np.zeros_like(w["back"].T), np.empty_like(seen_by[0])
+        carried = np.zeros_like(by_state[0])
         for t in range(len(inputs) - 1, -1, -1):
-            before, update, reset, new, back = kept[t]
-            total = by_state[t] + carried
-            by_new = total * (1 - update) * (1 - new * new)
-            by_update = total * (before - new) * update * (1 - update)
-            by_reset = by_new * back * reset * (1 - reset)
-            seen_by[t] = np.hstack([by_update, by_reset, by_new])
-            by_back = np.hstack([by_update, by_reset, by_new * reset])
-            back_by += before.T @ by_back
-            carried = (total * update + by_back @ w["back"].T) * ~opens[t][:, None]
-        flat, seen = seen_by.reshape(-1, 3 * hidden), inputs.ravel()
-        out["back"], out["bias"], out["into"] = back_by, flat.sum(0), w["embed"][seen].T @ flat
+            total, by_seen = by_state[t], seen_by[t]
+            total += carried
+            np.multiply(total, to_update[t], out=by_seen[:hidden])
+            by_new = np.multiply(total, to_new[t], out=by_seen[2 * hidden:])
+            np.multiply(by_new, to_reset[t], out=by_seen[hidden:2 * hidden])
+            by_back[:2 * hidden] = by_seen[:2 * hidden]
+            np.multiply(by_new, reset[t], out=by_back[2 * hidden:])
+            back_by += by_back @ before[t].T
+            carried = w["back"] @ by_back
+            total *= update[t]
+            carried += total
+            if opens[t].any():
+                carried *= ~opens[t]
+        out["back"], out["bias"] = back_by.T, seen_by.sum(2).sum(0)
+        out["into"] = (seen_by @ kept["embedded"]).sum(0).T
         out["embed"] = np.zeros_like(w["embed"])
+        seen = inputs.ravel()
         order = np.argsort(seen.astype(np.int16 if len(w["embed"]) < 1 << 15 else seen.dtype), kind="stable")
         own = seen[order]
         firsts = np.flatnonzero(np.diff(own, prepend=-1))
-        out["embed"][own[firsts]] = np.add.reduceat((flat @ w["into"].T)[order], firsts)
-        return -float(found.mean()), out, states[-1]
+        by_embedded = (seen_by.transpose(0, 2, 1) @ w["into"].T).reshape(len(seen), -1)
+        out["embed"][own[firsts]] = np.add.reduceat(by_embedded[order], firsts)
+        return -float(found.sum() / max(1, len(found))), out, states[-1]

@@ -32,6 +32,8 @@ from placelink.plans.storage import materialize, shared_dir
 END = 0x456E64
 #: Most frequent words whose counts go to every worker; the others' counts are joined.
 SHARED_COUNTS = 1 << 17
+#: Shift that leaves the first 18 bits of a word's hash.
+_SLOT = np.uint64(46)
 
 
 @dataclass(frozen=True)
@@ -106,17 +108,23 @@ class Lexicon:
         self.tail_total = np.log10(tokens + 0.1 * (words + 1))
         self.symbol_counts = np.append(np.pad(counts[:head], (0, shape.frequent - head)), tokens)
         order = np.argsort(known)
-        self.words, self.counts, self.symbols = known[order], counts[order], symbol[order]
+        last = np.uint64(2 ** 64 - 1)
+        self.words = np.append(known[order], last)
+        self.counts, self.symbols = np.append(counts[order], -1), np.append(symbol[order], -1)
+        # hashes spread evenly, so the first bits of one tell where it is, but for a few places
+        self.starts = np.searchsorted(known[order] >> _SLOT, np.arange(1 << 18, dtype=np.uint64))
 
     def look_up(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(symbol of each word, its count or -1 where the shared counts do not have it)."""
-        rare = self.shape.frequent + self.tail_class[tails]
-        if not len(self.words):
-            return rare, np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = self.starts[words >> _SLOT]
+        behind = np.flatnonzero(self.words[at] < words)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < words[behind]]
         hit = self.words[at] == words
         symbols = np.where(hit, self.symbols[at], -1)
-        return np.where(symbols < 0, rare, symbols), np.where(hit, self.counts[at], -1)
+        return (np.where(symbols < 0, self.shape.frequent + self.tail_class[tails], symbols).astype(np.int32),
+                np.where(hit, self.counts[at], -1))
 
 
 def _pack(texts: pa.Table) -> pa.Table:
@@ -155,7 +163,8 @@ def _fit(learned: DataFrame, total: int, lexicon: Lexicon, training: Training) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes, tails in _tokens(batches, 1):
-            ids = [tables.value.look_up(h, t)[0].astype(np.int32).tobytes() for h, t in zip(hashes, tails, strict=True)]
+            symbols, _ = tables.value.look_up(np.concatenate(hashes), np.concatenate(tails))
+            ids = [own.tobytes() for own in np.split(symbols, np.cumsum([len(h) for h in hashes])[:-1])]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["part", "ids"])
 
     workers, rounds = training.rounds(total)
@@ -182,34 +191,37 @@ def _fit(learned: DataFrame, total: int, lexicon: Lexicon, training: Training) -
 
 def _score(shape: Shape, tables, weights):
     """Per text: its sums over words with shared counts, the network's part, and the words left to join."""
-    def flush(held: list[tuple], first: int) -> pa.RecordBatch:
+    def sums(words: np.ndarray, tails: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per text that begins at ``firsts``: words with shared counts, their part, that within classes, words without."""
         lexicon = tables.value
-        model = GatedModel(shape, weights.value)
-        rows, texts = [], []
-        for key, held_out, words, tails in held:
-            symbols, counts = lexicon.look_up(words, tails)
-            rare, seen = symbols >= shape.frequent, counts >= 0
-            logs = np.log10(counts[seen] + 0.1)
-            texts.append(symbols.astype(np.int32))
-            within = np.log10(counts[rare & seen] + 0.1).sum() - lexicon.tail_total[symbols[rare] - shape.frequent].sum()
-            rows.append((key, held_out, len(words), int(seen.sum()), logs.sum(), within, words[~seen].view(np.int64)))
-        network = model.score(texts, lexicon.end) / np.log(10)
-        keys, flags, sizes, known, logs, within, left = zip(*rows, strict=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, left)]), pa.int32()), pa.array(np.concatenate(left)))
+        symbols, counts = lexicon.look_up(words, tails)
+        seen, rare = counts >= 0, symbols >= shape.frequent
+        logs = np.log10(np.maximum(counts, 0) + 0.1) * seen
+        within = np.where(rare, logs - lexicon.tail_total[np.where(rare, symbols - shape.frequent, 0)], 0.0)
+        known = np.add.reduceat(seen.astype(np.int64), firsts)
+        return symbols, known, np.add.reduceat(logs, firsts), np.add.reduceat(within, firsts), words[~seen].view(np.int64)
+
+    def flush(held: list[tuple], first: int) -> pa.RecordBatch:
+        keys, flags, sizes, symbols, known, logs, within, left = zip(*held, strict=True)
+        sizes, known = np.concatenate(sizes), np.concatenate(known)
+        texts = np.split(np.concatenate(symbols), np.cumsum(sizes)[:-1])
+        network = GatedModel(shape, weights.value).score(texts, tables.value.end) / np.log(10)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes - known)), pa.int32()), pa.array(np.concatenate(left)))
         return pa.record_batch(
-            [pa.array(keys), pa.array(flags, pa.bool_()), pa.array(np.arange(first, first + len(rows))),
-             pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(logs, pa.float64()),
-             pa.array(network + np.array(within)), lists],
+            [pa.concat_arrays(keys), pa.concat_arrays(flags), pa.array(np.arange(first, first + len(sizes))), pa.array(sizes),
+             pa.array(known), pa.array(np.concatenate(logs)), pa.array(network + np.concatenate(within)), lists],
             ["key", "held_out", "row", "n_tokens", "n_known", "base", "score", "left"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, row = [], 0, TaskContext.get().partitionId() << 40
         for batch, hashes, tails in _tokens(batches, 2):
-            held += zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), hashes, tails, strict=True)
-            size += sum(map(len, hashes))
+            sizes = np.array([len(h) for h in hashes], np.int64)
+            held.append((batch.column(0), batch.column(1), sizes, *sums(
+                np.concatenate(hashes), np.concatenate(tails), np.cumsum(sizes) - sizes)))
+            size += int(sizes.sum())
             if size > 3_000_000:
                 yield flush(held, row)
-                row += len(held)
+                row += sum(len(h[0]) for h in held)
                 held, size = [], 0
         if held:
             yield flush(held, row)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from placelink.llm.gru import GatedModel, Shape, start_weights
+from placelink.llm.gru import WINDOW, GatedModel, Shape, start_weights, stretches
 from placelink.llm.language_model import Training, score_documents
 
 SMALL = Shape(heads=3, words=4, tails=2, embedding=5, hidden=6)
@@ -49,6 +49,19 @@ def test_probabilities_sum_to_one_and_long_texts_carry_their_state():
     assert np.allclose(several[[0, 2]], alone, rtol=1e-4)
 
 
+def test_a_long_text_is_learned_whole_without_leaving_lanes_idle(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(1, SMALL.symbols, n).astype(np.int32) for n in (20_000, *[100] * 600)]
+    parts = list(stretches(texts, 500))
+    assert np.array_equal(np.concatenate([p[p >= 0] for p in parts]), np.concatenate(texts))
+    assert np.array_equal(~parts[1][:WINDOW], texts[0][500 - WINDOW:500])
+    learned, own = [], GatedModel.gradients
+    monkeypatch.setattr(GatedModel, "gradients", lambda self, inputs, opens, symbols, live, state: (
+        learned.append(live.sum()), own(self, inputs, opens, symbols, live, state))[1])
+    GatedModel(SMALL, start_weights(SMALL, np.ones(SMALL.symbols))).train(texts, 0, 0.01)
+    assert sum(learned) == 80_000 and len(learned) < 40
+
+
 def test_held_out_scores_beat_the_unigram_base(spark):
     rng = random.Random(0)
     tongues = [[f"{a}{b}" for b in "abcdefghijklmnopqrst"] for a in "xyz"]
