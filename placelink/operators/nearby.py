@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placelink.functions import text
-from placelink.functions.similarity import token_sort_ratio
+from placelink.functions.similarity import letter_marks, may_score, token_sort_ratio
 from placelink.plans.storage import materialize
 
 EARTH_RADIUS = 6_371_000.0
@@ -39,14 +39,16 @@ def near_places(places: DataFrame, reach: float, least_score: float) -> DataFram
     width = 2.0001 * reach
     cubes = [F.floor(x / width) for x in _in_space()]
     next_cubes = [c + F.when(x / width - c < 0.5, -1).otherwise(1) for x, c in zip(_in_space(), cubes, strict=True)]
+    places = materialize(places.withColumn("marks", letter_marks("name")), "marked-places")
     looks = places
     for name, own, other in zip("xyz", cubes, next_cubes, strict=True):
         looks = looks.withColumn(name, F.explode(F.array(own, other)))
-    left = looks.select("x", "y", "z", *[F.col(c).alias(f"{c}_a") for c in ("place", "lat", "lon", "name")])
+    left = looks.select("x", "y", "z", *[F.col(c).alias(f"{c}_a") for c in ("place", "lat", "lon", "name", "marks")])
     right = places.select(*[c.alias(n) for n, c in zip("xyz", cubes, strict=True)],
-                          *[F.col(c).alias(f"{c}_b") for c in ("place", "lat", "lon", "name")])
+                          *[F.col(c).alias(f"{c}_b") for c in ("place", "lat", "lon", "name", "marks")])
     long, short = (f(F.char_length("name_a"), F.char_length("name_b")) for f in (F.greatest, F.least))
     return (left.join(right, ["x", "y", "z"]).where(F.col("place_a") < F.col("place_b"))
+            .where(may_score("marks_a", "marks_b", long + short, least_score))
             .withColumn("metres", distance("lat_a", "lon_a", "lat_b", "lon_b")).where(F.col("metres") <= reach)
             # no more letters can agree than the shorter name has
             .where(200 * short >= least_score * (long + short))

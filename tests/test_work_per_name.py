@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placelink.config import DEFAULT
 from placelink.functions import payloads
+from placelink.functions.similarity import letter_marks, may_score, ratio
 from placelink.operators import communities, lsh
 from placelink.operators import pair_model as pm
 from placelink.operators.candidates import REGISTRY_RECORD_COLUMNS
@@ -43,6 +44,18 @@ def test_similar_names_are_never_dropped_by_their_parities(spark):
     assert found == near
 
 
+def test_unlike_names_are_dropped_by_their_letters_and_no_others(spark):
+    rng = random.Random(5)
+    words = ["luna", "lunas", "mar", "sol", "palma", "coqui", "cafe", "cafeteria", "bahia", "ñandú", "mississippi"]
+    names = sorted({" ".join(sorted(rng.choices(words, k=rng.randint(1, 4)))) for _ in range(200)})
+    table = spark.createDataFrame([(n,) for n in names], "name string").withColumn("marks", letter_marks("name"))
+    a, b = (table.select(*[F.col(c).alias(f"{c}_{side}") for c in table.columns]) for side in "ab")
+    letters = F.char_length("name_a") + F.char_length("name_b")
+    kept = {tuple(r) for r in a.crossJoin(b).where(may_score("marks_a", "marks_b", letters, 70.0)).select("name_a", "name_b").collect()}
+    near = {(x, y) for x in names for y in names if ratio(x, y) >= 70}
+    assert near <= kept and len(kept) < 0.5 * len(names) ** 2
+
+
 def test_holders_of_a_common_value_do_not_all_meet(spark):
     firms = spark.createDataFrame([(f"{i:03}", "Luna Agents") for i in range(300)], "id string, agent string")
     held = communities.weighted_values(firms, "id", ["agent"]).withColumn("group", F.col("id"))
