@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placelink.config import DEFAULT
 from placelink.functions import payloads
 from placelink.functions.similarity import letter_marks, may_score, ratio
-from placelink.operators import communities, lsh
+from placelink.operators import communities, lsh, rarity
 from placelink.operators import pair_model as pm
 from placelink.operators.candidates import REGISTRY_RECORD_COLUMNS
 from placelink.operators.entities import ENTITY_FIELDS
@@ -91,3 +91,18 @@ def test_learned_picks_are_computed_once(spark, data_dir, monkeypatch):
     picks = q.learned_rerank_finalists(spark, f"{data_dir}/sf0.001")
     assert "Window" not in plan(picks) and "Join" not in plan(picks)
     assert not picks.isEmpty()
+
+
+def test_sets_of_common_words_meet_only_rows_that_can_be_among_the_best(spark):
+    words = "array<struct<token:string,weight:bigint>>"
+    both, bar = [("bar", 1), ("luna", 9)], [("bar", 1)]
+    classes = spark.createDataFrame([(i, both if i % 2 else bar) for i in range(40)], f"entity_key bigint, held {words}")
+    found = rarity._by_sets(spark.createDataFrame([(0, both), (1, bar)], f"set_id bigint, common {words}"),
+                            rarity._first_rows(classes, 5).cache(), 5).collect()
+    assert sorted((r.set_id, r.entity_key, r.score) for r in found) == [(0, i, 10) for i in range(1, 10, 2)] + [(1, i, 1) for i in range(5)]
+
+
+def test_tasks_get_as_many_names_however_well_they_compress(spark):
+    rows = spark.range(3000).selectExpr("id % 300 AS name", "0 AS same")
+    sizes = rarity._dealt(rows, 300, "name", per_task=50).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 6 and max(r["count"] for r in sizes) < 1000
