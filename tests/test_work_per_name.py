@@ -15,7 +15,9 @@ from placelink.operators import pair_model as pm
 from placelink.operators.candidates import REGISTRY_RECORD_COLUMNS
 from placelink.operators.entities import ENTITY_FIELDS
 from placelink.plans import queries as q
+from placelink.plans import storage
 from placelink.plans.resolution import Resolution
+from placelink.sources import listings as lst
 
 
 def plan(df) -> str:
@@ -106,3 +108,14 @@ def test_tasks_get_as_many_names_however_well_they_compress(spark):
     rows = spark.range(3000).selectExpr("id % 300 AS name", "0 AS same")
     sizes = rarity._dealt(rows, 300, "name", per_task=50).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 6 and max(r["count"] for r in sizes) < 1000
+
+
+def test_records_get_ids_in_file_order_without_being_sorted(spark, scratch, monkeypatch):
+    spark.range(5000).selectExpr("id", "'x' AS Name").repartitionByRange(4, "id").sortWithinPartitions("id").write.options(
+        **storage.CSV_OPTIONS).csv(f"{scratch}/in")
+    written, materialize = [], storage.materialize
+    monkeypatch.setattr(storage, "materialize", lambda df, name: written.append(plan(df)) or materialize(df, name))
+    raw = storage.read_csv(spark, f"{scratch}/in", multi_line=False)
+    rows = lst.number_records(raw, [F.col("id").cast("int"), F.col("Name")]).collect()
+    assert [r.id for r in sorted(rows, key=lambda r: r.listing_id)] == list(range(5000))
+    assert len({r.listing_id for r in rows}) == 5000 and not any("rangepartitioning" in p for p in written)
