@@ -119,3 +119,10 @@ def test_records_get_ids_in_file_order_without_being_sorted(spark, scratch, monk
     rows = lst.number_records(raw, [F.col("id").cast("int"), F.col("Name")]).collect()
     assert [r.id for r in sorted(rows, key=lambda r: r.listing_id)] == list(range(5000))
     assert len({r.listing_id for r in rows}) == 5000 and not any("rangepartitioning" in p for p in written)
+
+
+def test_a_refresh_reads_listings_and_details_once(spark, data_dir, scratch, monkeypatch):
+    staged, stage = [], Resolution.stage
+    monkeypatch.setattr(Resolution, "stage", lambda self, name, df: staged.append(name) or stage(self, name, df))
+    assert not q.resolution_refresh(spark, f"{data_dir}/sf0.001", scratch).isEmpty()
+    assert staged.count("keys") == staged.count("detail_entities") == 1
